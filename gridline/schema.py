@@ -110,11 +110,13 @@ class TableSpec:
 
     ``identity`` lists the match tiers of an entity table (tried in order);
     an empty tuple means the table is a fact table and is appended unchanged.
+    ``blank_matches`` False makes '' in a key column match nothing, like NULL.
     """
 
     name: str
     foreign_keys: tuple[ForeignKey, ...] = field(default_factory=tuple)
     identity: tuple[tuple[str, ...], ...] = field(default_factory=tuple)
+    blank_matches: bool = True
 
     @property
     def is_entity(self) -> bool:
@@ -124,7 +126,7 @@ class TableSpec:
 WAREHOUSE_SPECS: tuple[TableSpec, ...] = (
     TableSpec("circuits", identity=(("name",),)),
     TableSpec("teams", identity=(("name",),)),
-    TableSpec("drivers", identity=(("abbrevation",), ("name", "driver_number"))),
+    TableSpec("drivers", identity=(("abbrevation",), ("name", "driver_number")), blank_matches=False),
     TableSpec("sessions", foreign_keys=(ForeignKey("circuit_id", "circuits"),)),
     TableSpec(
         "results",
