@@ -176,25 +176,39 @@ class FeedLoader:
     def output_path(self, table: str) -> str:
         return f"{self.out_root}/{table}/load={self.run_key}"
 
-    def run(self, after_step: StepHook | None = None) -> DataFrame:
-        """Run (or resume) the load; returns the per-session report."""
+    def run(self, on_event: StepHook | None = None) -> DataFrame:
+        """Run (or resume) the load; returns the per-session report.
+
+        ``on_event(event, step)`` is called with 'started', 'written' and
+        'done' around each table step, for progress reporting.
+        """
         spark = self.spark
         tables = self.tables()
+
+        def notify(event: str, step: str) -> None:
+            if on_event is not None:
+                on_event(event, step)
+
         for step in STEPS:
             done = f"{self.state}/steps/{step}.done"
             if _exists(spark, done):
                 continue
             _mark(spark, f"{self.state}/steps/{step}.started", {"step": step})
+            notify("started", step)
             df = tables[step]
             writer = df.write.mode("overwrite")
             if "season" in df.columns:
                 writer = writer.partitionBy("season")
             writer.parquet(self.output_path(step))
+            notify("written", step)
             _mark(spark, done, {"step": step})
-            if after_step is not None:
-                after_step(step, self.output_path(step))
+            notify("done", step)
         return self.report()
 
+    def completed(self) -> bool:
+        """True when every step of this load is marked done."""
+        return all(_exists(self.spark, f"{self.state}/steps/{s}.done") for s in STEPS)
+
     def report(self) -> DataFrame:
         """Per loaded session: rows kept and dropped per feed, counted by distinct seq."""
         st = self.staged if hasattr(self, "staged") else None
