@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridline.schema import WAREHOUSE_TABLES
-from gridline.session import new_work_dir, stable_dir
+from gridline.session import new_work_dir
 from gridline.sources.sinks import save_warehouse, write_warehouse
 from gridline.sources.warehouse import read_warehouse
 
@@ -21,6 +21,10 @@ def export_warehouse_parquet(
 
 
 def publish_warehouse_catalog(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Replace the catalog tables of ``database`` with the warehouse tables; row counts read back."""
-    location = stable_dir(spark, "catalog", database)
+    """Replace the catalog tables of ``database`` with the warehouse tables; row counts read back.
+
+    A database created here gets a fresh folder under the shared folder; an
+    existing database keeps its own location and its tables are replaced.
+    """
+    location = None if spark.catalog.databaseExists(database) else new_work_dir(spark, f"catalog-{database}")
     return save_warehouse(spark, read_warehouse(spark, root, WAREHOUSE_TABLES), database, location)
