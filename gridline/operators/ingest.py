@@ -84,9 +84,14 @@ def select_sessions(result_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     return session_actions(result_feed, sessions).where(F.col("action") == "selected").drop("action")
 
 
+def in_sessions(feed: DataFrame, selected: DataFrame) -> DataFrame:
+    """Feed rows (copies included) that belong to the selected sessions."""
+    return feed.join(selected.select(*SESSION_KEY), list(SESSION_KEY), "left_semi")
+
+
 def of_sessions(feed: DataFrame, selected: DataFrame) -> DataFrame:
     """Distinct feed rows that belong to the selected sessions."""
-    return distinct_rows(feed).join(selected.select(*SESSION_KEY), list(SESSION_KEY), "left_semi")
+    return distinct_rows(in_sessions(feed, selected))
 
 
 def new_circuits(selected: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -227,6 +232,11 @@ def telemetry_rows(telemetry_sel: DataFrame, known: DataFrame, laps: DataFrame)
     A sample is kept when its driver abbreviation belongs to a driver of the
     season ('' never matches). Its lap is the first kept lap of the same
     session, car number and lap number.
+
+    Copies of a sample share every column, so they are dropped after the lap
+    join on (lap key, seq): that grouping reuses the join's partitioning, and
+    the largest feed is shuffled once instead of twice. ``telemetry_sel`` may
+    therefore still hold copies.
     """
     abbrevs = (
         known.where(F.col("abbrevation").isNotNull() & (F.col("abbrevation") != ""))
@@ -237,8 +247,9 @@ def telemetry_rows(telemetry_sel: DataFrame, known: DataFrame, laps: DataFrame)
     first_lap = laps.groupBy(*SESSION_KEY, F.col("driver_number").alias("_car"), "lap_number").agg(
         F.min("seq").alias("lap_seq")
     )
-    matched = kept.join(
-        first_lap.withColumnRenamed("lap_number", "LapNumber"), [*SESSION_KEY, "_car", "LapNumber"], "left"
+    lap_key = [*SESSION_KEY, "_car", "LapNumber"]
+    matched = kept.join(first_lap.withColumnRenamed("lap_number", "LapNumber"), lap_key, "left").dropDuplicates(
+        [*lap_key, "seq"]
     )
     out = matched.select(
         *SESSION_KEY, "seq",
@@ -260,7 +271,7 @@ def telemetry_rows(telemetry_sel: DataFrame, known: DataFrame, laps: DataFrame)
         F.col("Status").alias("status"),
         G.nan_to_null("X").alias("X"), G.nan_to_null("Y").alias("Y"), G.nan_to_null("Z").alias("Z"),
     )
-    rejected = telemetry_sel.join(abbrevs, ["season", "Driver"], "left_anti").select(
+    rejected = distinct_rows(telemetry_sel.join(abbrevs, ["season", "Driver"], "left_anti")).select(
         *SESSION_KEY, F.lit("telemetry_feed").alias("feed"), "seq", F.lit("unknown_abbreviation").alias("reason")
     )
     return out, rejected
@@ -299,6 +310,6 @@ def stage(feeds: Mapping[str, DataFrame], wh: Mapping[str, DataFrame], selected:
     results, rejected_results = result_rows(results_sel)
     weather = weather_rows(of_sessions(feeds["weather_feed"], selected))
     laps, rejected_laps = lap_rows(of_sessions(feeds["lap_feed"], selected), known)
-    telemetry, rejected_samples = telemetry_rows(of_sessions(feeds["telemetry_feed"], selected), known, laps)
+    telemetry, rejected_samples = telemetry_rows(in_sessions(feeds["telemetry_feed"], selected), known, laps)
     rejected = rejected_results.unionByName(rejected_laps).unionByName(rejected_samples)
     return Staged(selected, circuits, drivers, teams, results, weather, laps, telemetry, rejected)

@@ -9,8 +9,9 @@ Progress is durable and every step is idempotent:
 1. The plan (which feed sessions are loaded or skipped, and the id bases) is
    written once and reused by every restart, so a session written by a
    stopped attempt is still loaded, not skipped as already present.
-2. Each table step writes a 'started' marker, overwrites its own output
-   folder (never appends), then writes a 'done' marker. A restart skips done
+2. Each table step writes a 'started' marker for the attempt, overwrites
+   its own ``load=<run key>`` output folder (never appends), then writes a
+   'done' marker. Markers are created once and never rewritten. A restart skips done
    steps and redoes the rest; ids derive from ``seq`` and the pinned bases,
    so a redone step writes exactly the rows it would have written the first
    time.
@@ -21,14 +22,15 @@ The warehouse after the load is the input snapshot plus the appended folders.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridline.operators import ingest
 from gridline.schema import WAREHOUSE_SCHEMAS
+from gridline.sources import markers
 
 STEPS = ("circuits", "drivers", "teams", "sessions", "results", "weather", "laps", "telemetry", "rejected")
 ID_FEED = {
@@ -39,20 +41,36 @@ ID_FEED = {
 StepHook = Callable[[str, str], None]
 
 
+def id_bases(wh: Mapping[str, DataFrame], feeds: Mapping[str, DataFrame]) -> dict:
+    """Per appended table: one past its largest id, and the smallest seq of the feed its ids derive from.
+
+    All the small aggregates run as one job.
+    """
+    parts = [wh[t].agg(F.max("id").cast("bigint").alias("v")).select(F.lit(f"id:{t}").alias("k"), "v")
+             for t in ID_FEED]
+    parts += [feeds[f].agg(F.min("seq").cast("bigint").alias("v")).select(F.lit(f"seq:{f}").alias("k"), "v")
+              for f in sorted(set(ID_FEED.values()))]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    values = {r["k"]: r["v"] for r in union.collect()}
+    return {
+        t: {"base": (values[f"id:{t}"] + 1) if values[f"id:{t}"] is not None else 1,
+            "min_seq": values[f"seq:{f}"] or 0}
+        for t, f in ID_FEED.items()
+    }
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.json(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+    return markers.exists(spark, path)
 
 
 def _mark(spark: SparkSession, path: str, payload: dict) -> None:
-    spark.createDataFrame([(json.dumps(payload),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    markers.write(spark, path, json.dumps(payload))
 
 
 def _read_mark(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first()[0])
+    return json.loads(markers.read(spark, path))
 
 
 class FeedLoader:
@@ -82,12 +100,7 @@ class FeedLoader:
         if not _exists(spark, done):
             actions = ingest.session_actions(self.feeds["result_feed"], self.wh["sessions"])
             actions.write.mode("overwrite").parquet(actions_path)
-            bases = {}
-            for table, feed in ID_FEED.items():
-                top = self.wh[table].agg(F.max("id")).first()[0]
-                low = self.feeds[feed].agg(F.min("seq")).first()[0]
-                bases[table] = {"base": int(top) + 1 if top is not None else 1, "min_seq": int(low or 0)}
-            _mark(spark, done, bases)
+            _mark(spark, done, id_bases(self.wh, self.feeds))
         return spark.read.parquet(actions_path), _read_mark(spark, done)
 
     def actions(self) -> DataFrame:
@@ -193,7 +206,7 @@ class FeedLoader:
             done = f"{self.state}/steps/{step}.done"
             if _exists(spark, done):
                 continue
-            _mark(spark, f"{self.state}/steps/{step}.started", {"step": step})
+            _mark(spark, f"{self.state}/steps/{step}.started.{uuid.uuid4().hex}", {"step": step})
             notify("started", step)
             df = tables[step]
             writer = df.write.mode("overwrite")
