@@ -123,6 +123,9 @@ class FeedLoader:
         selected = actions.where(F.col("action") == "selected").drop("action")
         st = ingest.stage(self.feeds, self.wh, selected)
         wh = self.wh
+        # Reused by several steps: entity rows, and kept laps (laps step and the samples' lap lookup).
+        for frame in (st.selected, st.drivers, st.teams, st.circuits):
+            frame.persist()
 
         circuits = st.circuits.select(self._id(bases, "circuits", "first_seq").alias("id"), "season", "name", "rotation")
         drivers = st.drivers.select(self._id(bases, "drivers", "first_seq").alias("id"), *[
@@ -162,26 +165,27 @@ class FeedLoader:
             (F.lit(lap_base["base"]).cast("bigint") + F.col("lap_seq") - F.lit(lap_base["min_seq"])).cast("bigint"),
         )
 
-        def shape(df: DataFrame, table: str) -> DataFrame:
+        def shape(df: DataFrame, table: str, lineage: tuple[str, ...] = ()) -> DataFrame:
+            """Warehouse columns of ``table`` in order, then the feed lineage columns."""
             schema = WAREHOUSE_SCHEMAS[table]
             present = set(df.columns)
             return df.select(*[
                 (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
                 for f in schema.fields
-            ])
+            ], *lineage)
 
+        feed_row = ("round", "session_num", "seq")
         out = {
             "circuits": shape(circuits, "circuits"),
             "drivers": shape(drivers, "drivers"),
             "teams": shape(teams, "teams"),
-            "sessions": shape(sessions, "sessions"),
-            "results": shape(results, "results"),
-            "weather": shape(weather, "weather"),
-            "laps": shape(laps, "laps"),
-            "telemetry": shape(telemetry, "telemetry"),
+            "sessions": shape(sessions, "sessions", ("round", "session_num")),
+            "results": shape(results, "results", feed_row),
+            "weather": shape(weather, "weather", feed_row),
+            "laps": shape(laps, "laps", feed_row),
+            "telemetry": shape(telemetry, "telemetry", feed_row),
             "rejected": st.rejected,
         }
-        self.staged = st
         return out
 
     # Running ------------------------------------------------------------------
@@ -223,29 +227,28 @@ class FeedLoader:
         return all(_exists(self.spark, f"{self.state}/steps/{s}.done") for s in STEPS)
 
     def report(self) -> DataFrame:
-        """Per loaded session: rows kept and dropped per feed, counted by distinct seq."""
-        st = self.staged if hasattr(self, "staged") else None
-        if st is None:
-            self.tables()
-            st = self.staged
+        """Per loaded session: rows kept and dropped per feed, counted by distinct seq from the written output."""
+        spark = self.spark
         key = list(ingest.SESSION_KEY)
+        actions, _ = self._plan()
+        loaded = actions.where(F.col("action") == "selected").select(*key)
 
-        def count(df: DataFrame, name: str, cond: F.Column | None = None) -> DataFrame:
+        def count(table: str, name: str, cond: F.Column | None = None) -> DataFrame:
+            df = spark.read.parquet(self.output_path(table))
             if cond is not None:
                 df = df.where(cond)
             return df.groupBy(*key).agg(F.count_distinct("seq").alias(name))
 
-        rejected = st.rejected
         parts = [
-            count(st.results, "results_loaded"),
-            count(rejected, "results_rejected", F.col("feed") == "result_feed"),
-            count(st.weather, "weather_rows"),
-            count(st.laps, "laps_loaded"),
-            count(rejected, "laps_rejected", F.col("feed") == "lap_feed"),
-            count(st.telemetry, "telemetry_loaded"),
-            count(st.telemetry, "telemetry_unmatched", F.col("lap_seq").isNull()),
+            count("results", "results_loaded"),
+            count("rejected", "results_rejected", F.col("feed") == "result_feed"),
+            count("weather", "weather_rows"),
+            count("laps", "laps_loaded"),
+            count("rejected", "laps_rejected", F.col("feed") == "lap_feed"),
+            count("telemetry", "telemetry_loaded"),
+            count("telemetry", "telemetry_unmatched", F.col("lap_id").isNull()),
         ]
-        out = st.selected.select(*key)
+        out = loaded
         for p in parts:
             out = out.join(p, key, "left")
         names = ["results_loaded", "results_rejected", "weather_rows", "laps_loaded", "laps_rejected",
@@ -254,5 +257,8 @@ class FeedLoader:
 
 
 def appended(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    """All rows loads appended to ``table`` under ``out_root`` (partition columns ``load`` and ``season``)."""
+    """All rows loads appended to ``table`` under ``out_root`` (partition columns ``load`` and ``season``).
+
+    Appended fact rows also carry their feed lineage: ``round``, ``session_num`` and ``seq``.
+    """
     return spark.read.parquet(f"{out_root.rstrip('/')}/{table}")

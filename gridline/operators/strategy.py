@@ -34,6 +34,8 @@ TREES = 100
 SEED = 42
 MAX_DEPTH = 12
 MAX_BINS = 64
+# Memory for node statistics per pass: more nodes split per pass over the data.
+NODE_MEMORY_MB = 1024
 MIN_POSITIVES = 5
 GAIN_CLIP = 10
 FINISHED = "Finished"
@@ -108,7 +110,7 @@ def pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="fit_weight", numTrees=TREES, seed=SEED,
-        maxDepth=MAX_DEPTH, maxBins=MAX_BINS,
+        maxDepth=MAX_DEPTH, maxBins=MAX_BINS, maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest])
 
