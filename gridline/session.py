@@ -8,16 +8,20 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, taken from ``spark.checkpoint.dir``.
+    """The cluster's shared folder, taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Jobs cut lineage and write intermediate tables there, so it must be a path
     every executor can reach (HDFS, object store or a shared mount).
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
+        return value.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
