@@ -182,8 +182,9 @@ def race_states(wh: Warehouse) -> DataFrame:
     sw = star.session_weather(wh).select(
         F.col("session_key").alias("session_id"), "track_temp", F.coalesce("rainfall", F.lit(0)).alias("rainfall")
     )
-    r = wh["results"].where(F.col("position").isNotNull()).select(
-        "session_id", "driver_id", F.col("position").alias("final_position")
+    # One finishing position per (session, driver) keeps one state per lap, even with repeated results rows.
+    r = wh["results"].where(F.col("position").isNotNull()).groupBy("session_id", "driver_id").agg(
+        F.min_by("position", F.col("id")).alias("final_position")
     )
     return l.join(sw, "session_id", "inner").join(r, ["session_id", "driver_id"], "inner").select(
         F.col("id").alias("lap_id"), "lap_number", "tyre_life", "track_temp", "rainfall",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from gridline.operators import merge
@@ -55,9 +56,11 @@ def _brute_force_drivers(path: str) -> dict[int, int]:
     return out
 
 
-def test_driver_identity_equals_sequential_rule(spark, sf001):
-    got = {r["id"]: r["survivor_id"] for r in merging.merge_drivers(spark, sf001).collect()}
-    assert got == _brute_force_drivers(os.path.join(sf001, "drivers.parquet"))
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_driver_identity_equals_sequential_rule(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
+    got = {r["id"]: r["survivor_id"] for r in merging.merge_drivers(spark, root).collect()}
+    assert got == _brute_force_drivers(os.path.join(root, "drivers.parquet"))
 
 
 def test_driver_attributes_first_non_null(spark, sf001):
