@@ -1,4 +1,4 @@
-"""Small durable marker files (progress records) on any Hadoop-compatible file system.
+"""Small durable marker files (progress records) and path helpers on any Hadoop-compatible file system.
 
 Uses the Hadoop FileSystem of the session's configuration, so a marker costs a
 metadata call instead of a Spark job. Sessions without a JVM gateway fall back
@@ -68,3 +68,11 @@ def read(spark: SparkSession, path: str) -> str:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority of the file system it resolves to."""
+    fs, hpath = _fs(spark, path)
+    if fs is None:
+        return path if ("://" in path or path.startswith("file:")) else "file:" + path
+    return str(fs.makeQualified(hpath).toString())

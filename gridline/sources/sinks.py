@@ -76,3 +76,20 @@ def save_warehouse(spark: SparkSession, wh: Mapping[str, DataFrame], database: s
         part = spark.table(full).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         report = part if report is None else report.unionByName(part)
     return report
+
+
+def init_warehouse(spark: SparkSession, root: str, reset: bool = False) -> dict[str, str]:
+    """Create the eight warehouse tables, empty and typed, as ``<root>/<table>`` directories.
+
+    An existing table is kept unless ``reset`` is set, in which case it is
+    replaced by an empty one. Returns the table paths.
+    """
+    from gridline.schema import WAREHOUSE_SCHEMAS
+
+    paths = {}
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        path = f"{root.rstrip('/')}/{name}"
+        spark.createDataFrame([], schema).write.mode("overwrite" if reset else "ignore").partitionBy(
+            "season").parquet(path)
+        paths[name] = path
+    return paths

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 
 from gridline import functions as G
 from gridline.schema import FEED_SCHEMAS, FEED_TABLES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from gridline.sources import markers
 
 # Where a table lives under a root: one Parquet file or directory per table.
 FILE_LAYOUT = "{root}/{table}.parquet"
@@ -95,3 +96,29 @@ def read_feed(spark: SparkSession, root: str, feed: str, layout: str = FILE_LAYO
 
 def read_feeds(spark: SparkSession, root: str, layout: str = FILE_LAYOUT) -> dict[str, DataFrame]:
     return {f: read_feed(spark, root, f, layout) for f in FEED_TABLES}
+
+
+def read_sources(
+    spark: SparkSession,
+    roots: Iterable[str],
+    tables: Iterable[str] = WAREHOUSE_TABLES,
+    layout: str = FILE_LAYOUT,
+) -> dict[str, DataFrame]:
+    """Several stores read as one warehouse, each row tagged with ``source_rank``.
+
+    The rank is the position of its root in sorted order, which sets merge
+    priority between stores holding the same season; every table is one
+    multi-path read, so Spark plans one scan per table, not one per store.
+    """
+    ordered = sorted(set(roots))
+    out = {}
+    for t in tables:
+        paths = [table_path(r, t, layout) for r in ordered]
+        df = spark.read.parquet(*paths)
+        rank = F.lit(None).cast("int")
+        file_path = F.col("_metadata.file_path")
+        for i, p in reversed(list(enumerate(paths))):
+            q = markers.qualify(spark, p)
+            rank = F.when((file_path == q) | file_path.startswith(q + "/"), F.lit(i)).otherwise(rank)
+        out[t] = conform(df.withColumn("source_rank", rank), WAREHOUSE_SCHEMAS[t])
+    return out

@@ -99,3 +99,22 @@ def test_live_advice_laws(spark, sf001, scratch):
         assert 0 <= r["p_pit"] <= 1
         expected = "HIGH CONFIDENCE" if r["p_pit"] > 0.7 else "MODERATE" if r["p_pit"] > 0.3 else "STAY OUT"
         assert r["advice"] == expected
+
+
+def test_init_warehouse_creates_typed_empty_tables(spark, scratch):
+    from gridline.sources.sinks import init_warehouse
+
+    paths = init_warehouse(spark, scratch)
+    for table, path in paths.items():
+        df = spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(path)
+        assert df.count() == 0
+        assert df.schema.fieldNames() == WAREHOUSE_SCHEMAS[table].fieldNames()
+
+
+def test_read_sources_ranks_stores(spark, sf0001, sf001):
+    from gridline.sources.warehouse import read_sources
+
+    wh = read_sources(spark, [sf001, sf0001], ("drivers", "laps"))
+    ranks = dict(wh["laps"].groupBy("source_rank").count().collect())
+    assert ranks == {0: spark.read.parquet(f"{sf0001}/laps.parquet").count(),
+                     1: spark.read.parquet(f"{sf001}/laps.parquet").count()}
