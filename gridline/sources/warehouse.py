@@ -73,9 +73,16 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def read_table(spark: SparkSession, root: str, table: str, layout: str = FILE_LAYOUT) -> DataFrame:
-    """One warehouse table, conformed to its declared schema."""
-    df = spark.read.parquet(table_path(root, table, layout))
+def resolve_layout(spark: SparkSession, root: str, table: str, layout: str | None) -> str:
+    """``layout`` if given; else ``<root>/<table>.parquet`` when it exists, otherwise ``<root>/<table>/``."""
+    if layout is not None:
+        return layout
+    return FILE_LAYOUT if markers.exists(spark, table_path(root, table, FILE_LAYOUT)) else DIRECTORY_LAYOUT
+
+
+def read_table(spark: SparkSession, root: str, table: str, layout: str | None = None) -> DataFrame:
+    """One warehouse table, conformed to its declared schema (typed or all-text input)."""
+    df = spark.read.parquet(table_path(root, table, resolve_layout(spark, root, table, layout)))
     return conform(df, WAREHOUSE_SCHEMAS[table])
 
 
@@ -83,18 +90,22 @@ def read_warehouse(
     spark: SparkSession,
     root: str,
     tables: Iterable[str] = WAREHOUSE_TABLES,
-    layout: str = FILE_LAYOUT,
+    layout: str | None = None,
 ) -> dict[str, DataFrame]:
-    """The named warehouse tables as lazy DataFrames keyed by table name."""
+    """The named warehouse tables as lazy DataFrames keyed by table name.
+
+    Without ``layout`` each table is found as ``<root>/<table>.parquet`` or ``<root>/<table>/``.
+    """
     return {t: read_table(spark, root, t, layout) for t in tables}
 
 
-def read_feed(spark: SparkSession, root: str, feed: str, layout: str = FILE_LAYOUT) -> DataFrame:
+def read_feed(spark: SparkSession, root: str, feed: str, layout: str | None = None) -> DataFrame:
     """One landed feed read with its declared schema (no inference)."""
-    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(table_path(root, feed, layout))
+    path = table_path(root, feed, resolve_layout(spark, root, feed, layout))
+    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(path)
 
 
-def read_feeds(spark: SparkSession, root: str, layout: str = FILE_LAYOUT) -> dict[str, DataFrame]:
+def read_feeds(spark: SparkSession, root: str, layout: str | None = None) -> dict[str, DataFrame]:
     return {f: read_feed(spark, root, f, layout) for f in FEED_TABLES}
 
 

@@ -118,3 +118,13 @@ def test_read_sources_ranks_stores(spark, sf0001, sf001):
     ranks = dict(wh["laps"].groupBy("source_rank").count().collect())
     assert ranks == {0: spark.read.parquet(f"{sf0001}/laps.parquet").count(),
                      1: spark.read.parquet(f"{sf001}/laps.parquet").count()}
+
+
+@pytest.mark.parametrize("name", ["points_by_driver", "lap_time_by_compound_year", "speed_by_driver_drs",
+                                  "audit_warehouse", "corner_profiles"])
+def test_jobs_run_on_a_text_export(spark, sf001, scratch, name):
+    from gridline.plans import quality, reports, styles
+
+    storage.export_warehouse_parquet(spark, sf001, scratch, as_text=True).collect()
+    mod = next(m for m in (reports, quality, styles) if hasattr(m, name))
+    assert_matches(getattr(mod, name)(spark, scratch), getattr(mod, name.upper() + "_SQL"), sf001)
