@@ -36,16 +36,26 @@ def _key_present(cols: Sequence[str], df_cols: Mapping[str, Column]) -> Column:
     return cond
 
 
-def survivors_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
+def survivors_by_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[str] = ORDER, null_safe: Sequence[str] = ()
+) -> DataFrame:
     """(id, survivor_id): rows with equal ``key`` collapse to the first in ``order``.
 
-    A NULL in any key column never matches, so such a row survives alone.
+    A NULL in a key column never matches, so such a row survives alone,
+    except in ``null_safe`` columns, where NULL equals NULL.
     """
     prio = F.struct(*order)
-    keyed = df.where(_key_present(key, {c: F.col(c) for c in key}))
+    strict = [c for c in key if c not in null_safe]
+    present = _key_present(strict, {c: F.col(c) for c in strict}) if strict else F.lit(True)
+    keyed = df.where(present)
     first = keyed.groupBy(*key).agg(F.min_by("id", prio).alias("survivor_id"))
-    matched = keyed.select("id", *key).join(first, list(key), "inner").select("id", "survivor_id")
-    alone = df.where(~_key_present(key, {c: F.col(c) for c in key})).select("id", F.col("id").alias("survivor_id"))
+    f = first.select(*[F.col(c).alias(f"_f_{c}") for c in key], "survivor_id")
+    cond = None
+    for c in key:
+        term = keyed[c].eqNullSafe(f[f"_f_{c}"]) if c in null_safe else keyed[c] == f[f"_f_{c}"]
+        cond = term if cond is None else cond & term
+    matched = keyed.join(f, cond, "inner").select("id", "survivor_id")
+    alone = df.where(~present).select("id", F.col("id").alias("survivor_id"))
     return matched.unionByName(alone)
 
 
@@ -120,7 +130,7 @@ def resolve_entities(df: DataFrame, spec: TableSpec, order: Sequence[str] = ORDE
                         *[G.blank_to_null(c).alias(c) if c in string_cols and not spec.blank_matches else F.col(c)
                           for c in used])
     if len(spec.identity) == 1:
-        return survivors_by_key(cleaned, spec.identity[0], order)
+        return survivors_by_key(cleaned, spec.identity[0], order, spec.null_safe)
     return resolve_tiered(cleaned, spec.identity, order)
 
 

@@ -111,12 +111,14 @@ class TableSpec:
     ``identity`` lists the match tiers of an entity table (tried in order);
     an empty tuple means the table is a fact table and is appended unchanged.
     ``blank_matches`` False makes '' in a key column match nothing, like NULL.
+    ``null_safe`` names key columns where NULL equals NULL (a NULL elsewhere never matches).
     """
 
     name: str
     foreign_keys: tuple[ForeignKey, ...] = field(default_factory=tuple)
     identity: tuple[tuple[str, ...], ...] = field(default_factory=tuple)
     blank_matches: bool = True
+    null_safe: tuple[str, ...] = field(default_factory=tuple)
 
     @property
     def is_entity(self) -> bool:
@@ -142,3 +144,20 @@ WAREHOUSE_SPECS: tuple[TableSpec, ...] = (
     ),
     TableSpec("telemetry", foreign_keys=(ForeignKey("lap_id", "laps"),)),
 )
+
+# Track markers (corners, marshal lights, marshal sectors): points of a circuit's map.
+MARKER_SCHEMA = _struct(
+    ("id", L), ("season", I), ("circuit_id", L), ("x", D), ("y", D), ("number", I), ("letter", S), ("angle", D),
+    ("distance", D),
+)
+MARKER_TABLES: tuple[str, ...] = ("corners", "marshal_lights", "marshal_sectors")
+
+
+def marker_spec(name: str) -> TableSpec:
+    """A marker table merges on its remapped circuit, number and letter; a NULL letter equals a NULL letter."""
+    return TableSpec(
+        name,
+        foreign_keys=(ForeignKey("circuit_id", "circuits"),),
+        identity=(("circuit_id", "number", "letter"),),
+        null_safe=("letter",),
+    )

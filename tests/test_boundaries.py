@@ -182,3 +182,26 @@ def test_audit_session_with_nothing(spark):
 def test_verdict_of_no_sessions_passes(spark):
     report = spark.createDataFrame([], "session_id long, status string")
     assert audit.verdict(report).first()["passed"] is True
+
+
+def test_markers_null_letter_equals_null_but_not_blank(spark):
+    from gridline.schema import marker_spec
+
+    markers = spark.createDataFrame(
+        [(1, 2018, 5, 3, None), (2, 2019, 5, 3, None), (3, 2020, 5, 3, ""), (4, 2020, 5, 4, None)],
+        "id long, season int, circuit_id long, number int, letter string")
+    got = dict(resolve_entities(markers, marker_spec("corners")).collect())
+    assert got == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
+def test_markers_merge_through_remapped_circuits(spark, scratch):
+    from gridline.operators.merge import merge_warehouses
+    from gridline.schema import MARKER_SCHEMA, WAREHOUSE_SCHEMAS, marker_spec
+
+    circuits = spark.createDataFrame([(1, 2018, "Park", 0.0), (2, 2019, "Park", 0.0)], WAREHOUSE_SCHEMAS["circuits"])
+    corners = spark.createDataFrame(
+        [(10, 2018, 1, 0.0, 0.0, 1, "a", 0.0, 0.0), (20, 2019, 2, 0.0, 0.0, 1, "a", 0.0, 0.0)], MARKER_SCHEMA)
+    specs = (TableSpec("circuits", identity=(("name",),)), marker_spec("corners"))
+    report = dict((r["table_name"], r["rows"]) for r in
+                  merge_warehouses({"circuits": circuits, "corners": corners}, specs, scratch).collect())
+    assert report == {"circuits": 1, "corners": 1}
