@@ -69,6 +69,7 @@ def test_timestamp_text(spark):
 
 
 def _tiny_results_warehouse(spark, positions):
+    # Made-up one-session warehouse for the test.
     wh = {
         "results": spark.createDataFrame(
             [(i + 1, 2020, 1, 1, 1, p, None, 5, None, None, None, None, "Finished", 1.0, 10)
@@ -136,6 +137,7 @@ def test_stride_keeps_multiples(spark):
 
 
 def test_driver_tiers_in_order(spark):
+    # Made-up drivers for the test, in priority order.
     drivers = spark.createDataFrame(
         [(1, 2018, "Ann", 1, "AAA"), (2, 2019, "Ann", 1, "BBB"), (3, 2020, "Bo", 2, "BBB")],
         "id long, season int, name string, driver_number int, abbrevation string")
@@ -145,6 +147,7 @@ def test_driver_tiers_in_order(spark):
 
 
 def test_blank_abbreviation_never_matches(spark):
+    # Made-up drivers for the test, with blank abbreviations and one blank name.
     drivers = spark.createDataFrame(
         [(1, 2018, "Ann", 1, ""), (2, 2019, "Cy", 3, ""), (3, 2020, "", 3, "")],
         "id long, season int, name string, driver_number int, abbrevation string")

@@ -14,6 +14,7 @@ from gridline.schema import ForeignKey, TableSpec
 
 
 def test_children_keep_their_own_parent(spark, scratch):
+    # Made-up parent and child stores for the test.
     parent = spark.createDataFrame([(1, 1, "PARENT_A"), (1, 2, "PARENT_B")], "id long, season int, name string")
     # Two stores with colliding ids: the merged tables get distinct ids per store.
     parent = parent.withColumn("id", F.col("id") + (F.col("season") - 1) * 10)

@@ -13,6 +13,7 @@ from gridline.plans import styles as style_jobs
 
 
 def test_planted_clusters_recovered(spark):
+    # Made-up driver profiles for the test: three planted speed groups and one incomplete row.
     rng = np.random.default_rng(7)
     rows = []
     for c, speed in enumerate((100.0, 150.0, 200.0)):
