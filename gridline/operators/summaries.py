@@ -62,3 +62,16 @@ def feed_redelivery(feeds: Mapping[str, DataFrame]) -> DataFrame:
                  (F.col("rows") - F.col("distinct_seq")).alias("copies"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def lap_time_consistency(laps: DataFrame) -> DataFrame:
+    """Per (session, driver): timed laps, best and mean lap time, and their spread (sample standard deviation)."""
+    timed = laps.where(F.col("session_id").isNotNull() & F.col("driver_id").isNotNull()).select(
+        "session_id", "driver_id", G.clock_seconds("lap_time").alias("t")
+    ).where(F.col("t").isNotNull())
+    return timed.groupBy("session_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("timed_laps"),
+        F.min("t").alias("best_lap_sec"),
+        F.avg("t").alias("mean_lap_sec"),
+        F.stddev_samp("t").alias("stddev_lap_sec"),
+    )

@@ -50,3 +50,19 @@ FEED_REDELIVERY_REPORT_SQL = " UNION ALL ".join(
 def feed_redelivery_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and feed session: rows delivered, distinct seq and copies."""
     return summaries.feed_redelivery(read_feeds(spark, root))
+
+
+LAP_TIME_CONSISTENCY_SQL = f"""
+WITH t AS (
+  SELECT session_id, driver_id, {_clock_seconds_sql('lap_time')} AS t FROM laps
+  WHERE session_id IS NOT NULL AND driver_id IS NOT NULL
+)
+SELECT session_id, driver_id, count(*) AS timed_laps, min(t) AS best_lap_sec, avg(t) AS mean_lap_sec,
+       stddev_samp(t) AS stddev_lap_sec
+FROM t WHERE t IS NOT NULL GROUP BY session_id, driver_id
+"""
+
+
+def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per session and driver: timed laps, best and mean lap time and their spread."""
+    return summaries.lap_time_consistency(read_warehouse(spark, root, ("laps",))["laps"])
