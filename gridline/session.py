@@ -11,7 +11,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Jobs cut lineage and write intermediate tables there, so it must be a path
-    every executor can reach (HDFS, object store or a shared mount).
+    every executor can reach (HDFS, object store or a shared mount). Where
+    neither is set, a folder in the SQL warehouse serves, which is shared too.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
@@ -21,7 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
