@@ -14,6 +14,8 @@ from gridline.llm.common import byte_values, mixed, powers, saved, table
 
 _PIECE = 1 << 21
 _BLOCK_BYTES = 1 << 23
+#: So much text fills one slice of the index, with up to eight bytes of suffixes for each byte.
+_SLICE_BYTES = 1 << 22
 
 
 def _fingerprints(data: np.ndarray, length: int) -> np.ndarray:
@@ -141,7 +143,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     blocks = chosen.hint("rebalance").mapInArrow(block, "payload binary").withColumn("block", F.expr("uuid()"))
     blocks = saved(blocks, "text-blocks")
-    slices = max(1, 2 * blocks.count())
+    slices = 1 + (blocks.select(F.sum(F.length("payload"))).first()[0] or 0) // _SLICE_BYTES
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
