@@ -62,20 +62,21 @@ def _alike(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarra
 
 
 def _neighbours(reach: int, percent: int) -> callable:
-    """Pairs of rows at most ``reach`` apart in a tree's order that share its first hashes and have like signatures."""
+    """Pairs of rows at most ``reach`` apart in a tree's order, of different groups so far, with like first hashes and signatures."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: pa.RecordBatch | None = None
         for batch in batches:
             rows = pa.Table.from_batches([before, batch] if before else [batch]).combine_chunks()
             new = len(before) if before else 0
-            region, keys = (rows[c].to_pylist() for c in ("region", "key"))
+            region, keys, groups = (rows[c].to_pylist() for c in ("region", "key", "group"))
+            groups = np.unique(np.array([x.hex() for x in groups]), return_inverse=True)[1]
             region = np.unique(np.array([x.hex() for x in region]), return_inverse=True)[1] * _TREES + rows["tree"].to_numpy()
             marks, sizes = np.frombuffer(b"".join(rows["data"].to_pylist()), np.uint16).reshape(-1, _TREES * _DEPTH), rows["n_shingles"].to_numpy()
             found = set()
             for step in range(1, min(reach, len(rows) - 1) + 1):
                 i = np.arange(max(0, new - step), len(rows) - step)
-                i = i[region[i] == region[i + step]]
+                i = i[(region[i] == region[i + step]) & (groups[i] != groups[i + step])]
                 i = i[_alike(marks[i], marks[i + step], sizes[i], sizes[i + step], percent)]
                 found.update((min(keys[x], keys[x + step]), max(keys[x], keys[x + step])) for x in i.tolist())
             if found:
@@ -168,11 +169,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     ordered = busy.select("tree", "region", F.expr(f"substring(data, tree * {2 * _DEPTH} + 1, {2 * _DEPTH})").alias("place"), "key", "n_shingles", "data")
     reach, seen = 4, pairs
     while True:
-        pairs = ordered.repartitionByRange("tree", "place", "key").sortWithinPartitions("tree", "place", "key").select("tree", "region", "key", "n_shingles", "data")
-        pairs = pairs.mapInArrow(_neighbours(reach, percent), "a binary, b binary").distinct().join(seen, ["a", "b"], "left_anti")
-        for side in ("a", "b"):
-            pairs = pairs.join(tops.select(F.col("key").alias(side), F.col("top.key").alias(f"{side}_top")), side, "left")
-        pairs = saved(pairs.where("coalesce(a_top, a) <> coalesce(b_top, b)").select("a", "b"), "pairs")
+        known = ordered.join(tops.select("key", F.col("top.key").alias("group")), "key", "left").withColumn("group", F.coalesce("group", "key"))
+        known = known.repartitionByRange("tree", "place", "key").sortWithinPartitions("tree", "place", "key").select("tree", "region", "key", "group", "n_shingles", "data")
+        pairs = saved(known.mapInArrow(_neighbours(reach, percent), "a binary, b binary").distinct().join(seen, ["a", "b"], "left_anti"), "pairs")
         more = saved(_confirmed(pairs, sets, percent), "links")
         if more.isEmpty():
             break
