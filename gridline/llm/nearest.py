@@ -105,7 +105,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_
     copies. Scores are exact below 2**53.
     """
     size = F.size(vector)
-    rows = vectors.where(F.col(id).isNotNull() & (size > 0) & ~F.exists(vector, lambda x: x.isNull()))
+    rows = vectors.where(F.col(id).isNotNull() & (size > 0) & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == float("inf"))))
     rows = saved(rows.select(F.col(id).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")), "vectors")
     blocks = saved(rows.select("id", "row", "vector").mapInArrow(_packed(1024), _BLOCK), "vector-blocks")
     asking = rows.where("asks").select("id", "row", "vector").hint("rebalance").mapInArrow(_packed(256), _BLOCK)
