@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Clock durations as the timing feed renders them: '1 days 02:03:04.500000'.
-CLOCK_PATTERN = r"^(\d+) days (\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?$"
+CLOCK_PATTERN = r"\A(\d+) days (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -27,6 +27,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridline.operators import ingest
 from gridline.schema import WAREHOUSE_SCHEMAS
@@ -74,7 +75,11 @@ def _read_mark(spark: SparkSession, path: str) -> dict:
 
 
 class FeedLoader:
-    """Loads the selected feed sessions of ``feeds`` against the warehouse snapshot ``wh``."""
+    """Loads the selected feed sessions of ``feeds`` against the warehouse snapshot ``wh``.
+
+    Loads into one ``out_root`` are numbered. An unfinished one is taken up
+    again; after a finished one the next starts, with the sessions that are new.
+    """
 
     def __init__(
         self,
@@ -82,14 +87,28 @@ class FeedLoader:
         feeds: Mapping[str, DataFrame],
         wh: Mapping[str, DataFrame],
         out_root: str,
-        run_key: str = "initial",
+        run_key: str | None = None,
     ) -> None:
         self.spark = spark
         self.feeds = feeds
-        self.wh = wh
         self.out_root = out_root.rstrip("/")
-        self.run_key = run_key
-        self.state = f"{self.out_root}/_load_state/{run_key}"
+        finished = []
+        if run_key is None:
+            while self._finished(str(len(finished))):
+                finished.append(str(len(finished)))
+        self.run_key = run_key or str(len(finished))
+        self.state = f"{self.out_root}/_load_state/{self.run_key}"
+        # What earlier loads appended here counts as loaded, and its ids are taken.
+        self.wh = {t: df for t, df in wh.items()}
+        for key in finished:
+            for t in ID_FEED:
+                rows = spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{self.out_root}/{t}/load={key}")
+                self.wh[t] = self.wh[t].unionByName(rows.select(self.wh[t].columns))
+        self._held: list[DataFrame] = []
+        self._schemas: dict[str, StructType] = {}
+
+    def _finished(self, key: str) -> bool:
+        return all(_exists(self.spark, f"{self.out_root}/_load_state/{key}/steps/{s}.done") for s in STEPS)
 
     # Plan -----------------------------------------------------------------
 
@@ -125,7 +144,7 @@ class FeedLoader:
         wh = self.wh
         # Reused by several steps: entity rows, and kept laps (laps step and the samples' lap lookup).
         for frame in (st.selected, st.drivers, st.teams, st.circuits):
-            frame.persist()
+            self._held.append(frame.persist())
 
         circuits = st.circuits.select(self._id(bases, "circuits", "first_seq").alias("id"), "season", "name", "rotation")
         drivers = st.drivers.select(self._id(bases, "drivers", "first_seq").alias("id"), *[
@@ -186,6 +205,7 @@ class FeedLoader:
             "telemetry": shape(telemetry, "telemetry", feed_row),
             "rejected": st.rejected,
         }
+        self._schemas = {name: df.schema for name, df in out.items()}
         return out
 
     # Running ------------------------------------------------------------------
@@ -220,11 +240,13 @@ class FeedLoader:
             notify("written", step)
             _mark(spark, done, {"step": step})
             notify("done", step)
+        while self._held:
+            self._held.pop().unpersist()
         return self.report()
 
     def completed(self) -> bool:
         """True when every step of this load is marked done."""
-        return all(_exists(self.spark, f"{self.state}/steps/{s}.done") for s in STEPS)
+        return self._finished(self.run_key)
 
     def report(self) -> DataFrame:
         """Per loaded session: rows kept and dropped per feed, counted by distinct seq from the written output."""
@@ -233,8 +255,11 @@ class FeedLoader:
         actions, _ = self._plan()
         loaded = actions.where(F.col("action") == "selected").select(*key)
 
+        if not self._schemas:
+            self.tables()
+
         def count(table: str, name: str, cond: F.Column | None = None) -> DataFrame:
-            df = spark.read.parquet(self.output_path(table))
+            df = spark.read.schema(self._schemas[table]).parquet(self.output_path(table))
             if cond is not None:
                 df = df.where(cond)
             return df.groupBy(*key).agg(F.count_distinct("seq").alias(name))

@@ -59,11 +59,13 @@ def survivors_by_key(
     return matched.unionByName(alone)
 
 
+MAP_SCHEMA = "id long, survivor_id long"
+
+
 def resolve_tiered(
     df: DataFrame,
     tiers: Sequence[Sequence[str]],
     order: Sequence[str] = ORDER,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """(id, survivor_id) under ordered, tiered matching against survivors.
 
@@ -90,7 +92,8 @@ def resolve_tiered(
         part = [present] + [F.when(present, F.col(n)) for n in names] + [F.when(~present, F.col("id"))]
         windows.append((present, Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)))
 
-    for _ in range(max_rounds):
+    undecided = None
+    while undecided != 0:
         status = F.col("_status")
         cols = []
         for t, (present, w) in enumerate(windows):
@@ -112,10 +115,9 @@ def resolve_tiered(
             F.coalesce(F.col("survivor_id"), target).alias("survivor_id"),
         )
         state = updated.checkpoint()
-        if state.where(F.col("_status").isNull()).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("entity resolution did not settle")
+        before, undecided = undecided, state.where(F.col("_status").isNull()).count()
+        if undecided and undecided == before:
+            raise RuntimeError("entity resolution did not settle")
     return state.select("id", "survivor_id")
 
 
@@ -213,15 +215,15 @@ def merge_warehouses(
         remapped = [fk.column for fk in spec.foreign_keys if fk.parent in maps]
         for col in remapped:
             parent = next(fk.parent for fk in spec.foreign_keys if fk.column == col)
-            df = remap_key(df, col, spark.read.parquet(maps[parent]))
+            df = remap_key(df, col, spark.read.schema(MAP_SCHEMA).parquet(maps[parent]))
         table_path = f"{out_root}/{spec.name}"
         if spec.is_entity:
             map_path = f"{out_root}/_id_maps/{spec.name}"
             resolve_entities(df, spec).write.mode("overwrite").parquet(map_path)
             maps[spec.name] = map_path
-            df = fill_missing(df, spark.read.parquet(map_path))
-        df.write.mode("overwrite").partitionBy("season").parquet(table_path)
-        written = spark.read.parquet(table_path)
+            df = fill_missing(df, spark.read.schema(MAP_SCHEMA).parquet(map_path))
+        df.hint("rebalance", "season").write.mode("overwrite").partitionBy("season").parquet(table_path)
+        written = spark.read.schema(df.schema).parquet(table_path)
         # A reference was nulled exactly when it was set before and is NULL after.
         before = [F.count(F.col(c)).alias(f"_b{i}") for i, c in enumerate(remapped)]
         after = [F.count(F.col(c)).alias(f"_a{i}") for i, c in enumerate(remapped)]

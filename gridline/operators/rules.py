@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,6 @@ from gridline.session import shared_dir
 
 Warehouse = Mapping[str, DataFrame]
 
-# Baskets wider than this are mined with FP-growth instead of subset counting.
-MAX_EXACT_BASKET = 14
-
 # Item labels of the lap-condition vocabulary (one family per line).
 TYRE_LIFE_ITEMS = ("Tyre_Life: < 5", "Tyre_Life: 5-15", "Tyre_Life: > 15")
 TRACK_TEMP_ITEMS = ("Track_Temp: < 25C", "Track_Temp: 25-40C", "Track_Temp: > 40C")
@@ -61,6 +59,7 @@ def lap_context(wh: Warehouse, team_names: Sequence[str] | None = None) -> DataF
         .join(sessions, "session_id", "left_semi")
     )
     weather = star.session_weather(wh).withColumnRenamed("session_key", "session_id")
+    weather = weather.withColumn("rainfall", F.coalesce("rainfall", F.lit(0)))
     r = wh["results"]
     results = r.select(
         "session_id", "driver_id", "team_id",
@@ -100,11 +99,6 @@ def baskets(ctx: DataFrame) -> DataFrame:
     return ctx.select("lap_id", F.array_sort(F.array_distinct(F.array_compact(items))).alias("items"))
 
 
-def _subsets(items: str, masks: str) -> str:
-    """SQL: the subsets of ``items`` selected by each mask in ``masks`` (bit i keeps element i)."""
-    return f"transform({masks}, m -> filter({items}, (x, i) -> (shiftright(m, i) & 1) = 1))"
-
-
 def frequent_itemsets(basket_df: DataFrame, min_support: float, items_col: str = "items") -> tuple[DataFrame, int]:
     """Every itemset with share of baskets >= ``min_support`` (equality kept).
 
@@ -112,34 +106,14 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float, items_col: str =
     Items within an itemset are sorted by code point.
     """
     shared_dir(basket_df.sparkSession)
-    patterns = (
-        basket_df.select(F.array_sort(F.array_distinct(F.col(items_col))).alias("items"))
-        .groupBy("items")
-        .agg(F.count(F.lit(1)).alias("weight"))
-        .checkpoint()
-    )
-    stats = patterns.agg(F.sum("weight").alias("n"), F.max(F.size("items")).alias("width")).first()
-    n = int(stats["n"] or 0)
-    width = int(stats["width"] or 0)
-    schema_out = "items array<string>, freq bigint, support double"
+    mined = basket_df.select(F.array_distinct(F.col(items_col)).alias("items")).checkpoint()
+    n = mined.count()
     if n == 0:
-        return basket_df.sparkSession.createDataFrame([], schema_out), 0
+        return basket_df.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double"), 0
     threshold = F.col("freq") / F.lit(float(n)) >= F.lit(float(min_support))
-    if width <= MAX_EXACT_BASKET:
-        masks = "sequence(1, cast(pow(2, size(items)) as int) - 1)"
-        counted = (
-            patterns.where(F.size("items") > 0)
-            .select(F.explode(F.expr(_subsets("items", masks))).alias("items"), "weight")
-            .groupBy("items")
-            .agg(F.sum("weight").cast("bigint").alias("freq"))
-        )
-    else:
-        from pyspark.ml.fpm import FPGrowth
-
-        model = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0)).fit(
-            basket_df.select(F.array_distinct(F.col(items_col)).alias("items"))
-        )
-        counted = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+    # Mined just under the threshold, as FP-growth rounds its least count up; the exact test follows.
+    model = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0)).fit(mined)
+    counted = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
     out = counted.where(threshold).select("items", "freq", (F.col("freq") / F.lit(float(n))).alias("support"))
     return out, n
 

@@ -12,18 +12,19 @@ collapsed rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridline import functions as G
 from gridline.operators import star
+from gridline.sources import markers
 
 Warehouse = Mapping[str, DataFrame]
 
@@ -141,14 +142,16 @@ def fit(compact: DataFrame) -> PipelineModel:
     return pipeline().fit(fit_rows(compact))
 
 
-def load_or_fit(path: str, compact: DataFrame, refit: bool = False) -> tuple[PipelineModel, bool]:
-    """The model saved at ``path``, or a new fit saved there. Returns (model, fitted_now)."""
-    if not refit:
-        try:
-            return PipelineModel.load(path), False
-        except Exception:
-            pass
-    model = fit(compact)
+def load_or_fit(
+    spark: SparkSession, path: str, compact: Callable[[], DataFrame], refit: bool = False
+) -> tuple[PipelineModel, bool]:
+    """The model saved at ``path``, or, if there is none, a new fit saved there. Returns (model, fitted_now).
+
+    Training rows are only built for a fit. A saved model that can't be read raises an error and stays as it is.
+    """
+    if not refit and markers.exists(spark, path):
+        return PipelineModel.load(path), False
+    model = fit(compact())
     model.write().overwrite().save(path)
     return PipelineModel.load(path), True
 
@@ -162,7 +165,7 @@ def summary(model: PipelineModel, compact: DataFrame) -> DataFrame:
     rows = fit_rows(compact)
     scored = model.transform(rows).select("label", "fit_weight", "rows", "pitted", "probability")
     auc = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="label", weightCol="fit_weight", metricName="areaUnderROC"
+        rawPredictionCol="probability", labelCol="label", weightCol="fit_weight", metricName="areaUnderROC", numBins=0
     ).evaluate(scored)
     return rows.agg(
         F.sum("rows").cast("bigint").alias("training_rows"),

@@ -14,7 +14,7 @@ SLICED_TEAM = "Halvard Racing"
 
 _CONTEXT_SQL = """
 WITH sw AS (
-  SELECT session_id, max(CAST(rainfall AS INTEGER)) AS rainfall, avg(track_temp) AS track_temp
+  SELECT session_id, coalesce(max(CAST(rainfall AS INTEGER)), 0) AS rainfall, avg(track_temp) AS track_temp
   FROM weather WHERE session_id IS NOT NULL GROUP BY session_id
 ), ctx AS (
   SELECT l.id AS lap_id, l.personal_best AS is_personal_best, l.compound, l.tyre_life,

@@ -23,8 +23,7 @@ def export_warehouse_parquet(
 def publish_warehouse_catalog(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Replace the catalog tables of ``database`` with the warehouse tables; row counts read back.
 
-    A database created here gets a fresh folder under the shared folder; an
-    existing database keeps its own location and its tables are replaced.
+    A database created here lies in the catalog's own warehouse folder; the
+    tables of an existing one are replaced.
     """
-    location = None if spark.catalog.databaseExists(database) else new_work_dir(spark, f"catalog-{database}")
-    return save_warehouse(spark, read_warehouse(spark, root, WAREHOUSE_TABLES), database, location)
+    return save_warehouse(spark, read_warehouse(spark, root, WAREHOUSE_TABLES), database)

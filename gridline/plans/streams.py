@@ -16,7 +16,7 @@ from gridline.streaming.feeds import LapStreamLoader, LiveAdvisor, TelemetryStre
 
 
 def _feed_stream(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return read_feed_stream(spark, root, feed, files=f"{feed}.parquet")
+    return read_feed_stream(spark, f"{root.rstrip('/')}/{feed}.parquet", feed)
 
 
 def stream_lap_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -57,7 +57,7 @@ def write_warehouse(
         if partition_by and partition_by in out.columns:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
+        part = spark.read.schema(out.schema).parquet(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written"
         )
         report = part if report is None else report.unionByName(part)
@@ -89,7 +89,7 @@ def init_warehouse(spark: SparkSession, root: str, reset: bool = False) -> dict[
     paths = {}
     for name, schema in WAREHOUSE_SCHEMAS.items():
         path = f"{root.rstrip('/')}/{name}"
-        spark.createDataFrame([], schema).write.mode("overwrite" if reset else "ignore").partitionBy(
-            "season").parquet(path)
+        # One file without rows keeps the columns; partition folders would leave nothing to read them from.
+        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite" if reset else "ignore").parquet(path)
         paths[name] = path
     return paths

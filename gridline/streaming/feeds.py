@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from gridline import functions as G
 from gridline.operators import ingest, strategy
 from gridline.schema import FEED_SCHEMAS, WAREHOUSE_SCHEMAS
+from gridline.sources import markers
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -44,19 +45,44 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Everything a stream wrote under ``path`` (one folder per micro-batch), or an empty frame."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return _empty(spark, schema)
+    """Everything a stream wrote under ``path`` (one folder per micro-batch); no rows before its first batch."""
+    return spark.read.schema(schema).parquet(path) if markers.exists(spark, path) else _empty(spark, schema)
+
+
+def _fresh(batch: DataFrame, batch_id: int, *paths: str) -> DataFrame:
+    """The batch without repeated seq, and without those that other batches wrote to ``paths``.
+
+    The batch's own folder is left out, so that a replay writes it anew.
+    """
+    batch = batch.dropDuplicates(["seq"])
+    for path in paths:
+        written = read_batches(batch.sparkSession, path, StructType().add("seq", "long").add("batch", "long"))
+        batch = batch.join(written.where(F.col("batch") != batch_id).select("seq"), "seq", "left_anti")
+    return batch.persist()
+
+
+def _pinned_sessions(feeds: Mapping[str, DataFrame], wh: Mapping[str, DataFrame], out_root: str) -> DataFrame:
+    """The sessions a stream loads, settled when it first starts: a restart goes on with the same ones."""
+    selected = ingest.select_sessions(feeds["result_feed"], wh["sessions"])
+    path = f"{out_root}/_plan/sessions"
+    if not markers.exists(selected.sparkSession, f"{path}/_SUCCESS"):
+        selected.write.mode("overwrite").parquet(path)
+    return selected.sparkSession.read.schema(selected.schema).parquet(path)
+
+
+def _pinned_base(table: DataFrame, out_root: str, name: str) -> int:
+    """The first free id of ``table`` when the stream first started; a row's id is this plus its seq."""
+    path = f"{out_root}/_plan/{name}_base"
+    if not markers.exists(table.sparkSession, path):
+        markers.write(table.sparkSession, path, str(int(table.agg(F.max("id")).first()[0] or 0) + 1))
+    return int(markers.read(table.sparkSession, path))
 
 
 def run_stream(
     stream: DataFrame, write_batch: BatchWriter, checkpoint: str, available_now: bool = True
 ):
-    """Start the de-duplicated stream; with ``available_now`` process what has arrived and stop."""
-    deduped = stream.dropDuplicates(["seq"])
-    writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    """Start the stream; with ``available_now`` process what has arrived and stop."""
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
@@ -72,9 +98,9 @@ LAP_LINEAGE = ("round", "session_num", "seq", "driver_number")
 TELEMETRY_LINEAGE = ("round", "session_num", "seq", "driver", "lap_number", "lap_seq")
 
 
-def _with_ids(df: DataFrame, table: str, base: int, min_seq: int, lineage: tuple[str, ...]) -> DataFrame:
+def _with_ids(df: DataFrame, table: str, base: int, lineage: tuple[str, ...]) -> DataFrame:
     """Warehouse columns of ``table`` plus the feed lineage columns, id from seq."""
-    with_id = df.withColumn("id", (F.lit(base) + F.col("seq") - F.lit(min_seq)).cast("bigint"))
+    with_id = df.withColumn("id", (F.lit(base) + F.col("seq")).cast("bigint"))
     present = set(with_id.columns)
     cols = [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in WAREHOUSE_SCHEMAS[table].fields]
@@ -85,20 +111,20 @@ class LapStreamLoader:
     """Appends kept laps of selected sessions, and rejects, as lap_feed arrives."""
 
     def __init__(self, feeds: Mapping[str, DataFrame], wh: Mapping[str, DataFrame], out_root: str) -> None:
-        self.selected = ingest.select_sessions(feeds["result_feed"], wh["sessions"]).cache()
+        self.out_root = out_root.rstrip("/")
+        self.selected = _pinned_sessions(feeds, wh, self.out_root).cache()
         results_sel = ingest.of_sessions(feeds["result_feed"], self.selected)
         self.known = ingest.known_drivers(wh["drivers"], ingest.new_drivers(results_sel, wh["drivers"])).cache()
         self.session_ids = self.selected.select(*ingest.SESSION_KEY, "first_seq")
-        self.out_root = out_root.rstrip("/")
-        top = wh["laps"].agg(F.max("id")).first()[0]
-        self.base = int(top) + 1 if top is not None else 1
-        self.min_seq = int(feeds["lap_feed"].agg(F.min("seq")).first()[0] or 0)
+        self.base = _pinned_base(wh["laps"], self.out_root, "laps")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = _fresh(batch, batch_id, f"{self.out_root}/laps", f"{self.out_root}/rejected")
         laps_sel = batch.join(self.selected.select(*ingest.SESSION_KEY), list(ingest.SESSION_KEY), "left_semi")
         kept, rejected = ingest.lap_rows(laps_sel, self.known)
-        _write(_with_ids(kept, "laps", self.base, self.min_seq, LAP_LINEAGE), f"{self.out_root}/laps", batch_id)
+        _write(_with_ids(kept, "laps", self.base, LAP_LINEAGE), f"{self.out_root}/laps", batch_id)
         _write(rejected, f"{self.out_root}/rejected", batch_id)
+        batch.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The loaded laps in the shape of the one-shot lap ingest."""
@@ -112,29 +138,27 @@ class TelemetryStreamLoader:
     """Appends kept samples attached to their laps as telemetry_feed arrives."""
 
     def __init__(self, feeds: Mapping[str, DataFrame], wh: Mapping[str, DataFrame], out_root: str) -> None:
-        selected = ingest.select_sessions(feeds["result_feed"], wh["sessions"])
+        self.out_root = out_root.rstrip("/")
+        selected = _pinned_sessions(feeds, wh, self.out_root)
         results_sel = ingest.of_sessions(feeds["result_feed"], selected)
         self.known = ingest.known_drivers(wh["drivers"], ingest.new_drivers(results_sel, wh["drivers"])).cache()
         laps, _ = ingest.lap_rows(ingest.of_sessions(feeds["lap_feed"], selected), self.known)
         self.laps = laps.select(*ingest.SESSION_KEY, "seq", "driver_number", "lap_number").cache()
         self.selected = selected.select(*ingest.SESSION_KEY).cache()
-        self.out_root = out_root.rstrip("/")
-        top = wh["telemetry"].agg(F.max("id")).first()[0]
-        self.base = int(top) + 1 if top is not None else 1
-        self.min_seq = int(feeds["telemetry_feed"].agg(F.min("seq")).first()[0] or 0)
-        lap_top = wh["laps"].agg(F.max("id")).first()[0]
-        self.lap_base = int(lap_top) + 1 if lap_top is not None else 1
-        self.lap_min_seq = int(feeds["lap_feed"].agg(F.min("seq")).first()[0] or 0)
+        self.base = _pinned_base(wh["telemetry"], self.out_root, "telemetry")
+        self.lap_base = _pinned_base(wh["laps"], self.out_root, "laps")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = _fresh(batch, batch_id, f"{self.out_root}/telemetry", f"{self.out_root}/rejected")
         sel = batch.join(self.selected, list(ingest.SESSION_KEY), "left_semi")
         samples, rejected = ingest.telemetry_rows(sel, self.known, self.laps)
         samples = samples.withColumn(
-            "lap_id", (F.lit(self.lap_base) + F.col("lap_seq") - F.lit(self.lap_min_seq)).cast("bigint")
+            "lap_id", (F.lit(self.lap_base) + F.col("lap_seq")).cast("bigint")
         )
-        out = _with_ids(samples, "telemetry", self.base, self.min_seq, TELEMETRY_LINEAGE)
+        out = _with_ids(samples, "telemetry", self.base, TELEMETRY_LINEAGE)
         _write(out, f"{self.out_root}/telemetry", batch_id)
         _write(rejected, f"{self.out_root}/rejected", batch_id)
+        batch.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         schema = StructType(list(WAREHOUSE_SCHEMAS["telemetry"].fields))
@@ -150,7 +174,8 @@ class LiveAdvisor:
     def __init__(self, feeds: Mapping[str, DataFrame], wh: Mapping[str, DataFrame], model: PipelineModel,
                  out_root: str) -> None:
         self.model = model
-        selected = ingest.select_sessions(feeds["result_feed"], wh["sessions"])
+        self.out_root = out_root.rstrip("/")
+        selected = _pinned_sessions(feeds, wh, self.out_root)
         results_sel = ingest.of_sessions(feeds["result_feed"], selected)
         self.known = ingest.known_drivers(wh["drivers"], ingest.new_drivers(results_sel, wh["drivers"])).cache()
         self.selected = selected.select(*ingest.SESSION_KEY).cache()
@@ -169,6 +194,7 @@ class LiveAdvisor:
         self.out_root = out_root.rstrip("/")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = _fresh(batch, batch_id, f"{self.out_root}/advice")
         sel = batch.join(self.selected, list(ingest.SESSION_KEY), "left_semi")
         kept, _ = ingest.lap_rows(sel, self.known)
         states = (
@@ -184,6 +210,7 @@ class LiveAdvisor:
             )
         )
         _write(strategy.score(self.model, states, key="seq"), f"{self.out_root}/advice", batch_id)
+        batch.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, f"{self.out_root}/advice", StructType().add("seq", "long").add(
