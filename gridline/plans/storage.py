@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridline.schema import WAREHOUSE_TABLES
@@ -23,7 +25,10 @@ def export_warehouse_parquet(
 def publish_warehouse_catalog(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Replace the catalog tables of ``database`` with the warehouse tables; row counts read back.
 
-    A database created here lies in the catalog's own warehouse folder; the
-    tables of an existing one are replaced.
+    A database created here gets a fresh folder in the catalog's own warehouse;
+    the tables of an existing one are replaced.
     """
-    return save_warehouse(spark, read_warehouse(spark, root, WAREHOUSE_TABLES), database)
+    location = None
+    if not spark.catalog.databaseExists(database):
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}-{uuid.uuid4().hex}.db"
+    return save_warehouse(spark, read_warehouse(spark, root, WAREHOUSE_TABLES), database, location)

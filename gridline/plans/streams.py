@@ -16,7 +16,8 @@ from gridline.streaming.feeds import LapStreamLoader, LiveAdvisor, TelemetryStre
 
 
 def _feed_stream(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return read_feed_stream(spark, f"{root.rstrip('/')}/{feed}.parquet", feed)
+    # As a pattern the path may name one file or a folder of many; a plain path must be a folder.
+    return read_feed_stream(spark, f"{root.rstrip('/')}/{feed}.parque[t]", feed)
 
 
 def stream_lap_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
