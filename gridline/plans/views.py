@@ -93,3 +93,27 @@ FROM weather WHERE session_id IS NOT NULL GROUP BY session_id
 def session_weather_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per session: any rain, and mean track temperature."""
     return star.session_weather(read_warehouse(spark, root, ("weather",)))
+
+
+DIM_DRIVERS_SQL = "SELECT id AS driver_key, name, abbrevation, country FROM drivers"
+
+
+def dim_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The driver dimension, one row per season store."""
+    return star.dim_drivers(read_warehouse(spark, root, ("drivers",)))
+
+
+DIM_TEAMS_SQL = "SELECT id AS team_key, name, color FROM teams"
+
+
+def dim_teams(spark: SparkSession, root: str) -> DataFrame:
+    """The team dimension, one row per season store."""
+    return star.dim_teams(read_warehouse(spark, root, ("teams",)))
+
+
+DIM_CIRCUITS_SQL = "SELECT id AS circuit_key, name, rotation FROM circuits"
+
+
+def dim_circuits(spark: SparkSession, root: str) -> DataFrame:
+    """The circuit dimension, one row per season store."""
+    return star.dim_circuits(read_warehouse(spark, root, ("circuits",)))
