@@ -135,6 +135,10 @@ def _grouped_source(
     fact_keys = [cube.join_key] + sorted(needed & cube.fact_dimensions)
     if slice_col is not None and slice_col in cube.fact_dimensions:
         fact = fact.where(_slice_condition(fact, slice_col, members))
+    labels = cube.labels(wh)
+    if slice_col is not None and slice_col not in cube.fact_dimensions:
+        labels = labels.where(_slice_condition(labels, slice_col, members))
+        fact = fact.join(labels.select(cube.join_key), cube.join_key, "left_semi")
     m = F.col(measure)
     if agg == "MAX":
         partial = fact.groupBy(*fact_keys).agg(F.max(m).alias("_p"))
@@ -142,11 +146,7 @@ def _grouped_source(
     else:
         partial = fact.groupBy(*fact_keys).agg(F.sum(m).alias("_p"), F.count(m).alias("_n"))
         final = F.sum("_p") if agg == "SUM" else F.try_divide(F.sum("_p"), F.sum("_n"))
-    labels = cube.labels(wh)
-    df = partial.join(labels, cube.join_key, "inner")
-    if slice_col is not None and slice_col not in cube.fact_dimensions:
-        df = df.where(_slice_condition(df, slice_col, members))
-    return df, final
+    return partial.join(labels, cube.join_key, "inner"), final
 
 
 def query(

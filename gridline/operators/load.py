@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,6 +219,13 @@ class FeedLoader:
         ``on_event(event, step)`` is called with 'started', 'written' and
         'done' around each table step, for progress reporting.
         """
+        self.write(on_event=on_event)
+        return self.report()
+
+    def write(
+        self, steps: Sequence[str] = STEPS, rejects_of: str | None = None, on_event: StepHook | None = None
+    ) -> None:
+        """Append the tables of ``steps``, parents first; rejected rows of one feed only if ``rejects_of`` names it."""
         spark = self.spark
         tables = self.tables()
 
@@ -226,13 +233,15 @@ class FeedLoader:
             if on_event is not None:
                 on_event(event, step)
 
-        for step in STEPS:
+        for step in steps:
             done = f"{self.state}/steps/{step}.done"
             if _exists(spark, done):
                 continue
             _mark(spark, f"{self.state}/steps/{step}.started.{uuid.uuid4().hex}", {"step": step})
             notify("started", step)
             df = tables[step]
+            if step == "rejected" and rejects_of is not None:
+                df = df.where(F.col("feed") == rejects_of)
             writer = df.write.mode("overwrite")
             if "season" in df.columns:
                 writer = writer.partitionBy("season")
@@ -242,7 +251,6 @@ class FeedLoader:
             notify("done", step)
         while self._held:
             self._held.pop().unpersist()
-        return self.report()
 
     def completed(self) -> bool:
         """True when every step of this load is marked done."""

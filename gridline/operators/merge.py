@@ -241,3 +241,57 @@ def merge_warehouses(
     for part in report[1:]:
         out = out.unionByName(part)
     return out
+
+
+def rekey_stores(
+    wh: Mapping[str, DataFrame], specs: Sequence[TableSpec], store: str = "source_rank"
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Tables whose ids no longer collide between stores, and per table a map (``store``, old_id, id).
+
+    Each store's ids of a table move as a block behind those of the stores before
+    it, so keys are rewritten by an addition, without a join. A key outside its
+    parent's block names no row and becomes NULL. The driver sees one row per
+    store and table.
+    """
+    moves: dict[str, tuple[Column, Column, Column]] = {}
+    for spec in specs:
+        ranges = wh[spec.name].groupBy(store).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        free, low, high, shift = 1, [], [], []
+        for r in ranges.where(F.col("low").isNotNull() & F.col(store).isNotNull()).orderBy(store).collect():
+            for pairs, value in ((low, r["low"]), (high, r["high"]), (shift, free - r["low"])):
+                pairs += [F.lit(r[store]), F.lit(value).cast("long")]
+            free += r["high"] - r["low"] + 1
+        nothing = F.lit(None).cast("long")
+        moves[spec.name] = tuple(F.create_map(*x)[F.col(store)] if x else nothing for x in (low, high, shift))
+
+    def moved(column: str, table: str) -> Column:
+        low, high, shift = moves[table]
+        return F.when(F.col(column).between(low, high), F.col(column) + shift)
+
+    tables, maps = {}, {}
+    for spec in specs:
+        parents = {"id": spec.name} | {fk.column: fk.parent for fk in spec.foreign_keys}
+        df = wh[spec.name]
+        tables[spec.name] = df.select(*[moved(c, parents[c]).alias(c) if c in parents else F.col(c)
+                                        for c in df.columns if c != store or c == "season"])
+        maps[spec.name] = df.select(F.col(store), F.col("id").alias("old_id"), moved("id", spec.name).alias("id"))
+    return tables, maps
+
+
+def merge_stores(
+    wh: Mapping[str, DataFrame], specs: Sequence[TableSpec], out_root: str, store: str = "source_rank"
+) -> DataFrame:
+    """Merge stores whose ids were given independently; ``store`` orders them within a season.
+
+    As ``merge_warehouses``, on new ids. Also writes ``_store_ids/<table>``, which
+    maps each store's old ids to those of the merged rows.
+    """
+    tables, maps = rekey_stores(wh, specs, store)
+    report = merge_warehouses(tables, specs, out_root)
+    for spec in specs:
+        ids = maps[spec.name]
+        if spec.is_entity:
+            survivors = ids.sparkSession.read.schema(MAP_SCHEMA).parquet(f"{out_root}/_id_maps/{spec.name}")
+            ids = ids.join(survivors, "id").select(store, "old_id", F.col("survivor_id").alias("id"))
+        ids.write.mode("overwrite").parquet(f"{out_root}/_store_ids/{spec.name}")
+    return report

@@ -3,14 +3,11 @@
 Pipeline: lap context (laps with the session's weather summary and the
 driver's result) -> baskets of condition items -> frequent itemsets -> rules.
 
-Itemsets are counted exactly. Baskets are first grouped into distinct item
-lists with their multiplicity (a partial, map-side aggregation, so a pattern
-shared by a third of all laps costs one row per partition); the subsets of
-each distinct list are then counted. Racing baskets hold at most one item per
-family, eight families in all, so a distinct basket has at most 255 subsets.
-Wider baskets fall back to MLlib's FP-growth, mined a hair under the
-threshold and then filtered exactly, because FP-growth rounds the minimum
-count up and can drop an itemset that sits exactly on the threshold.
+Itemsets of one set of baskets are mined with FP-growth. Rules for every
+member of every dimension are mined in one job instead: laps are first grouped
+into distinct item lists with their number, and the subsets of each list are
+counted per member. A basket holds at most one item of each of eight families,
+so a list has at most 255 subsets.
 """
 
 from __future__ import annotations
@@ -50,6 +47,11 @@ def lap_context(wh: Warehouse, team_names: Sequence[str] | None = None) -> DataF
     ``team_names`` keeps only laps whose result names a team with one of those
     exact names. A lap with no result keeps one row with NULL result fields.
     """
+    return _keyed_context(wh, team_names).drop("session_id", "driver_id", "team_id")
+
+
+def _keyed_context(wh: Warehouse, team_names: Sequence[str] | None = None) -> DataFrame:
+    """The lap context with the session, driver and team it belongs to."""
     l = wh["laps"]
     sessions = wh["sessions"].select(F.col("id").alias("session_id")).distinct()
     laps = (
@@ -74,7 +76,7 @@ def lap_context(wh: Warehouse, team_names: Sequence[str] | None = None) -> DataF
     ctx = laps.join(weather, "session_id", "left").join(results, ["session_id", "driver_id"], how)
     return ctx.select(
         "lap_id", "is_personal_best", "compound", "tyre_life", "rainfall", "track_temp",
-        "classified_position", "points_scored", "position_gain",
+        "classified_position", "points_scored", "position_gain", "session_id", "driver_id", "team_id",
     )
 
 
@@ -83,8 +85,8 @@ def _pair(cond: Column, value: Column, yes: str, no: str) -> Column:
     return F.when(cond, F.lit(yes)).when(value.isNotNull(), F.lit(no))
 
 
-def baskets(ctx: DataFrame) -> DataFrame:
-    """One basket of condition items per lap; an item is omitted when its input is NULL."""
+def baskets(ctx: DataFrame, keys: Sequence[str] = ("lap_id",)) -> DataFrame:
+    """``keys`` and the condition items of each lap; an item is omitted when its input is NULL."""
     c = F.col
     items = F.array(
         F.when(c("compound").isNotNull(), F.concat(F.lit("Compound: "), c("compound"))),
@@ -96,7 +98,7 @@ def baskets(ctx: DataFrame) -> DataFrame:
         _pair(c("points_scored") > 0, c("points_scored"), *POINTS_ITEMS),
         _pair(c("position_gain") > 0, c("position_gain"), *GAIN_ITEMS),
     )
-    return ctx.select("lap_id", F.array_sort(F.array_distinct(F.array_compact(items))).alias("items"))
+    return ctx.select(*keys, F.array_sort(F.array_distinct(F.array_compact(items))).alias("items"))
 
 
 def frequent_itemsets(basket_df: DataFrame, min_support: float, items_col: str = "items") -> tuple[DataFrame, int]:
@@ -118,33 +120,37 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float, items_col: str =
     return out, n
 
 
-def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:
+def association_rules(
+    itemsets: DataFrame, n: int | Column, min_confidence: float, by: Sequence[str] = ()
+) -> DataFrame:
     """Every rule A -> C splitting a frequent itemset of two or more items, consequents of any size.
 
-    support = s(A u C), confidence = support / s(A), lift = confidence / s(C).
+    support = s(A u C), confidence = s(A u C) / s(A), lift = confidence / s(C).
     Subsets of a frequent itemset are frequent, so both lookups always hit.
+    Itemsets mined separately per value of the ``by`` columns give separate
+    rules; ``n``, the number of baskets, may then be a column.
     """
-    nn = F.lit(float(n))
+    total = n.cast("double") if isinstance(n, Column) else F.lit(float(n))
     splits = itemsets.where(F.size("items") >= 2).select(
-        "items", "freq", F.explode(F.expr("sequence(1, cast(pow(2, size(items)) as int) - 2)")).alias("m")
+        *by, "items", "freq", total.alias("n"),
+        F.explode(F.expr("sequence(1, cast(pow(2, size(items)) as int) - 2)")).alias("m"),
     ).select(
+        *by,
         F.expr("filter(items, (x, i) -> (shiftright(m, i) & 1) = 1)").alias("a"),
         F.expr("filter(items, (x, i) -> (shiftright(m, i) & 1) = 0)").alias("c"),
-        "freq",
+        "freq", "n",
     )
-    lookup = itemsets.select("items", "freq")
-    fa = lookup.select(F.col("items").alias("a"), F.col("freq").alias("freq_a"))
-    fc = lookup.select(F.col("items").alias("c"), F.col("freq").alias("freq_c"))
-    rules = splits.join(fa, "a", "inner").join(fc, "c", "inner")
-    support = F.col("freq") / nn
-    confidence = support / (F.col("freq_a") / nn)
-    lift = confidence / (F.col("freq_c") / nn)
+    fa = itemsets.select(*by, F.col("items").alias("a"), F.col("freq").alias("freq_a"))
+    fc = itemsets.select(*by, F.col("items").alias("c"), F.col("freq").alias("freq_c"))
+    rules = splits.join(fa, [*by, "a"], "inner").join(fc, [*by, "c"], "inner")
+    confidence = F.col("freq") / F.col("freq_a")
     return rules.select(
+        *by,
         F.array_join("a", ", ").alias("antecedents"),
         F.array_join("c", ", ").alias("consequents"),
-        support.alias("support"),
+        (F.col("freq") / F.col("n")).alias("support"),
         confidence.alias("confidence"),
-        lift.alias("lift"),
+        (confidence / (F.col("freq_c") / F.col("n"))).alias("lift"),
     ).where(F.col("confidence") >= F.lit(float(min_confidence)))
 
 
@@ -174,3 +180,30 @@ def mine_rules(
             [], "antecedents string, consequents string, support double, confidence double, lift double"
         )
     return targeted_rules(association_rules(itemsets, n, min_confidence), target)
+
+
+def rules_by_slice(
+    wh: Warehouse, min_support: float = 0.01, min_confidence: float = 0.1, target: str = TARGETS["personal_best"]
+) -> DataFrame:
+    """Rules whose consequent contains ``target``, mined separately for each member of each slice dimension.
+
+    Dimensions are those of ``star.slice_members``. Shares count that member's
+    baskets only, and a basket without a name in a dimension is left out there.
+    """
+    shared_dir(wh["laps"].sparkSession)
+    keys = ["session_id", "driver_id", "team_id"]
+    alike = baskets(_keyed_context(wh), keys).groupBy(*keys, "items").agg(F.count("*").alias("laps")).checkpoint()
+    slice_of = ["dimension", "member"]
+    lists = None
+    for key, members in star.slice_members(wh).items():
+        part = alike.join(members, alike[key] == members["key"]).select(*slice_of, "items", "laps")
+        lists = part if lists is None else lists.unionByName(part)
+    lists = lists.groupBy(*slice_of, "items").agg(F.sum("laps").alias("laps")).checkpoint()
+    totals = lists.groupBy(*slice_of).agg(F.sum("laps").alias("total"))
+    subsets = lists.where(F.size("items") > 0).select(
+        *slice_of, "items", "laps", F.explode(F.expr("sequence(1, cast(pow(2, size(items)) as int) - 1)")).alias("m")
+    ).select(*slice_of, F.expr("filter(items, (x, i) -> (shiftright(m, i) & 1) = 1)").alias("items"), "laps")
+    itemsets = subsets.groupBy(*slice_of, "items").agg(F.sum("laps").alias("freq")).join(totals, slice_of)
+    itemsets = itemsets.where(F.col("freq") / F.col("total") >= F.lit(float(min_support))).checkpoint()
+    rules = association_rules(itemsets, F.col("total"), min_confidence, slice_of)
+    return rules.where(F.col("consequents").contains(target))

@@ -182,12 +182,31 @@ def lap_labels(wh: Warehouse) -> DataFrame:
     """Laps that have a driver and a session, with the labels telemetry queries group by."""
     l = wh["laps"]
     s = wh["sessions"].select(
-        F.col("id").alias("_sid"), F.col("session_name").alias("session"), G.year_of("date").alias("year")
+        F.col("id").alias("_sid"), F.col("session_name").alias("session"), G.year_of("date").alias("year"), "season"
     )
     d = wh["drivers"].select(F.col("id").alias("_did"), F.col("name").alias("driver"))
     return (
         l.select(F.col("id").alias("lap_key"), "driver_id", "session_id")
         .join(d, F.col("driver_id") == d._did, "inner")
         .join(s, F.col("session_id") == s._sid, "inner")
-        .select("lap_key", "driver", "session", "year")
+        .select("lap_key", "driver", "session", "year", "season", "session_id", "driver_id")
     )
+
+
+def slice_members(wh: Warehouse) -> dict[str, DataFrame]:
+    """What a row can be sliced by, per key column it carries: rows of (key, dimension, member).
+
+    Sessions give the dimensions Session, Event, Year and Circuit; drivers and
+    teams give their names. A missing name gives no row.
+    """
+    s, c = wh["sessions"], wh["circuits"].select(F.col("id").alias("_cid"), F.col("name").alias("_circuit"))
+    names = {"Session": F.col("session_name"), "Event": F.col("event_name"),
+             "Year": G.year_of("date").cast("string"), "Circuit": F.col("_circuit")}
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), n.alias("member")) for d, n in names.items()])
+    sessions = s.join(c, s.circuit_id == c._cid, "left").select(F.col("id").alias("key"), F.inline(pairs))
+
+    def named(table: str, dimension: str) -> DataFrame:
+        return wh[table].select(F.col("id").alias("key"), F.lit(dimension).alias("dimension"), F.col("name").alias("member"))
+
+    found = {"session_id": sessions, "driver_id": named("drivers", "Driver"), "team_id": named("teams", "Team")}
+    return {key: rows.where(F.col("member").isNotNull()) for key, rows in found.items()}

@@ -189,6 +189,29 @@ def _staged(spark: SparkSession, root: str) -> ingest.Staged:
     return ingest.stage(read_feeds(spark, root), read_warehouse(spark, root, FEED_WAREHOUSE_TABLES))
 
 
+#: Tables to append for each ingest: its parents, then itself.
+_CHAINS = {
+    "circuits": ("circuits",),
+    "drivers": ("drivers",),
+    "teams": ("teams",),
+    "sessions": ("circuits", "sessions"),
+    "results": ("circuits", "drivers", "teams", "sessions", "results"),
+    "weather": ("circuits", "sessions", "weather"),
+    "laps": ("circuits", "drivers", "sessions", "laps"),
+    "telemetry": ("circuits", "drivers", "sessions", "laps", "telemetry"),
+}
+_REJECTING = {"results": "result_feed", "laps": "lap_feed", "telemetry": "telemetry_feed"}
+
+
+def _appended(spark: SparkSession, root: str, table: str, out_root: str | None) -> ingest.Staged:
+    """Appends ``table`` and its parents under ``out_root`` (else a fresh folder), with rejected rows of its feed."""
+    target = out_root or new_work_dir(spark, f"ingest-{table}")
+    loader = FeedLoader(spark, read_feeds(spark, root), read_warehouse(spark, root, WAREHOUSE_TABLES), target)
+    rejects = _REJECTING.get(table)
+    loader.write(_CHAINS[table] + (("rejected",) if rejects else ()), rejects)
+    return _staged(spark, root)
+
+
 def select_race_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Landed race sessions to load: no testing events, nothing already loaded."""
     sel = ingest.select_sessions(read_feeds(spark, root)["result_feed"],
@@ -196,46 +219,46 @@ def select_race_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sel.select("season", "round", "session_num", "event_name", "session_name", "date")
 
 
-def ingest_circuits(spark: SparkSession, root: str) -> DataFrame:
+def ingest_circuits(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Circuits the selected sessions need and their season stores lack (fallback 'Unknown')."""
-    return _staged(spark, root).circuits.select("season", "name", "rotation")
+    return _appended(spark, root, "circuits", out_root).circuits.select("season", "name", "rotation")
 
 
-def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
+def ingest_drivers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Drivers the selected sessions bring that their season stores lack, first row winning."""
-    return _staged(spark, root).drivers.drop("first_seq")
+    return _appended(spark, root, "drivers", out_root).drivers.drop("first_seq")
 
 
-def ingest_teams(spark: SparkSession, root: str) -> DataFrame:
+def ingest_teams(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Teams the selected sessions bring that their season stores lack, first row winning."""
-    return _staged(spark, root).teams.select("season", "name", "color")
+    return _appended(spark, root, "teams", out_root).teams.select("season", "name", "color")
 
 
-def ingest_sessions(spark: SparkSession, root: str) -> DataFrame:
+def ingest_sessions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """One new warehouse session per selected feed session, with its circuit's name."""
-    sel = _staged(spark, root).selected
+    sel = _appended(spark, root, "sessions", out_root).selected
     return sel.select("season", "round", "session_num", "event_name", "session_name", "date",
                       F.col("location").alias("circuit_name"))
 
 
-def ingest_results(spark: SparkSession, root: str) -> DataFrame:
+def ingest_results(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Typed results of selected sessions; rows without a team are dropped."""
-    return _staged(spark, root).results.drop("q1", "q2", "q3")
+    return _appended(spark, root, "results", out_root).results.drop("q1", "q2", "q3")
 
 
-def ingest_weather(spark: SparkSession, root: str) -> DataFrame:
+def ingest_weather(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Typed weather samples of selected sessions."""
-    return _staged(spark, root).weather
+    return _appended(spark, root, "weather", out_root).weather
 
 
-def ingest_laps(spark: SparkSession, root: str) -> DataFrame:
+def ingest_laps(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Typed laps of selected sessions; laps of cars unknown to the season are dropped."""
-    return _staged(spark, root).laps.select(*ingest.LAP_COLUMNS)
+    return _appended(spark, root, "laps", out_root).laps.select(*ingest.LAP_COLUMNS)
 
 
-def ingest_telemetry(spark: SparkSession, root: str) -> DataFrame:
+def ingest_telemetry(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Samples of known drivers attached to their laps; unmatched samples keep a NULL lap."""
-    return _staged(spark, root).telemetry.select(*ingest.TELEMETRY_COLUMNS)
+    return _appended(spark, root, "telemetry", out_root).telemetry.select(*ingest.TELEMETRY_COLUMNS)
 
 
 def rejected_feed_rows(spark: SparkSession, root: str) -> DataFrame:

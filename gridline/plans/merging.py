@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridline.operators import merge
-from gridline.schema import WAREHOUSE_SPECS, WAREHOUSE_TABLES
+from gridline.schema import WAREHOUSE_SCHEMAS, WAREHOUSE_SPECS, WAREHOUSE_TABLES
 from gridline.session import new_work_dir
 from gridline.sources.warehouse import read_warehouse
 
@@ -93,6 +95,38 @@ def merge_season_stores(spark: SparkSession, root: str, out_root: str | None = N
 
 def merged_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     """The tables a merge wrote under ``out_root``."""
-    return {t: spark.read.parquet(f"{out_root}/{t}") for t in WAREHOUSE_TABLES}
+    return {t: spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{out_root}/{t}") for t in WAREHOUSE_TABLES}
+
+
 
 
+def merge_colliding_stores(spark: SparkSession, wh: Mapping[str, DataFrame], store: str, out_root: str | None = None) -> DataFrame:
+    """Merge stores that number their rows independently, and show each result with what it refers to.
+
+    ``wh`` holds the rows of all stores, told apart by the column ``store``. One row per
+    result: its season and number in its store, its parents' names, and the laps and
+    samples of its driver in its session, all read from the merged tables.
+    """
+    target = out_root or new_work_dir(spark, "merged")
+    merge.merge_stores(wh, WAREHOUSE_SPECS, target, store)
+    m = merged_tables(spark, target)
+    numbers = spark.read.parquet(f"{target}/_store_ids/results").select("id", F.col("old_id").alias("result_number"))
+
+    def named(table: str, key: str, **columns: str) -> DataFrame:
+        return m[table].select(F.col("id").alias(key), *[F.col(c).alias(n) for n, c in columns.items()])
+
+    samples = m["telemetry"].groupBy(F.col("lap_id").alias("id")).agg(F.count("*").alias("samples"))
+    driven = m["laps"].join(samples, "id", "left").groupBy("session_id", "driver_id").agg(
+        F.count("*").alias("laps"), F.sum("samples").alias("samples"))
+    sessions = named("sessions", "session_id", event_name="event_name", session_name="session_name", date="date",
+                     circuit_id="circuit_id")
+    return (
+        m["results"].drop("laps").join(numbers, "id")
+        .join(named("drivers", "driver_id", driver="name"), "driver_id", "left")
+        .join(named("teams", "team_id", team="name"), "team_id", "left")
+        .join(sessions, "session_id", "left")
+        .join(named("circuits", "circuit_id", circuit="name"), "circuit_id", "left")
+        .join(driven, ["session_id", "driver_id"], "left")
+        .select("season", "result_number", "driver", "team", "event_name", "session_name", "date", "circuit",
+                *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("laps", "samples")])
+    )

@@ -55,8 +55,8 @@ freq AS (
   SELECT array_to_string(list_filter(s.items, lambda x, i: ((m >> (i - 1)) & 1) = 1), ', ') AS antecedents,
          array_to_string(list_filter(s.items, lambda x, i: ((m >> (i - 1)) & 1) = 0), ', ') AS consequents,
          s.freq / (SELECT n FROM nb) AS support,
-         (s.freq / (SELECT n FROM nb)) / (fa.freq / (SELECT n FROM nb)) AS confidence,
-         ((s.freq / (SELECT n FROM nb)) / (fa.freq / (SELECT n FROM nb))) / (fc.freq / (SELECT n FROM nb)) AS lift
+         s.freq / fa.freq AS confidence,
+         (s.freq / fa.freq) / (fc.freq / (SELECT n FROM nb)) AS lift
   FROM splits s
   JOIN freq fa ON fa.items = list_filter(s.items, lambda x, i: ((m >> (i - 1)) & 1) = 1)
   JOIN freq fc ON fc.items = list_filter(s.items, lambda x, i: ((m >> (i - 1)) & 1) = 0)
@@ -144,3 +144,9 @@ def team_sliced_rules(spark: SparkSession, root: str) -> DataFrame:
     return rules.mine_rules(
         _wh(spark, root), MIN_SUPPORT, MIN_CONFIDENCE, rules.TARGETS["personal_best"], team_names=[SLICED_TEAM]
     )
+
+
+def lap_rules_by_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Personal-best rules for every driver, team, session type, event, circuit and year."""
+    wh = read_warehouse(spark, root, (*MINING_TABLES, "drivers", "circuits"))
+    return rules.rules_by_slice(wh, MIN_SUPPORT, MIN_CONFIDENCE)

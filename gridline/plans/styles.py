@@ -51,6 +51,19 @@ def cluster_straight_styles(spark: SparkSession, root: str) -> DataFrame:
     return styles.cluster_styles(profiles, styles.profile_features("Straights"), k=CLUSTERS)
 
 
+def cluster_corner_styles_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Whose cornering changes between seasons? K-means (k = 3) over one profile per driver and season."""
+    profiles = styles.style_profile(read_warehouse(spark, root, STYLE_TABLES), "Corners", ("driver_name", "season"))
+    return styles.cluster_styles(profiles, styles.profile_features("Corners"), k=CLUSTERS)
+
+
+def straight_styles_by_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Straight-line styles (k = 3) within every team, session type, event, circuit and year."""
+    wh = read_warehouse(spark, root, (*STYLE_TABLES, "results", "teams", "circuits"))
+    profiles = styles.style_profiles_by_slice(wh, "Straights")
+    return styles.cluster_styles_by_slice(profiles, styles.profile_features("Straights"), k=CLUSTERS)
+
+
 STRIDE_SAMPLE_TELEMETRY_SQL = f"""
 SELECT id, lap_id, sample_index FROM (
   SELECT id, lap_id, CAST(row_number() OVER (PARTITION BY lap_id ORDER BY date ASC NULLS LAST, id) - 1 AS INTEGER)
