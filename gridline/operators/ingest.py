@@ -58,17 +58,20 @@ def feed_sessions(result_feed: DataFrame) -> DataFrame:
     )
 
 
-def session_actions(result_feed: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Every feed session with action 'not_selected', 'skipped_existing' or 'selected'."""
+def session_actions(result_feed: DataFrame, sessions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Every feed session with action 'not_selected', 'skipped_existing' or 'selected'.
+
+    A session exists if ``sessions`` holds one of the same season, event, name and
+    date, all known. In ``earlier``, the sessions that earlier loads took from
+    feeds, a missing value also equals a missing one, so a repeated delivery adds nothing.
+    """
     fs = feed_sessions(result_feed)
-    existing = sessions.select(
-        F.col("season").alias("_season"), F.col("event_name").alias("_event"),
-        F.col("session_name").alias("_name"), F.col("date").alias("_date"), F.lit(True).alias("_exists"),
-    ).dropDuplicates(["_season", "_event", "_name", "_date"])
-    cond = (
-        (fs.season == existing._season) & (fs.event_name == existing._event)
-        & (fs.session_name == existing._name) & (fs.date == existing._date)
-    )
+    names = ["season", "event_name", "session_name", "date"]
+    existing = sessions.select(names).na.drop()
+    if earlier is not None:
+        existing = existing.union(earlier.select(names))
+    existing = existing.distinct().select(*[F.col(c).alias(f"_{c}") for c in names], F.lit(True).alias("_exists"))
+    cond = [fs[c].eqNullSafe(existing[f"_{c}"]) for c in names]
     joined = fs.join(existing, cond, "left")
     race = (F.col("session_num") == RACE_SESSION) & (F.col("round") > 0)
     action = (

@@ -100,9 +100,12 @@ class FeedLoader:
         self.state = f"{self.out_root}/_load_state/{self.run_key}"
         # What earlier loads appended here counts as loaded, and its ids are taken.
         self.wh = {t: df for t, df in wh.items()}
+        self.earlier: DataFrame | None = None
         for key in finished:
             for t in ID_FEED:
                 rows = spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{self.out_root}/{t}/load={key}")
+                if t == "sessions":
+                    self.earlier = rows if self.earlier is None else self.earlier.unionByName(rows)
                 self.wh[t] = self.wh[t].unionByName(rows.select(self.wh[t].columns))
         self._held: list[DataFrame] = []
         self._schemas: dict[str, StructType] = {}
@@ -117,7 +120,7 @@ class FeedLoader:
         done = f"{self.state}/plan.done"
         actions_path = f"{self.state}/actions"
         if not _exists(spark, done):
-            actions = ingest.session_actions(self.feeds["result_feed"], self.wh["sessions"])
+            actions = ingest.session_actions(self.feeds["result_feed"], self.wh["sessions"], self.earlier)
             actions.write.mode("overwrite").parquet(actions_path)
             _mark(spark, done, id_bases(self.wh, self.feeds))
         return spark.read.parquet(actions_path), _read_mark(spark, done)

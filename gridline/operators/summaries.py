@@ -75,3 +75,26 @@ def lap_time_consistency(laps: DataFrame) -> DataFrame:
         F.avg("t").alias("mean_lap_sec"),
         F.stddev_samp("t").alias("stddev_lap_sec"),
     )
+
+
+def tyre_degradation(wh: Warehouse) -> DataFrame:
+    """Per circuit and compound: seconds lost per lap of tyre age, with the stints and laps behind it.
+
+    The slope of lap time over tyre life within stints: both count as their
+    distance from the stint's mean, so a slow car or a full tank does not matter.
+    First laps, laps in or out of the pits and laps without a known time, tyre
+    age or compound are left out. NULL if no stint's tyre age varies.
+    """
+    l, s, c = wh["laps"], wh["sessions"], wh["circuits"]
+    stint = ["session_id", "driver_id", "stint", "compound"]
+    used = l.where(
+        l.driver_id.isNotNull() & l.stint.isNotNull() & l.tyre_life.isNotNull() & (l.lap_number > 1)
+        & (l.compound != "UNKNOWN") & l.pit_in_time.isNull() & l.pit_out_time.isNull()
+    ).select(*stint, F.col("tyre_life").cast("double").alias("x"), G.clock_seconds("lap_time").alias("y"))
+    stints = used.where(F.col("y").isNotNull()).groupBy(*stint).agg(
+        F.count("*").alias("n"), F.covar_pop("x", "y").alias("xy"), F.var_pop("x").alias("xx"))
+    places = s.join(c.select(F.col("id").alias("circuit_id"), F.col("name").alias("circuit")), "circuit_id")
+    slope = F.try_divide(F.sum(F.col("xy") * F.col("n")), F.sum(F.col("xx") * F.col("n")))
+    return stints.join(places.select(F.col("id").alias("session_id"), "circuit"), "session_id").groupBy(
+        "circuit", "compound"
+    ).agg(F.count("*").alias("stints"), F.sum("n").alias("laps"), F.round(slope, 6).alias("loss_per_lap"))

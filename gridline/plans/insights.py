@@ -66,3 +66,26 @@ FROM t WHERE t IS NOT NULL GROUP BY session_id, driver_id
 def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per session and driver: timed laps, best and mean lap time and their spread."""
     return summaries.lap_time_consistency(read_warehouse(spark, root, ("laps",))["laps"])
+
+
+TYRE_DEGRADATION_SQL = f"""
+WITH used AS (
+  SELECT c.name AS circuit, l.session_id, l.driver_id, l.stint, l.compound, l.tyre_life AS x,
+         {_clock_seconds_sql('lap_time')} AS y
+  FROM laps l JOIN sessions s ON s.id = l.session_id JOIN circuits c ON c.id = s.circuit_id
+  WHERE l.driver_id IS NOT NULL AND l.stint IS NOT NULL AND l.tyre_life IS NOT NULL AND l.lap_number > 1
+    AND l.compound <> 'UNKNOWN' AND l.pit_in_time IS NULL AND l.pit_out_time IS NULL
+), centred AS (
+  SELECT circuit, compound, session_id, driver_id, stint,
+         x - avg(x) OVER w AS x, y - avg(y) OVER w AS y
+  FROM used WHERE y IS NOT NULL WINDOW w AS (PARTITION BY session_id, driver_id, stint, compound)
+)
+SELECT circuit, compound, count(DISTINCT (session_id, driver_id, stint)) AS stints, count(*) AS laps,
+       CASE WHEN sum(x * x) > 1e-9 THEN round(sum(x * y) / sum(x * x), 6) END AS loss_per_lap
+FROM centred GROUP BY circuit, compound
+"""
+
+
+def tyre_degradation(spark: SparkSession, root: str) -> DataFrame:
+    """How many seconds does a lap slow per lap of tyre age, per circuit and compound?"""
+    return summaries.tyre_degradation(read_warehouse(spark, root, ("laps", "sessions", "circuits")))

@@ -93,6 +93,21 @@ def merge_season_stores(spark: SparkSession, root: str, out_root: str | None = N
     return merge.merge_warehouses(wh, WAREHOUSE_SPECS, target)
 
 
+def points_by_driver_merged(spark: SparkSession, root: str) -> DataFrame:
+    """Who scored the most points over all seasons? One row per person, however their name is spelt."""
+    drivers, results = _table(spark, root, "drivers"), _table(spark, root, "results")
+    survivors = _survivors(spark, root, "drivers")
+    circuits = _table(spark, root, "circuits").select(F.col("id").alias("circuit_id"))
+    sessions = _table(spark, root, "sessions").join(circuits, "circuit_id", "left_semi").select(F.col("id").alias("session_id"))
+    teams = _table(spark, root, "teams").select(F.col("id").alias("team_id"))
+    known = results.join(sessions, "session_id", "left_semi").join(teams, "team_id", "left_semi")
+    points = merge.remap_key(known.select("driver_id", "points"), "driver_id", survivors)
+    points = points.groupBy("driver_id").agg(F.sum("points").cast("double").alias("points_scored"))
+    names = drivers.select(F.col("id").alias("driver_id"), F.col("name").alias("driver"))
+    return points.join(names, "driver_id").select("driver_id", "driver", "points_scored").orderBy(
+        F.desc_nulls_last("points_scored"), "driver_id")
+
+
 def merged_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     """The tables a merge wrote under ``out_root``."""
     return {t: spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{out_root}/{t}") for t in WAREHOUSE_TABLES}

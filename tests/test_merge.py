@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridline.operators import merge
-from gridline.plans import merging
+from gridline.plans import merging, reports
 from gridline.schema import ForeignKey, TableSpec
 
 
@@ -92,3 +92,27 @@ def test_merge_conserves_facts(spark, sf001, scratch):
 def test_remaps_keep_every_row(spark, sf001):
     assert merging.remap_result_keys(spark, sf001).count() == spark.read.parquet(f"{sf001}/results.parquet").count()
     assert merging.remap_lap_drivers(spark, sf001).count() == spark.read.parquet(f"{sf001}/laps.parquet").count()
+
+
+def test_children_keep_their_own_parents_when_ids_collide(spark, scratch):
+    # Two made-up stores that both number their rows from 1, and a key that names no row.
+    rows = {
+        "drivers": [(1, 2020, "Ada Holt", 7, "HOL", "s1"), (1, 2021, "Ben Pike", 9, "PIK", "s2"), (2, 2021, "A. Holt", 7, "HOL", "s2")],
+        "results": [(1, 2020, 1, "s1"), (1, 2021, 1, "s2"), (2, 2021, 2, "s2"), (2, 2020, 2, "s1")],
+    }
+    names = {"drivers": ["id", "season", "name", "driver_number", "abbrevation", "store"], "results": ["id", "season", "driver_id", "store"]}
+    specs = [TableSpec("drivers", identity=(("abbrevation",), ("name", "driver_number"))),
+             TableSpec("results", foreign_keys=(ForeignKey("driver_id", "drivers"),))]
+    merge.merge_stores({t: spark.createDataFrame(r, names[t]) for t, r in rows.items()}, specs, scratch, "store")
+    drivers, results = (spark.read.parquet(f"{scratch}/{t}") for t in ("drivers", "results"))
+    ids = spark.read.parquet(f"{scratch}/_store_ids/results")
+    found = results.join(ids, "id").join(drivers.selectExpr("id AS driver_id", "name"), "driver_id", "left")
+    assert {(r["store"], r["old_id"]): r["name"] for r in found.collect()} == {
+        ("s1", 1): "Ada Holt", ("s2", 1): "Ben Pike", ("s2", 2): "Ada Holt", ("s1", 2): None}
+
+
+def test_merged_points_add_up(spark, sf001):
+    merged, by_name = merging.points_by_driver_merged(spark, sf001), reports.points_by_driver(spark, sf001)
+    assert by_name.count() < 100
+    total = [df.groupBy().sum("points_scored").first()[0] for df in (merged, by_name)]
+    assert abs(total[0] - total[1]) < 1e-6
