@@ -107,6 +107,22 @@ def test_secrets_are_found_and_masked(docs, empty):
     assert credentials.without_secrets(empty).count() == 0
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made up for the test: random letters in the form of keys.
+    letters = np.random.default_rng(4).choice(list("ABCDEFGHabcdefgh0123+/"), (4, 64))
+    lines = ["".join(x) for x in letters] + ["Zm9vYmFy"]
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n"
+    keys = [
+        "\n".join([head, *lines, end]), "\n".join([head, fields, *lines, end]), "\\n".join([head, *lines, end]), " ".join([head, *lines, end]),
+        "\n".join([head, *lines]), "\r\n".join([head, *lines]), "\n".join([head, fields, *lines]), "\n> ".join([head, *lines]), head,
+    ]
+    rows = [(i, f"before {k}\nand some words after it") for i, k in enumerate(keys)] + [(99, f"{keys[0]}\n{keys[4]}\n{keys[0]}")]
+    clean = {r.doc_id: r.text for r in credentials.without_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean.pop(99) == "\n".join(["[private_key]"] * 3)
+    assert set(clean.values()) == {"before [private_key]\nand some words after it"}
+
+
 def test_packing_fills_windows():
     counts = {900: 1000, 7: 3, 4096: 5, 1300: 40}
     parts, ends = collections.defaultdict(list), collections.defaultdict(list)
