@@ -2,68 +2,113 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.llm.common import byte_values, mixed, powers, table, text_bytes, word_hashes
-
-_SLOTS = 1 << 18
-_LETTERS = {*range(65, 91), *range(97, 123), *range(128, 256)}
-_GAPS = bytes(b for b in range(256) if b not in _LETTERS)
-
-
-def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word slots; each sentence's first word; its text; its first byte among all texts' bytes.
-
-    A sentence ends with ``.``, ``!``, ``?`` or a line break. Words are runs of
-    letters, known by their first five bytes, so that inflected and compound
-    forms share a slot.
+from gridline.llm.common import mixed, powers, table
+
+_SLOTS = 1 << 20
+_STOPS = ".!?\n\x85\u2028\u2029\u3002\uff01\uff1f\uff0e\uff61\u0964\u0965\u061f\u06d4\u0589\u1362\u1367\u104b\u17d4\u2026\u203c\u2047\u2048\u2049"
+#: From here on, code points are mostly syllables and ideographs.
+_DENSE = 0x2E80
+_PIECE_CHARS = 1 << 20
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: a random number, alike for both cases and 0 outside letters and their marks; whether a sentence ends."""
+    values, ends = np.zeros(sys.maxunicode + 1, np.uint64), np.zeros(sys.maxunicode + 1, bool)
+    known = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c))[0] in "LM"]
+    values[known] = mixed(np.array([ord(chr(c).lower()[0]) for c in known], np.uint64) + np.uint64(1 << 32)) | np.uint64(1)
+    ends[[ord(c) for c in _STOPS]] = True
+    return values, ends
+
+
+def pieces(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts in runs of about a million characters, each with the place of its first text. Null is empty."""
+    part, size, at = [], 0, 0
+    for text in texts:
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size >= _PIECE_CHARS:
+            yield at, part
+            part, size, at = [], 0, at + len(part)
+    if part:
+        yield at, part
+
+
+def sentences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Slots of words and their parts; each sentence's first slot; its text; its first character within that text.
+
+    A sentence ends with a full stop, question or exclamation mark of any script,
+    or a line break. Words are runs of letters. Each has a slot, and so has every
+    run of five letters in a longer word, so that inflected and compound forms
+    share slots. Of syllables and ideographs, which are written without spaces,
+    every two have a slot.
     """
-    _, bounds, starts = word_hashes(texts, _GAPS)
-    data, edges = text_bytes(texts)
-    values, ends_at = byte_values(_GAPS), np.repeat(edges[1:], np.diff(bounds))
-    stems, inside = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    edges = np.cumsum([0, *map(len, texts)])
+    values, ends = _characters()
+    letters = np.flatnonzero(values[codes])
+    if not len(letters):
+        return (np.zeros(0, np.int32), *(np.zeros(0, np.int64),) * 3)
+    own, reach = values[codes[letters]], np.where(codes[letters] < _DENSE, 5, 2)
+    text = np.searchsorted(edges, letters, "right") - 1
+    new = np.ones(len(letters), bool)
+    new[1:] = (np.diff(letters) > 1) | (np.diff(text) > 0) | (np.diff(reach) != 0)
+    words = np.flatnonzero(new)
+    lengths = np.diff(np.append(words, len(letters)))
+    place = np.arange(len(letters)) - np.repeat(words, lengths)
+    factors = powers(int(lengths.max()) + 5)[0]
+    whole = np.add.reduceat(own * factors[place], words)
+    long = np.repeat(lengths, lengths)
+    parts = np.flatnonzero((long > reach) & (place + reach <= long))
+    found = np.zeros(len(parts), np.uint64)
     for k in range(5):
-        inside &= starts + k < ends_at
-        found = np.where(inside, values[data[np.minimum(starts + k, len(data) - 1)]], np.uint64(0)) if len(starts) else stems
-        inside &= found > 0
-        stems += found * powers(5)[0][k]
-    ends = np.zeros(256, np.uint8)
-    ends[list(b".!?\n")] = 1
-    passed = np.cumsum(ends[data], dtype=np.int64)[starts] if len(starts) else np.zeros(0, np.int64)
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    new = np.ones(len(starts), bool)
-    new[1:] = (passed[1:] != passed[:-1]) | (text[1:] != text[:-1])
+        found += np.where(k < reach[parts], own[np.minimum(parts + k, len(own) - 1)] * factors[k], np.uint64(0))
+    among = np.searchsorted(parts, words)
+    slots, at = np.insert(found, among, whole), np.insert(parts, among, words)
+    passed, text = np.cumsum(ends[codes], dtype=np.int64)[letters[at]], text[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(passed) > 0) | (np.diff(text) > 0)
     first = np.flatnonzero(new)
-    return (mixed(stems) >> np.uint64(46)).astype(np.int32), first, text[first], starts[first]
+    return (mixed(slots) >> np.uint64(44)).astype(np.int32), first, text[first], letters[at[first]] - edges[text[first]]
 
 
-def _fit(slots: np.ndarray, first: np.ndarray, text: np.ndarray, toxic: np.ndarray, rounds: int = 60, rate: float = 0.3, decay: float = 1e-4) -> np.ndarray:
+def _fit(slots: np.ndarray, first: np.ndarray, text: np.ndarray, toxic: np.ndarray, rounds: int = 60, rate: float = 0.3, decay: float = 1e-5) -> np.ndarray:
     """Weights of words, and the bias last, by which a text is toxic if any sentence is (noisy-or).
 
     Adam on the log-likelihood of the labels; ``text`` numbers the texts of the
     sentences. Words of fewer than five texts keep weight 0.
     """
-    lengths = np.diff(np.append(first, len(slots)))
-    pairs = np.unique(np.repeat(text, lengths) * _SLOTS + slots) % _SLOTS
-    usable = np.append(np.bincount(pairs, minlength=_SLOTS) >= 5, True)
-    weights = np.zeros(_SLOTS + 1)
-    weights[-1] = -5.0
+    sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(slots))))
+    pairs = np.unique(text[sentence] * _SLOTS + slots) % _SLOTS
+    known = np.flatnonzero(np.bincount(pairs, minlength=_SLOTS) >= 5)
+    number = np.full(_SLOTS, -1)
+    number[known] = np.arange(len(known))
+    slots = number[slots]
+    sentence, slots = sentence[slots >= 0], slots[slots >= 0]
+    weights = np.append(np.zeros(len(known)), -5.0)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     bad = toxic[text]
     for step in range(1, rounds + 1):
-        p = 1 / (1 + np.exp(-np.clip(np.add.reduceat(weights[slots], first) + weights[-1], -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, weights[slots], len(first)) + weights[-1], -30, 30)))
         clean = np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-12)), len(toxic))
         any_bad = np.maximum(-np.expm1(clean), 1e-12)
         slope = np.where(bad, -p * (1 - any_bad[text]) / any_bad[text], p) / len(toxic)
-        gradient = usable * np.append(np.bincount(slots, np.repeat(slope, lengths), _SLOTS), slope.sum()) + decay * np.append(weights[:-1], 0)
+        gradient = np.append(np.bincount(slots, slope[sentence], len(known)), slope.sum()) + decay * np.append(weights[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return weights
+    out = np.zeros(_SLOTS + 1)
+    out[np.append(known, _SLOTS)] = weights
+    return out
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learns: Column, most: int = 12_000) -> np.ndarray:
@@ -80,9 +125,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learns: Column, most: int =
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots, first, text, _ = sentences(batch.column(1))
-            own = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int8)
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (slots, first, text, own)], ["slots", "first", "text", "toxic"])
+            toxic = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int8)
+            for at, part in pieces(batch.column(1)):
+                slots, first, text, _ = sentences(part)
+                own = toxic[at : at + len(part)]
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (slots, first, text, own)], ["slots", "first", "text", "toxic"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, words_before, texts_before = [], 0, 0
@@ -110,17 +157,17 @@ def with_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text") -> D
 
     @F.arrow_udf("struct<score:double,spans:array<struct<start:long,end:long>>>")
     def judge(texts: pa.Array) -> pa.Array:
-        slots, first, text, start = sentences(texts)
         score, spans = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        if len(first):
+        for at, part in pieces(texts):
+            slots, first, text, start = sentences(part)
+            if not len(first):
+                continue
             p = 1 / (1 + np.exp(-np.clip(np.add.reduceat(weights[slots], first) + weights[-1], -30, 30).astype(float)))
-            score = -np.expm1(np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts)))
-            data, bounds = text_bytes(texts)
+            score[at : at + len(part)] = -np.expm1(np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-12)), len(part)))
             for k in np.flatnonzero(p >= 0.5).tolist():
-                i = text[k]
-                end = start[k + 1] if k + 1 < len(first) and text[k + 1] == i else bounds[i + 1]
-                before = len(data[bounds[i] : start[k]].tobytes().decode())
-                spans[i].append({"start": before, "end": before + len(data[start[k] : end].tobytes().decode().rstrip())})
+                own = part[text[k]]
+                end = start[k + 1] if k + 1 < len(first) and text[k + 1] == text[k] else len(own)
+                spans[at + text[k]].append({"start": start[k], "end": start[k] + len(own[start[k] : end].rstrip())})
         return pa.StructArray.from_arrays([pa.array(score), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["score", "spans"])
 
     return docs.withColumn("toxicity", judge(text))

@@ -186,6 +186,20 @@ def test_toxicity_learns_from_document_labels(spark, empty):
     assert toxicity.with_toxicity(empty, weights).count() == 0
 
 
+@pytest.mark.parametrize("letters, gap, stop, insult", [("天地山水火木金土日月人口手足", "", "。", "你是白痴"), ("абвгдежзиклмнопрст", " ", ". ", "недоумок"), ("กขคงจฉชซณดตถทธน", "", "\n", "ไอ้โง่เง่า")])
+def test_toxicity_reads_whole_words_of_any_script(spark, letters, gap, stop, insult):
+    rng = np.random.default_rng(6)
+    # Made up for the test: every toxic document has one sentence with an insult, behind the same first letters as others.
+    say = lambda: gap.join("".join(rng.choice(list(letters), 6)) for _ in range(3))
+    rows = [(i, stop.join([say(), letters[:3] + say() + (insult if i % 4 == 0 else ""), say()]), int(i % 4 == 0)) for i in range(240)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights = toxicity.fit_toxicity(data.drop("toxic"), data.select("doc_id", "toxic"), F.col("doc_id") % 5 != 0)
+    for r in toxicity.with_toxicity(data, weights).where("doc_id % 5 = 0").collect():
+        assert (r.toxicity.score >= 0.5) == (r.toxic == 1)
+        said = [r.text[s.start : s.end].rstrip(stop) for s in r.toxicity.spans]
+        assert any(insult in s for s in said) == (r.toxic == 1) and not any(stop in s for s in said)
+
+
 def test_stages_take_odd_rows(spark, docs, sf0001):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
