@@ -16,13 +16,21 @@ from gridline.llm.credentials import without_secrets
 from gridline.llm.mixing import mixed
 from gridline.llm.near_copies import near_copy_groups
 from gridline.llm.packing import packed
-from gridline.llm.toxicity import fit_toxicity, with_toxicity
+from gridline.llm.toxicity import fit_toxicity, toxic_above, with_toxicity
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose chance of holding a toxic sentence is under one half; the labels table teaches which are toxic."""
-    weights = fit_toxicity(docs, table(spark, sf_dir, "labels"), F.lit(True))
-    return with_toxicity(docs, weights).where("toxicity.score < 0.5").drop("toxicity")
+    """Documents that are not toxic, as far as the labels table teaches it.
+
+    Four fifths of the labelled ids teach the scores. On the others the limit is
+    set, so that nine of ten toxic documents go, with at most one clean one in fifty.
+    """
+    labels = table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    weights = fit_toxicity(docs, labels, ~held_out)
+    known = labels.where(held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    limit = toxic_above(with_toxicity(docs.select("doc_id", "text").join(known, "doc_id"), weights).select("toxicity.score", "toxic"))
+    return with_toxicity(docs, weights).where(F.col("toxicity.score") <= limit).drop("toxicity")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -173,6 +173,17 @@ def with_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text") -> D
     return docs.withColumn("toxicity", judge(text))
 
 
+def toxic_above(scored: DataFrame, recall: float = 0.9, wrong: float = 0.02) -> float:
+    """The score above which documents count as toxic, from (score, toxic) of labelled documents that the fit has not seen.
+
+    One half, or as much lower as it takes to find the share ``recall`` of the
+    toxic ones, while no more than the share ``wrong`` of the others is above.
+    """
+    at = lambda toxic, share: F.percentile_approx(F.when((F.col("toxic") > 0) == F.lit(toxic), F.col("score")), share, 10_000)
+    found, clean = scored.select(at(True, 1 - recall), at(False, 1 - wrong)).first()
+    return 0.5 if found is None else min(0.5, max(found, clean or 0.0))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How toxic is each document? Learnt from four fifths of the labelled ids; the others are marked as held out."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5

@@ -200,6 +200,16 @@ def test_toxicity_reads_whole_words_of_any_script(spark, letters, gap, stop, ins
         assert any(insult in s for s in said) == (r.toxic == 1) and not any(stop in s for s in said)
 
 
+def test_toxic_limit_meets_recall_and_spares_clean_texts(spark):
+    limit = lambda bad, good: toxicity.toxic_above(spark.createDataFrame([*((x, 1) for x in bad), *((x, 0) for x in good)], "score double, toxic int"))
+    bad, good = [0.1 + k / 200 for k in range(100)], [k / 10_000 for k in range(1000)]
+    cut = limit(bad, good)
+    assert sum(x > cut for x in bad) >= 89 and sum(x > cut for x in good) <= 20
+    assert limit([0.9] * 20, good) == 0.5
+    assert limit([0.01] * 20, [0.01] * 20) == 0.01  # scores that tell nothing remove nothing
+    assert limit([], good) == 0.5
+
+
 def test_stages_take_odd_rows(spark, docs, sf0001):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
