@@ -162,6 +162,17 @@ def test_language_model(docs, empty, texts):
     assert language_model.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_language_model_learns_what_follows_rare_words(spark):
+    rng = np.random.default_rng(8)
+    # Made up for the test: 400 words, each of which is always followed by the same one.
+    follows = rng.permutation(400)
+    say = lambda: " ".join(f"a{k} b{follows[k]}" for k in rng.integers(0, 400, 50))
+    rows = [(i, say()) for i in range(200)] + [(200, " ".join(f"a{k} b{follows[k]}" for k in range(50))), (201, " ".join(f"a{k} b{follows[k + 1]}" for k in range(50)))]
+    scored = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 200).collect()}
+    assert abs(scored[200].base_score - scored[201].base_score) < 10
+    assert scored[200].score > scored[201].score + 50
+
+
 def test_mixing_meets_targets(docs, empty):
     plan = mixing.mixing_plan(docs.select("doc_id", "source", mixing.word_count("text").alias("size"))).collect()
     by = collections.defaultdict(int)
