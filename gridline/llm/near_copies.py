@@ -112,6 +112,67 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "a_set", "b_set").mapInArrow(check, "a binary, b binary")
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (mixed(shingles) >> np.uint64(44)).astype(np.int64)
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """About how many sets hold a shingle, by a slot of its hash: a fixed number of counts at any size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 20, np.int64)
+        for batch in batches:
+            for x in batch.column(0):
+                np.add.at(total, _slots(np.frombuffer(x.as_buffer(), np.uint64)), 1)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["slot", "n"])
+
+    found = sets.select("data").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << 20, np.int64)
+    out[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _rarest(frequencies: np.ndarray, percent: int) -> callable:
+    """Each set's rarest shingles, one of which any like set must share, with their places from the rarest on.
+
+    ``short`` marks those that suffice where the set is the smaller of the two.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, rows, places, short = [], [], [], []
+            for i, x in enumerate(batch.column("data")):
+                own = np.frombuffer(x.as_buffer(), np.uint64)
+                n = len(own)
+                most = n + 1 - -(-percent * n // 100)
+                few = n + 1 - -(-2 * percent * n // (100 + percent))
+                tokens.append(own[np.lexsort((own, frequencies[_slots(own)]))[:most]])
+                rows.append(np.full(len(tokens[-1]), i))
+                places.append(np.arange(len(tokens[-1])))
+                short.append(places[-1] < few)
+            if tokens:
+                rows = pa.array(np.concatenate(rows))
+                columns = [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(places)), pa.array(np.concatenate(short))]
+                yield pa.RecordBatch.from_arrays([*columns, *(batch.column(c).take(rows) for c in ("key", "group", "size"))], ["token", "place", "short", "key", "group", "size"])
+
+    return pick
+
+
+def _all_pairs(sets: DataFrame, tops: DataFrame, percent: int) -> DataFrame:
+    """Every pair of sets from different groups so far that can be alike, by the rarest shingles they share."""
+    known = sets.select("key", "data", (F.length("data") / 8).cast("long").alias("size")).join(tops.select("key", F.col("top.key").alias("group")), "key", "left")
+    known = known.withColumn("group", F.coalesce("group", "key")).where("size > 0")
+    spots = saved(known.mapInArrow(_rarest(_frequencies(sets), percent), "token long, place long, short boolean, key binary, group binary, size long"), "rarest")
+    several = spots.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
+    spots = saved(spots.join(several, "token"), "rarest")
+    less, more = spots.where("short").alias("x"), spots.alias("y")
+    smaller = "(x.size < y.size OR x.size = y.size AND x.key < y.key)"
+    enough = f"{100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)"
+    pairs = less.join(more, F.expr(f"x.token = y.token AND x.group <> y.group AND {smaller} AND {enough}"))
+    return pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
 def groups(names: DataFrame, links: DataFrame) -> DataFrame:
     """Each linked ``key`` with the least (doc_id, key) it is connected to, as ``top``.
 
@@ -142,7 +203,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Equal sets are joined first and count once. In each tree of the forest, sets
     sorted by signature meet those with the longest common prefix, however deep
     that is in their region, and the set with most copies in the region. While a
-    round finds new links between groups, the next one looks twice as far.
+    round finds new links between groups, the next one looks twice as far. The
+    links that are then left between sets of the forest are found exactly, by the
+    rarest shingles that like sets must share.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = saved(rows.mapInArrow(_sketches(words, True), "doc_id long, n_shingles long, key binary, data binary"), "sketches")
@@ -178,6 +241,11 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         links, seen, reach = links.union(more), seen.union(pairs), 2 * reach
         tops = groups(names, links)
 
+    pairs = _all_pairs(sets, tops, percent)
+    more = saved(_confirmed(pairs, sets, percent), "links")
+    if not more.isEmpty():
+        tops = groups(names, links.union(more))
+
     tops = names.join(tops, "key", "left").select("key", F.coalesce("top.doc_id", "doc_id").alias("top"))
     return sketches.drop("data").join(tops, "key", "left").select("doc_id", "n_shingles", F.coalesce("top", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

@@ -78,6 +78,15 @@ def test_near_copies(docs, empty, texts):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_near_copies_are_found_among_texts_of_one_template(spark):
+    # Made up for the test: all texts share 200 words; 150 pairs share eight more, which makes them near-copies.
+    template = " ".join(f"t{k}" for k in range(200))
+    tail = lambda i: " ".join([f"p{i // 2}x{k}" if i < 300 else f"q{i}x{k}" for k in range(8)] + [f"r{i}x{k}" for k in range(14)])
+    rows = [(i, f"{template} {tail(i)}") for i in range(4000)]
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()}
+    assert got == {i: i // 2 * 2 if i < 300 else i for i in range(4000)}
+
+
 def test_repeats(docs, empty, texts):
     data = [(t or "").encode() for _, t in texts]
     seen = collections.Counter(d[p : p + 400] for d in data for p in range(len(d) - 399))
