@@ -25,15 +25,18 @@ _SLOTS, _BLOCK = 1 << 20, 1 << 16
 _UNKNOWN = 2**63 - 1
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into few rows, as arrays over all their word runs take many times the room of the texts."""
+    return (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500))
+
+
 def _sets(words: int) -> Callable:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                sets = list(shingle_sets(part.column("text"), words))
-                keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-                columns = [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "data"])
+        for batch in _slices(batches):
+            sets = list(shingle_sets(batch.column("text"), words))
+            keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "data"])
 
     return make
 
@@ -51,7 +54,7 @@ def _blocks(found: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(_SLOTS, np.int64)
-    for batch in batches:
+    for batch in _slices(batches):
         total += np.bincount(_runs(batch.column("data"))[2], minlength=_SLOTS)
     yield _blocks(dict(enumerate(total.reshape(-1, _BLOCK))))
 
@@ -89,7 +92,7 @@ def _heads(rank: np.ndarray, percent: int) -> Callable:
     """Of each set the runs that come first in the order, one of which any like set must share, and the parity of its hashes in 256 classes."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             runs, owners, slots = _runs(batch.column("data"))
             order = np.lexsort((runs, rank[slots], owners))
             sizes = np.bincount(owners, minlength=len(batch))
@@ -107,13 +110,13 @@ def _fragments(fragment: np.ndarray) -> Callable:
     """Each set cut into its fragments."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             runs, owners, slots = _runs(batch.column("data"))
             parts = owners * FRAGMENTS + fragment[slots]
             order = np.argsort(parts, kind="stable")
             held, where = np.unique(parts, return_inverse=True)
-            columns = [batch.column("key").take(pa.array(held // FRAGMENTS)), pa.array(held % FRAGMENTS, pa.int32()), _lists(runs[order], where[order], len(held))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "fragment", "runs"])
+            columns = [batch.column("id").take(pa.array(held // FRAGMENTS)), pa.array(held % FRAGMENTS, pa.int32()), _lists(runs[order], where[order], len(held))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "fragment", "runs"])
 
     return cut
 
@@ -129,13 +132,15 @@ def _linked(pairs: DataFrame, heads: DataFrame, sets: DataFrame, fragment: np.nd
 
     Sets differ in at least as many runs as their parities differ in classes, which rules out most pairs before.
     """
-    parity = heads.select("key", "size", "p0", "p1", "p2", "p3")
-    both = pairs.distinct().join(parity.alias("x"), F.col("a") == F.col("x.key")).join(parity.alias("y"), F.col("b") == F.col("y.key"))
+    parity = heads.select("id", "size", "p0", "p1", "p2", "p3")
+    both = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both = both.join(parity.alias("x"), F.col("a") == F.col("x.id")).join(parity.alias("y"), F.col("b") == F.col("y.id"))
     apart = " + ".join(f"bit_count(x.p{k} ^ y.p{k})" for k in range(4))
     both = saved(both.where(f"{100 + percent} * ({apart}) <= {100 - percent} * (x.size + y.size)").select("a", "b", (F.col("x.size") + F.col("y.size")).alias("sizes")), "pairs")
-    named = both.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(heads.select("key", "row"), "key").select("row")
-    parts = saved(sets.join(named, "row", "left_semi").select("key", "data").mapInArrow(_fragments(fragment), "key binary, fragment int, runs array<long>"), "fragments")
-    left, right = (parts.select(F.col("key").alias(c), "fragment", F.col("runs").alias(f"{c}_runs")) for c in "ab")
+    # Written, so that its size is known and a small one can be broadcast instead of moving all sets.
+    named = saved(both.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(heads.select("id", "key"), "id"), "paired")
+    parts = saved(sets.join(named, "key").select("id", "data").mapInArrow(_fragments(fragment), "id long, fragment int, runs array<long>").dropDuplicates(["id", "fragment"]), "fragments")
+    left, right = (parts.select(F.col("id").alias(c), "fragment", F.col("runs").alias(f"{c}_runs")) for c in "ab")
     shared = both.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "sizes", F.size(F.array_intersect("a_runs", "b_runs")).alias("shared"))
     shared = shared.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
     return saved(shared.where(f"{100 + percent} * shared >= {percent} * sizes").select("a", "b"), "links")
@@ -156,33 +161,39 @@ def overlap_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     members of that group are only paired with the others.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_UNKNOWN)).alias("doc_id"), "text")
-    sets = saved(rows.mapInArrow(_sets(words), "doc_id long, n_shingles long, key binary, data binary").withColumn("row", F.monotonically_increasing_id()), "sets")
+    # Sets take more room than their texts, so they are made anew where needed, and only their keys are kept.
+    sets = rows.mapInArrow(_sets(words), "doc_id long, n_shingles long, key binary, data binary")
+    known = saved(sets.drop("data"), "set-keys")
     rank, fragment = global_order(sets)
-    names = sets.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("row").alias("row"))
+    names = known.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     schema = "key binary, size long, runs array<long>, p0 long, p1 long, p2 long, p3 long"
     heads = sets.where("key IS NOT NULL").select("key", "data").mapInArrow(_heads(rank, percent), schema).dropDuplicates(["key"])
-    heads = saved(heads.join(names, "key"), "heads")
-    names = heads.select("key", "doc_id")
+    heads = saved(heads.join(names, "key").withColumn("id", F.monotonically_increasing_id()), "heads")
+    names = heads.select(F.col("id").alias("key"), "doc_id")
 
-    spots = heads.select("key", "size", "copies", F.posexplode("runs").alias("place", "run"))
-    common = spots.groupBy("run").agg(F.max(F.struct("copies", "key", "size", "place")).alias("y"), F.count("*").alias("n")).where("n > 1").drop("n")
-    spots = saved(spots.join(common, "run"), "spots")
-    stars = spots.alias("x").where("x.key <> y.key").where(_possible(percent))
-    links = _linked(stars.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")), heads, sets, fragment, percent)
+    spots = heads.select("id", F.col("size").cast("int").alias("size"), F.posexplode("runs").alias("place", "run"))
+    # Most copies first, then any fixed order, so that a group of near-copies meets at the same set.
+    weight = F.col("copies") + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
+    hubs = heads.select("id", weight.alias("weight"), F.explode("runs").alias("run")).groupBy("run").agg(F.max_by("id", "weight").alias("hub"), F.count("*").alias("n"))
+    spots = saved(spots.join(hubs.where("n > 1").drop("n"), "run"), "spots")
+    stars = spots.alias("x").join(spots.where("id = hub").alias("y"), "run").where(F.expr("x.id <> y.id") & _possible(percent))
+    links = _linked(stars.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), heads, sets, fragment, percent)
 
     tops = groups(names, links)
-    spots = spots.join(tops.select("key", F.col("top.key").alias("group")), "key", "left").withColumn("group", F.coalesce("group", "key"))
-    held = spots.groupBy("run", "group").agg(F.count("*").alias("n")).groupBy("run").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("n"))
-    spots = saved(spots.join(held.where("n > 1").drop("n"), "run").select("run", "key", "size", "place", "group", (F.col("group") == F.col("main")).alias("main")), "spots")
+    spots = spots.join(tops.select(F.col("key").alias("id"), F.col("top.key").alias("group")), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    held = spots.groupBy("run", "group").agg(F.count("*").alias("n")).groupBy("run").agg(F.max_by("group", "n").alias("main"), F.count("*").alias("n"))
+    spots = saved(spots.join(held.where("n > 1").drop("n"), "run").select("run", "id", "size", "place", "group", (F.col("group") == F.col("main")).alias("main")), "spots")
     others = spots.where("NOT main").withColumn("main", F.explode(F.array(F.lit(True), F.lit(False))))
-    met = spots.alias("x").join(others.alias("y"), F.expr("x.run = y.run AND x.main = y.main AND x.group <> y.group AND (x.main OR x.key < y.key)") & _possible(percent))
-    more = _linked(met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")), heads, sets, fragment, percent)
+    meet = F.expr("x.run = y.run AND x.main = y.main AND x.group <> y.group AND (x.main OR x.id < y.id)")
+    met = spots.alias("x").join(others.alias("y"), meet & _possible(percent)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    more = _linked(met, heads, sets, fragment, percent)
     if not more.isEmpty():
         tops = groups(names, links.union(more))
 
-    tops = names.join(tops, "key", "left").select("key", F.coalesce("top.doc_id", "doc_id").alias("top"))
-    known = [F.nullif(c, F.lit(_UNKNOWN)) for c in (F.col("doc_id"), F.coalesce("top", "doc_id"))]
-    return sets.drop("data", "row").join(tops, "key", "left").select(known[0].alias("doc_id"), "n_shingles", known[1].alias("component_id"))
+    tops = names.join(tops, "key", "left").select(F.col("key").alias("id"), F.coalesce("top.doc_id", "doc_id").alias("top"))
+    tops = heads.select("key", "id").join(tops, "id").drop("id")
+    own, least = (F.nullif(c, F.lit(_UNKNOWN)) for c in (F.col("doc_id"), F.coalesce("top", "doc_id")))
+    return known.join(tops, "key", "left").select(own.alias("doc_id"), "n_shingles", least.alias("component_id"))
 
 
 def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
