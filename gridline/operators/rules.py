@@ -61,7 +61,6 @@ def _keyed_context(wh: Warehouse, team_names: Sequence[str] | None = None) -> Da
         .join(sessions, "session_id", "left_semi")
     )
     weather = star.session_weather(wh).withColumnRenamed("session_key", "session_id")
-    weather = weather.withColumn("rainfall", F.coalesce("rainfall", F.lit(0)))
     r = wh["results"]
     results = r.select(
         "session_id", "driver_id", "team_id",

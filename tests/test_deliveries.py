@@ -75,16 +75,19 @@ def test_empty_tables_are_read_and_merged(spark, scratch):
     assert report and all(r["rows"] == 0 for r in report)
 
 
-def test_rainfall_without_readings_is_dry(spark):
+def test_rainfall_without_readings_is_unknown(spark):
     def rows(table: str, *values: dict):
         schema = WAREHOUSE_SCHEMAS[table]
         return spark.createDataFrame([tuple(v.get(c) for c in schema.fieldNames()) for v in values], schema)
 
-    # Made up for the test: session 1 has weather without rain readings, session 2 has none.
-    laps = [{"id": k, "season": 2020, "session_id": k, "driver_id": 1, "compound": "SOFT"} for k in (1, 2)]
-    wh = {"laps": rows("laps", *laps), "sessions": rows("sessions", {"id": 1}, {"id": 2}), "results": rows("results"),
-          "weather": rows("weather", {"id": 1, "session_id": 1, "track_temp": 20.0}), "teams": rows("teams")}
-    assert {r.lap_id: r.rainfall for r in rules.lap_context(wh).collect()} == {1: 0, 2: None}
+    # Made up for the test: session 1 has weather without rain readings, session 2 has none, session 3 was dry.
+    laps = [{"id": k, "season": 2020, "session_id": k, "driver_id": 1, "compound": "SOFT"} for k in (1, 2, 3)]
+    weather = [{"id": 1, "session_id": 1, "track_temp": 20.0}, {"id": 2, "session_id": 3}, {"id": 3, "session_id": 3, "rainfall": False}]
+    wh = {"laps": rows("laps", *laps), "sessions": rows("sessions", {"id": 1}, {"id": 2}, {"id": 3}), "results": rows("results"),
+          "weather": rows("weather", *weather), "teams": rows("teams")}
+    context = rules.lap_context(wh)
+    assert {r.lap_id: r.rainfall for r in context.collect()} == {1: None, 2: None, 3: 0}
+    assert {r.lap_id for r in rules.baskets(context).collect() if "Rainfall: No" in r["items"]} == {3}
 
 
 def test_only_clock_text_is_a_duration(spark):
