@@ -12,7 +12,7 @@ collapsed rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gridline import functions as G
 from gridline.operators import star
+from gridline.session import shared_dir
 from gridline.sources import markers
 
 Warehouse = Mapping[str, DataFrame]
@@ -96,19 +97,19 @@ def training_set(wh: Warehouse) -> DataFrame:
     )
 
 
-def compact_training_set(wh: Warehouse) -> DataFrame:
-    """Training rows collapsed to distinct (features, label, weight) with their row count ``rows``."""
+def compact_training_set(wh: Warehouse, *by: str) -> DataFrame:
+    """Training rows collapsed to distinct (``by``, features, label, weight) with their row count ``rows``."""
     laps = _finisher_laps(wh)
     counts = _sample_counts(wh)
     joined = laps.join(counts, "session_id", "inner")
     weight, _, _ = _weights(joined)
-    return joined.select(*FEATURES, "pitted", weight.alias("weight"), "samples").groupBy(
-        *FEATURES, "pitted", "weight"
+    return joined.select(*by, *FEATURES, "pitted", weight.alias("weight"), "samples").groupBy(
+        *by, *FEATURES, "pitted", "weight"
     ).agg(F.sum("samples").cast("bigint").alias("rows"))
 
 
-def pipeline() -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+def pipeline(features: Sequence[str] = FEATURES) -> Pipeline:
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="fit_weight", numTrees=TREES, seed=SEED,
         maxDepth=MAX_DEPTH, maxBins=MAX_BINS, maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True,
@@ -160,13 +161,70 @@ def pit_probability(scored: DataFrame) -> Column:
     return vector_to_array(scored["probability"])[1]
 
 
+def weighted_auc(model: PipelineModel, rows: DataFrame) -> float:
+    """Area under the ROC curve of the pit probability, by weight; equal scores count half."""
+    return BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol="label", weightCol="fit_weight", metricName="areaUnderROC", numBins=0
+    ).evaluate(model.transform(rows).select("label", "fit_weight", "probability"))
+
+
+def split_by_date(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Rows to fit on, and rows held out: those of the latest quarter of the session dates, rounded up.
+
+    Whole dates move together, so copies of a session never lie on both sides.
+    Rows of sessions without a date are fitted.
+    """
+    dates = wh["sessions"].groupBy(F.col("id").alias("session_id")).agg(F.max("date").alias("date"))
+    # Written once: both sides and both models read it, and the same rows must give the same forest.
+    rows = compact_training_set(wh, "session_id").na.drop(subset=[*FEATURES, "weight"])
+    shared_dir(rows.sparkSession)
+    rows = rows.join(dates, "session_id", "left").groupBy("date", *FEATURES, "pitted", "weight").agg(
+        F.sum("rows").alias("rows")
+    ).checkpoint()
+    known = rows.where(F.col("date").isNotNull()).select("date").distinct()
+    held = -(-known.count() // 4)
+    first = known.orderBy(F.desc("date")).offset(held - 1).first() if held else None
+    late = F.lit(False) if first is None else F.coalesce(F.col("date") >= F.lit(first["date"]), F.lit(False))
+
+    def side(condition: Column) -> DataFrame:
+        merged = rows.where(condition).groupBy(*FEATURES, "pitted", "weight").agg(F.sum("rows").cast("bigint").alias("rows"))
+        return merged.repartition("lap_number", "track_temp").sortWithinPartitions(*merged.columns)
+
+    return side(~late), side(late)
+
+
+def evaluate_holdout(wh: Warehouse) -> DataFrame:
+    """How well forests predict pit stops of later sessions, with and without the final position.
+
+    The final position is known only after the race, so what the second forest
+    lacks on held-out rows is what that feature gives away. One row per model:
+    rows and pitted rows on both sides, and the weighted AUC of each side (NULL
+    where a side holds one label only). Saved models are left alone.
+    """
+    fitted, held = split_by_date(wh)
+    check_trainable(fitted)
+    sides = [fit_rows(side).persist() for side in (fitted, held)]
+    counts = []
+    for side in sides:
+        total, pitted = side.agg(F.sum("rows"), F.sum(F.when(F.col("pitted") == 1, F.col("rows")))).first()
+        counts += [int(total or 0), int(pitted or 0)]
+    report = []
+    for name, features in (("all_features", FEATURES), ("no_final_position", FEATURES[:-1])):
+        model = pipeline(features).fit(sides[0])
+        areas = [weighted_auc(model, side) if 0 < pitted < total else None
+                 for side, total, pitted in zip(sides, counts[::2], counts[1::2])]
+        report.append((name, *counts, *areas))
+    for side in sides:
+        side.unpersist()
+    return wh["laps"].sparkSession.createDataFrame(
+        report, "model string, fit_rows bigint, fit_positive bigint, holdout_rows bigint, holdout_positive bigint, "
+        "fit_auc double, holdout_auc double")
+
+
 def summary(model: PipelineModel, compact: DataFrame) -> DataFrame:
     """One row: training rows, positive rows, trees, feature names and weighted training AUC."""
     rows = fit_rows(compact)
-    scored = model.transform(rows).select("label", "fit_weight", "rows", "pitted", "probability")
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="label", weightCol="fit_weight", metricName="areaUnderROC", numBins=0
-    ).evaluate(scored)
+    auc = weighted_auc(model, rows)
     return rows.agg(
         F.sum("rows").cast("bigint").alias("training_rows"),
         F.coalesce(F.sum(F.when(F.col("pitted") == 1, F.col("rows"))), F.lit(0)).cast("bigint").alias("positive_rows"),

@@ -55,6 +55,11 @@ def fit_pit_model(spark: SparkSession, root: str, refit: bool = False, path: str
     return strategy.summary(model, compact)
 
 
+def pit_model_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """How well is a pit stop predicted in sessions the model has not seen, with and without the final position?"""
+    return strategy.evaluate_holdout(read_warehouse(spark, root, PIT_TABLES))
+
+
 def saved_model(spark: SparkSession, root: str, path: str | None = None) -> PipelineModel:
     """The saved pit model for ``root``; fitted and saved once if none exists yet."""
     model, _ = strategy.load_or_fit(

@@ -95,3 +95,33 @@ def test_pit_signal_holds_out_of_session(spark, sf001, scratch):
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                         weightCol="fit_weight").evaluate(model.transform(rows))
     assert auc > 0.7
+
+
+def test_held_out_labels_change_no_model(spark, sf001):
+    from gridline.sources.warehouse import read_warehouse
+
+    wh = read_warehouse(spark, sf001, pit_jobs.PIT_TABLES)
+    rows = {r["model"]: r for r in strategy.evaluate_holdout(wh).collect()}
+    assert set(rows) == {"all_features", "no_final_position"}
+    assert all(0 <= r[c] <= 1 for r in rows.values() for c in ("fit_auc", "holdout_auc") if r[c] is not None)
+    dates = sorted({r[0] for r in wh["sessions"].join(wh["laps"].selectExpr("session_id AS id"), "id", "left_semi").select("date").collect() if r[0]})
+    # Swap the labels of the latest race alone: fits and fitted areas must stay, held-out ones must not.
+    late = wh["sessions"].where(F.col("date") == F.lit(dates[-1])).selectExpr("id AS session_id", "1 AS late")
+    laps = wh["laps"].join(late, "session_id", "left")
+    swapped = F.when(F.col("late").isNull(), F.col("pit_in_time")).when(F.col("pit_in_time").isNull(), F.lit("in"))
+    other = {r["model"]: r for r in strategy.evaluate_holdout(dict(wh, laps=laps.withColumn("pit_in_time", swapped))).collect()}
+    for name, r in rows.items():
+        assert (r["fit_rows"], r["fit_positive"]) == (other[name]["fit_rows"], other[name]["fit_positive"])
+        assert r["fit_auc"] == pytest.approx(other[name]["fit_auc"], abs=1e-12)
+        assert r["holdout_rows"] == other[name]["holdout_rows"] and r["holdout_positive"] != other[name]["holdout_positive"]
+
+
+def test_sessions_of_one_date_stay_together(spark, sf001):
+    from gridline.sources.warehouse import read_warehouse
+
+    wh = read_warehouse(spark, sf001, pit_jobs.PIT_TABLES)
+    total, _ = strategy.check_trainable(strategy.compact_training_set(wh).na.drop(subset=[*strategy.FEATURES, "weight"]))
+    fitted, held = (side.agg(F.sum("rows")).first()[0] or 0 for side in strategy.split_by_date(wh))
+    assert fitted > 0 and held > 0 and fitted + held == total
+    one_day = dict(wh, sessions=wh["sessions"].withColumn("date", F.lit("2020-01-01").cast("timestamp_ntz")))
+    assert strategy.split_by_date(one_day)[0].isEmpty()
