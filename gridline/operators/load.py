@@ -33,7 +33,9 @@ from gridline.operators import ingest
 from gridline.schema import WAREHOUSE_SCHEMAS
 from gridline.sources import markers
 
-STEPS = ("circuits", "drivers", "teams", "sessions", "results", "weather", "laps", "telemetry", "rejected")
+#: Rejected rows are a step for each feed, so that ingests of single tables can share a folder.
+REJECTS = {"result_rejects": "result_feed", "lap_rejects": "lap_feed", "telemetry_rejects": "telemetry_feed"}
+STEPS = ("circuits", "drivers", "teams", "sessions", "results", "weather", "laps", "telemetry", *REJECTS)
 ID_FEED = {
     "circuits": "result_feed", "drivers": "result_feed", "teams": "result_feed", "sessions": "result_feed",
     "results": "result_feed", "weather": "weather_feed", "laps": "lap_feed", "telemetry": "telemetry_feed",
@@ -79,6 +81,8 @@ class FeedLoader:
 
     Loads into one ``out_root`` are numbered. An unfinished one is taken up
     again; after a finished one the next starts, with the sessions that are new.
+    A load of some tables only stays open for the others until the feeds bring a
+    session that its plan lacks.
     """
 
     def __init__(
@@ -94,7 +98,7 @@ class FeedLoader:
         self.out_root = out_root.rstrip("/")
         finished = []
         if run_key is None:
-            while self._finished(str(len(finished))):
+            while self._finished(str(len(finished))) or self._superseded(str(len(finished))):
                 finished.append(str(len(finished)))
         self.run_key = run_key or str(len(finished))
         self.state = f"{self.out_root}/_load_state/{self.run_key}"
@@ -102,7 +106,7 @@ class FeedLoader:
         self.wh = {t: df for t, df in wh.items()}
         self.earlier: DataFrame | None = None
         for key in finished:
-            for t in ID_FEED:
+            for t in [t for t in ID_FEED if self._done(key, t)]:
                 rows = spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{self.out_root}/{t}/load={key}")
                 if t == "sessions":
                     self.earlier = rows if self.earlier is None else self.earlier.unionByName(rows)
@@ -110,8 +114,21 @@ class FeedLoader:
         self._held: list[DataFrame] = []
         self._schemas: dict[str, StructType] = {}
 
+    def _done(self, key: str, step: str) -> bool:
+        return _exists(self.spark, f"{self.out_root}/_load_state/{key}/steps/{step}.done")
+
     def _finished(self, key: str) -> bool:
-        return all(_exists(self.spark, f"{self.out_root}/_load_state/{key}/steps/{s}.done") for s in STEPS)
+        return all(self._done(key, s) for s in STEPS)
+
+    def _superseded(self, key: str) -> bool:
+        """True if all that load ``key`` was asked for is done, and the feeds hold a session it does not know."""
+        state = f"{self.out_root}/_load_state/{key}"
+        asked = [s for s in STEPS if _exists(self.spark, f"{state}/steps/{s}.asked")]
+        if not asked or not all(self._done(key, s) for s in asked):
+            return False
+        planned = self.spark.read.parquet(f"{state}/actions").select(*ingest.SESSION_KEY)
+        arrived = self.feeds["result_feed"].select(*ingest.SESSION_KEY).distinct()
+        return not arrived.join(planned, list(ingest.SESSION_KEY), "left_anti").isEmpty()
 
     # Plan -----------------------------------------------------------------
 
@@ -143,7 +160,7 @@ class FeedLoader:
         """Every appended table in warehouse schema, with ids and resolved keys."""
         actions, bases = self._plan()
         selected = actions.where(F.col("action") == "selected").drop("action")
-        st = ingest.stage(self.feeds, self.wh, selected)
+        st = self.staged = ingest.stage(self.feeds, self.wh, selected)
         wh = self.wh
         # Reused by several steps: entity rows, and kept laps (laps step and the samples' lap lookup).
         for frame in (st.selected, st.drivers, st.teams, st.circuits):
@@ -206,15 +223,17 @@ class FeedLoader:
             "weather": shape(weather, "weather", feed_row),
             "laps": shape(laps, "laps", feed_row),
             "telemetry": shape(telemetry, "telemetry", feed_row),
-            "rejected": st.rejected,
+            **{step: st.rejected.where(F.col("feed") == feed) for step, feed in REJECTS.items()},
         }
         self._schemas = {name: df.schema for name, df in out.items()}
         return out
 
     # Running ------------------------------------------------------------------
 
-    def output_path(self, table: str) -> str:
-        return f"{self.out_root}/{table}/load={self.run_key}"
+    def output_path(self, step: str) -> str:
+        if step in REJECTS:
+            return f"{self.out_root}/rejected/load={self.run_key}/feed={REJECTS[step]}"
+        return f"{self.out_root}/{step}/load={self.run_key}"
 
     def run(self, on_event: StepHook | None = None) -> DataFrame:
         """Run (or resume) the load; returns the per-session report.
@@ -225,10 +244,8 @@ class FeedLoader:
         self.write(on_event=on_event)
         return self.report()
 
-    def write(
-        self, steps: Sequence[str] = STEPS, rejects_of: str | None = None, on_event: StepHook | None = None
-    ) -> None:
-        """Append the tables of ``steps``, parents first; rejected rows of one feed only if ``rejects_of`` names it."""
+    def write(self, steps: Sequence[str] = STEPS, on_event: StepHook | None = None) -> None:
+        """Append the tables of ``steps``, parents first."""
         spark = self.spark
         tables = self.tables()
 
@@ -236,15 +253,15 @@ class FeedLoader:
             if on_event is not None:
                 on_event(event, step)
 
+        for step in steps:
+            _mark(spark, f"{self.state}/steps/{step}.asked", {"step": step})
         for step in steps:
             done = f"{self.state}/steps/{step}.done"
             if _exists(spark, done):
                 continue
             _mark(spark, f"{self.state}/steps/{step}.started.{uuid.uuid4().hex}", {"step": step})
             notify("started", step)
-            df = tables[step]
-            if step == "rejected" and rejects_of is not None:
-                df = df.where(F.col("feed") == rejects_of)
+            df = tables[step].drop("feed")
             writer = df.write.mode("overwrite")
             if "season" in df.columns:
                 writer = writer.partitionBy("season")
@@ -277,10 +294,10 @@ class FeedLoader:
 
         parts = [
             count("results", "results_loaded"),
-            count("rejected", "results_rejected", F.col("feed") == "result_feed"),
+            count("result_rejects", "results_rejected"),
             count("weather", "weather_rows"),
             count("laps", "laps_loaded"),
-            count("rejected", "laps_rejected", F.col("feed") == "lap_feed"),
+            count("lap_rejects", "laps_rejected"),
             count("telemetry", "telemetry_loaded"),
             count("telemetry", "telemetry_unmatched", F.col("lap_id").isNull()),
         ]

@@ -200,16 +200,19 @@ _CHAINS = {
     "laps": ("circuits", "drivers", "sessions", "laps"),
     "telemetry": ("circuits", "drivers", "sessions", "laps", "telemetry"),
 }
-_REJECTING = {"results": "result_feed", "laps": "lap_feed", "telemetry": "telemetry_feed"}
+_REJECTING = {"results": "result_rejects", "laps": "lap_rejects", "telemetry": "telemetry_rejects"}
 
 
 def _appended(spark: SparkSession, root: str, table: str, out_root: str | None) -> ingest.Staged:
-    """Appends ``table`` and its parents under ``out_root`` (else a fresh folder), with rejected rows of its feed."""
+    """Appends ``table`` and its parents under ``out_root`` (else a fresh folder), with rejected rows of its feed.
+
+    Returns the rows of this load; a repeated one has none.
+    """
     target = out_root or new_work_dir(spark, f"ingest-{table}")
     loader = FeedLoader(spark, read_feeds(spark, root), read_warehouse(spark, root, WAREHOUSE_TABLES), target)
     rejects = _REJECTING.get(table)
-    loader.write(_CHAINS[table] + (("rejected",) if rejects else ()), rejects)
-    return _staged(spark, root)
+    loader.write(_CHAINS[table] + ((rejects,) if rejects else ()))
+    return loader.staged
 
 
 def select_race_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -59,6 +59,30 @@ def test_a_second_delivery_loads_its_new_sessions_only(spark, sf0001, scratch):
     assert sessions.count() == sessions.select("id").distinct().count() == len(chosen)
 
 
+def test_ingests_and_a_full_load_share_a_folder(spark, sf0001, scratch):
+    results, laps = loading.ingest_results(spark, sf0001, scratch).count(), loading.ingest_laps(spark, sf0001, scratch).count()
+    loading.load_landed_sessions(spark, sf0001, scratch)
+    for table, rows in (("results", results), ("laps", laps)):
+        written = spark.read.parquet(f"{scratch}/{table}")
+        assert written.count() == written.select("id").distinct().count() == rows > 0
+    rejected, expected = spark.read.parquet(f"{scratch}/rejected").select("feed", "seq", "reason"), loading.rejected_feed_rows(spark, sf0001)
+    assert expected.select("feed").distinct().count() > 1
+    assert rejected.exceptAll(expected).isEmpty() and expected.exceptAll(rejected).isEmpty()
+
+
+def test_an_ingest_appends_a_second_delivery(spark, sf0001, scratch):
+    _split(spark, sf0001, f"{scratch}/one", "lap_feed", 1)
+    key = list(ingest.SESSION_KEY)
+    first = loading.select_race_sessions(spark, sf0001).select(key).orderBy(key).limit(1)
+    feed = read_feeds(spark, sf0001)["result_feed"]
+    feed.join(first, key, "left_semi").write.mode("overwrite").parquet(f"{scratch}/one/result_feed.parquet")
+    early = loading.ingest_results(spark, f"{scratch}/one", f"{scratch}/out").count()
+    late = loading.ingest_results(spark, sf0001, f"{scratch}/out").count()
+    written = spark.read.parquet(f"{scratch}/out/results")
+    assert early > 0 and late > 0
+    assert written.count() == written.select("id").distinct().count() == early + late == loading.ingest_results(spark, sf0001).count()
+
+
 def test_a_clean_feed_without_weather_loads(spark, sf0001, scratch):
     feeds, wh = dict(read_feeds(spark, sf0001)), read_warehouse(spark, sf0001)
     for name in ("weather_feed", "telemetry_feed", "lap_feed"):
