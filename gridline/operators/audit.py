@@ -7,12 +7,13 @@ sides are one row per session; no correlated subquery and no per-session loop.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridline.schema import WAREHOUSE_TABLES
+from gridline.schema import WAREHOUSE_TABLES, TableSpec
 
 Warehouse = Mapping[str, DataFrame]
 
@@ -164,3 +165,16 @@ def duplicate_session_loads(wh: Warehouse) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+def lost_parents(wh: Warehouse, whole: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
+    """Per table of ``wh`` its rows, and how many name a parent that exists in ``whole`` but not in ``wh``."""
+    missing = {t: whole[t].select("id").join(wh[t].select("id"), "id", "left_anti") for t in {fk.parent for s in specs for fk in s.foreign_keys}}
+    out = []
+    for spec in specs:
+        df = wh[spec.name]
+        lost = [df.join(missing[fk.parent].withColumnRenamed("id", fk.column), fk.column, "left_semi").select("id") for fk in spec.foreign_keys]
+        orphans = reduce(DataFrame.union, lost).distinct() if lost else df.where("false")
+        out.append(df.agg(F.count("*").alias("rows")).join(orphans.agg(F.count("*").alias("lost_parents"))).select(
+            F.lit(spec.name).alias("table_name"), "rows", "lost_parents"))
+    return reduce(DataFrame.unionByName, out)

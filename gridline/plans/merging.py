@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.operators import merge
+from gridline.operators import audit, merge
+from gridline.operators.load import FeedLoader
 from gridline.schema import WAREHOUSE_SCHEMAS, WAREHOUSE_SPECS, WAREHOUSE_TABLES
 from gridline.session import new_work_dir
-from gridline.sources.warehouse import read_warehouse
+from gridline.sources.warehouse import read_feeds, read_warehouse
 
 SPECS = {s.name: s for s in WAREHOUSE_SPECS}
 
@@ -93,6 +94,28 @@ def merge_season_stores(spark: SparkSession, root: str, out_root: str | None = N
     return merge.merge_warehouses(wh, WAREHOUSE_SPECS, target)
 
 
+def refresh_combined_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Load the landed sessions, merge all stores with them, and audit every session of the result.
+
+    Writes the season stores' new rows under ``stores``, the merged tables under ``merged``
+    and its dangling references per table under ``merge_report``. Rows that the load creates
+    have ids above all stored ones, so in the merge they rank after the stored rows of their
+    season. ``loaded`` marks the sessions of this run.
+    """
+    target = out_root or new_work_dir(spark, "refreshed")
+    loader = FeedLoader(spark, read_feeds(spark, root), read_warehouse(spark, root, WAREHOUSE_TABLES), f"{target}/stores")
+    loader.write()
+    new = {t: spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(loader.output_path(t)) for t in WAREHOUSE_TABLES}
+    stores = {t: loader.wh[t].unionByName(new[t]) for t in WAREHOUSE_TABLES}
+    merge.merge_warehouses(stores, WAREHOUSE_SPECS, f"{target}/merged").write.mode("overwrite").parquet(f"{target}/merge_report")
+    merged = merged_tables(spark, f"{target}/merged")
+    loaded = new["sessions"].select(F.col("id").alias("session_id"), F.lit(True).alias("loaded"))
+    dates = merged["sessions"].select(F.col("id").alias("session_id"), "season", "date")
+    return audit.audit(merged).join(dates, "session_id").join(loaded, "session_id", "left").select(
+        "season", "event_name", "session_name", "date", F.coalesce("loaded", F.lit(False)).alias("loaded"), "circuit_exists",
+        "result_count", "team_count", "driver_count", "weather_count", "lap_count", "missing_telemetry", "status")
+
+
 def points_by_driver_merged(spark: SparkSession, root: str) -> DataFrame:
     """Who scored the most points over all seasons? One row per person, however their name is spelt."""
     drivers, results = _table(spark, root, "drivers"), _table(spark, root, "results")
