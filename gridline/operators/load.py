@@ -263,7 +263,8 @@ class FeedLoader:
             notify("started", step)
             df = tables[step].drop("feed")
             writer = df.write.mode("overwrite")
-            if "season" in df.columns:
+            # Few rows are rejected, often none; one file then still holds the columns.
+            if step not in REJECTS:
                 writer = writer.partitionBy("season")
             writer.parquet(self.output_path(step))
             notify("written", step)

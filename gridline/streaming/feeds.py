@@ -49,18 +49,6 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path) if markers.exists(spark, path) else _empty(spark, schema)
 
 
-def _fresh(batch: DataFrame, batch_id: int, *paths: str) -> DataFrame:
-    """The batch without repeated seq, and without those that other batches wrote to ``paths``.
-
-    The batch's own folder is left out, so that a replay writes it anew.
-    """
-    batch = batch.dropDuplicates(["seq"])
-    for path in paths:
-        written = read_batches(batch.sparkSession, path, StructType().add("seq", "long").add("batch", "long"))
-        batch = batch.join(written.where(F.col("batch") != batch_id).select("seq"), "seq", "left_anti")
-    return batch.persist()
-
-
 def _pinned_sessions(feeds: Mapping[str, DataFrame], wh: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """The sessions a stream loads, settled when it first starts: a restart goes on with the same ones."""
     selected = ingest.select_sessions(feeds["result_feed"], wh["sessions"])
@@ -81,8 +69,13 @@ def _pinned_base(table: DataFrame, out_root: str, name: str) -> int:
 def run_stream(
     stream: DataFrame, write_batch: BatchWriter, checkpoint: str, available_now: bool = True
 ):
-    """Start the stream; with ``available_now`` process what has arrived and stop."""
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    """Start the stream; with ``available_now`` process what has arrived and stop.
+
+    A seq that came before, in this run or an earlier one with the same checkpoint, is
+    dropped: the seqs seen are keyed state of the stream, so what a batch costs does not
+    depend on how much was loaded before it.
+    """
+    writer = stream.dropDuplicates(["seq"]).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
@@ -119,7 +112,7 @@ class LapStreamLoader:
         self.base = _pinned_base(wh["laps"], self.out_root, "laps")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = _fresh(batch, batch_id, f"{self.out_root}/laps", f"{self.out_root}/rejected")
+        batch = batch.persist()
         laps_sel = batch.join(self.selected.select(*ingest.SESSION_KEY), list(ingest.SESSION_KEY), "left_semi")
         kept, rejected = ingest.lap_rows(laps_sel, self.known)
         _write(_with_ids(kept, "laps", self.base, LAP_LINEAGE), f"{self.out_root}/laps", batch_id)
@@ -149,7 +142,7 @@ class TelemetryStreamLoader:
         self.lap_base = _pinned_base(wh["laps"], self.out_root, "laps")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = _fresh(batch, batch_id, f"{self.out_root}/telemetry", f"{self.out_root}/rejected")
+        batch = batch.persist()
         sel = batch.join(self.selected, list(ingest.SESSION_KEY), "left_semi")
         samples, rejected = ingest.telemetry_rows(sel, self.known, self.laps)
         samples = samples.withColumn(
@@ -194,7 +187,7 @@ class LiveAdvisor:
         self.out_root = out_root.rstrip("/")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = _fresh(batch, batch_id, f"{self.out_root}/advice")
+        batch = batch.persist()
         sel = batch.join(self.selected, list(ingest.SESSION_KEY), "left_semi")
         kept, _ = ingest.lap_rows(sel, self.known)
         states = (
