@@ -13,7 +13,7 @@ from gridline.session import new_work_dir
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 
-_ODD, _CHUNK = 0x9E3779B97F4A7C15, 1 << 22
+_ODD, _CHUNK = 0x9E3779B97F4A7C15, 1 << 19
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 

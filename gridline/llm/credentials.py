@@ -33,18 +33,17 @@ BASE_RULES = [
 ]
 #: What stands between the lines of a key: white space, also escaped, and marks of quotes and comments.
 _BREAK = r"(?:\\[nr]|[\s\"',;>|#*])"
-#: A key runs to its END line. Without one it takes its header fields, its long base64 lines and one last shorter line.
+#: A key takes its header fields, its long base64 lines, one last shorter line and its END line. Other text stays.
 _KEY_BODY = (
-    r"[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
-    rf"|(?:(?:\r?\n|\\n)[A-Za-z-]+:\x20[^\n\\]*)*{_BREAK}*[A-Za-z0-9+/=]{{16,}}(?:{_BREAK}+[A-Za-z0-9+/=]{{16,}})*"
-    rf"(?:{_BREAK}+[A-Za-z0-9+/]+(?:==?|(?=\s*(?:\n|\Z|-----))))?"
+    rf"(?:(?:\r?\n|\\n)[A-Za-z-]+:\x20[^\n\\]*)*{_BREAK}*[A-Za-z0-9+/=]{{16,}}(?:{_BREAK}+[A-Za-z0-9+/=]{{16,}})*"
+    rf"(?:{_BREAK}+[A-Za-z0-9+/]+(?:==?|(?=\s*(?:\n|\Z)|{_BREAK}*-----)))?(?:{_BREAK}*-----END [A-Z ]*PRIVATE KEY-----)?"
 )
 MORE_RULES = [
     Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_BODY})?"),
     Rule("code_host", r"ghp_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("login_url", r"[a-z]+://[^/\s:@]+:[^/\s:@]+@"),
+    Rule("login_url", r"(?<![a-z])[a-z]+://[^/\s:@]+:[^/\s:@]+@"),
 ]
 
 #: A query is None (any text may match), three lower-case letters, or ("and" or "or", [queries]).

@@ -88,22 +88,33 @@ def _fit(slots: np.ndarray, first: np.ndarray, text: np.ndarray, toxic: np.ndarr
     Adam on the log-likelihood of the labels; ``text`` numbers the texts of the
     sentences. Words of fewer than five texts keep weight 0.
     """
-    sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(slots))))
-    pairs = np.unique(text[sentence] * _SLOTS + slots) % _SLOTS
-    known = np.flatnonzero(np.bincount(pairs, minlength=_SLOTS) >= 5)
-    number = np.full(_SLOTS, -1)
+    # Sentences go in blocks of about a million words, cut between texts: only the slots themselves are held whole.
+    lengths = np.diff(np.append(first, len(slots)))
+    cuts = np.searchsorted(text, text[np.searchsorted(first, np.arange(0, len(slots), 1 << 20), "right") - 1])
+    cuts = np.append(np.unique(cuts), len(first))
+    places = np.append(first, len(slots))[cuts]
+    blocks = [(slice(i, j), slice(a, b)) for i, j, a, b in zip(cuts, cuts[1:], places, places[1:])]
+    texts = np.zeros(_SLOTS, np.int64)
+    for own, words in blocks:
+        pairs = np.unique(np.repeat(text[own], lengths[own]) * _SLOTS + slots[words])
+        texts += np.bincount(pairs % _SLOTS, minlength=_SLOTS)
+    known = np.flatnonzero(texts >= 5)
+    number = np.full(_SLOTS, len(known), np.int32)
     number[known] = np.arange(len(known))
     slots = number[slots]
-    sentence, slots = sentence[slots >= 0], slots[slots >= 0]
     weights = np.append(np.zeros(len(known)), -5.0)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     bad = toxic[text]
     for step in range(1, rounds + 1):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, weights[slots], len(first)) + weights[-1], -30, 30)))
+        of_word = np.append(weights[:-1], 0.0)
+        total = np.concatenate([np.add.reduceat(of_word[slots[words]], first[own] - words.start) for own, words in blocks])
+        p = 1 / (1 + np.exp(-np.clip(total + weights[-1], -30, 30)))
         clean = np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-12)), len(toxic))
         any_bad = np.maximum(-np.expm1(clean), 1e-12)
         slope = np.where(bad, -p * (1 - any_bad[text]) / any_bad[text], p) / len(toxic)
-        gradient = np.append(np.bincount(slots, slope[sentence], len(known)), slope.sum()) + decay * np.append(weights[:-1], 0)
+        gradient = np.append(decay * weights[:-1], slope.sum())
+        for own, words in blocks:
+            gradient[:-1] += np.bincount(slots[words], np.repeat(slope[own], lengths[own]), len(known) + 1)[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     out = np.zeros(_SLOTS + 1)
@@ -139,6 +150,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learns: Column, most: int =
                 parts.append((slots, first + words_before, text + texts_before, own > 0))
                 words_before, texts_before = words_before + len(slots), texts_before + len(own)
         slots, first, text, toxic = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, int),) * 4
+        parts.clear()
         weights = _fit(slots, first, text, toxic) if len(first) else np.append(np.zeros(_SLOTS), -5.0)
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], ["weights"])
 

@@ -237,3 +237,11 @@ def test_stages_take_odd_rows(spark, docs, sf0001):
         assert kept.columns == docs.columns
     pieces = corpus_pipeline.STAGES[-1][1](spark, kept, sf0001)
     assert pieces.agg(F.max("length")).first()[0] <= 4096
+
+
+def test_text_around_key_markers_stays():
+    rules = {rule.kind: re.compile(rule.pattern) for rule in credentials.MORE_RULES}
+    # Made up: prose that names both markers, and an address beside a very long word.
+    text = "It opens with -----BEGIN PRIVATE KEY----- and, some lines later, ends with -----END PRIVATE KEY----- as usual."
+    assert rules["private_key"].sub("#", text) == text.replace("-----BEGIN PRIVATE KEY-----", "#")
+    assert rules["login_url"].findall("x" * 1_000_000 + " ftp://me:pass@host") == ["ftp://me:pass@"]
