@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gridline.operators import audit, merge
 from gridline.operators.load import FeedLoader
-from gridline.schema import WAREHOUSE_SCHEMAS, WAREHOUSE_SPECS, WAREHOUSE_TABLES
+from gridline.schema import MARKER_SCHEMA, MARKER_TABLES, WAREHOUSE_SCHEMAS, WAREHOUSE_SPECS, WAREHOUSE_TABLES
 from gridline.session import new_work_dir
-from gridline.sources.warehouse import read_feeds, read_warehouse
+from gridline.sources.warehouse import read_feeds, read_warehouse, resolve_layout, table_path
 
 SPECS = {s.name: s for s in WAREHOUSE_SPECS}
 
@@ -94,6 +94,32 @@ def merge_season_stores(spark: SparkSession, root: str, out_root: str | None = N
     return merge.merge_warehouses(wh, WAREHOUSE_SPECS, target)
 
 
+MERGE_TRACK_MARKERS_SQL = """
+WITH c AS (""" + MERGE_CIRCUITS_SQL + """),
+m AS (SELECT t.*, c.survivor_id AS merged FROM track_markers t LEFT JOIN c ON c.id = t.circuit_id)
+SELECT kind AS table_name, id, CASE WHEN merged IS NULL THEN id ELSE
+  first_value(id) OVER (PARTITION BY kind, merged, number, letter ORDER BY season, id) END AS survivor_id, merged AS circuit_id
+FROM m
+"""
+
+
+def merge_track_markers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Merge the corners, marshal lights and marshal sectors of all stores, by merged circuit, number and letter.
+
+    Writes one table per kind, and ``missing_circuit`` with the markers that name no
+    circuit. Returns each marker's survivor and merged circuit.
+    """
+    target = out_root or new_work_dir(spark, "merged-markers")
+    markers = spark.read.parquet(table_path(root, "track_markers", resolve_layout(spark, root, "track_markers", None)))
+    rows = merge.remap_key(markers, "circuit_id", _survivors(spark, root, "circuits")).persist()
+    ids = merge.survivors_by_key(rows, ("kind", "circuit_id", "number", "letter"), null_safe=("kind", "number", "letter")).persist()
+    kept = rows.join(ids.where("id = survivor_id").select("id"), "id", "left_semi")
+    for kind in MARKER_TABLES:
+        kept.where(F.col("kind") == kind).select(MARKER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{target}/{kind}")
+    rows.where("circuit_id IS NULL").write.mode("overwrite").parquet(f"{target}/missing_circuit")
+    return rows.join(ids, "id").select(F.col("kind").alias("table_name"), "id", "survivor_id", "circuit_id")
+
+
 def refresh_combined_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Load the landed sessions, merge all stores with them, and audit every session of the result.
 

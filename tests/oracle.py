@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "circuits", "drivers", "teams", "sessions", "results", "weather", "laps", "telemetry",
-    "result_feed", "weather_feed", "lap_feed", "telemetry_feed",
+    "result_feed", "weather_feed", "lap_feed", "telemetry_feed", "track_markers",
 )
 
 

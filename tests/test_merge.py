@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gridline.operators import merge
 from gridline.plans import merging, reports
-from gridline.schema import ForeignKey, TableSpec
+from gridline.schema import MARKER_TABLES, ForeignKey, TableSpec
+from oracle import assert_matches
 
 
 def test_children_keep_their_own_parent(spark, scratch):
@@ -111,6 +112,15 @@ def test_children_keep_their_own_parents_when_ids_collide(spark, scratch):
         ("s1", 1): "Ada Holt", ("s2", 1): "Ben Pike", ("s2", 2): "Ada Holt", ("s1", 2): None}
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_markers_merge_on_the_merged_circuit(spark, data_dir, scratch, tables):
+    root = os.path.join(data_dir, tables)
+    merged = merging.merge_track_markers(spark, root, scratch)
+    assert_matches(merged, merging.MERGE_TRACK_MARKERS_SQL, root)
+    written = sum(spark.read.parquet(f"{scratch}/{kind}").count() for kind in MARKER_TABLES)
+    assert 0 < written <= merged.where("id = survivor_id").count() < merged.count()
+
+
 def test_merged_points_add_up(spark, sf001):
     merged, by_name = merging.points_by_driver_merged(spark, sf001), reports.points_by_driver(spark, sf001)
     assert by_name.count() < 100
