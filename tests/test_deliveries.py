@@ -118,3 +118,15 @@ def test_only_clock_text_is_a_duration(spark):
     texts = ["0 days 00:01:32.123000", "0 days 1:02:03", "0 days 00:01:32\n", "0 days 00:00:01.1234567", "1 days 00:00:00"]
     df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
     assert [r[0] for r in df.orderBy("k").select(G.clock_seconds("t")).collect()] == [92.123, None, None, None, 86400.0]
+
+
+def test_a_refresh_audits_stored_and_new_sessions(spark, sf0001, scratch):
+    rows = merging.refresh_combined_warehouse(spark, sf0001, scratch).collect()
+    stored, new = read_warehouse(spark, sf0001), loading.select_race_sessions(spark, sf0001).count()
+    assert sum(r["loaded"] for r in rows) == new > 0
+    assert sum(not r["loaded"] for r in rows) == stored["sessions"].count()
+    for table, count in (("results", "result_count"), ("weather", "weather_count"), ("laps", "lap_count")):
+        known = stored[table].join(stored["sessions"].selectExpr("id AS session_id"), "session_id", "left_semi").count()
+        assert sum(r[count] for r in rows if not r["loaded"]) == known
+        assert sum(r[count] for r in rows if r["loaded"]) > 0
+    assert spark.read.parquet(f"{scratch}/merge_report").count() == 8
