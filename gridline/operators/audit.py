@@ -148,6 +148,19 @@ def audit_season_stores(wh: Warehouse, tables: tuple[str, ...] = WAREHOUSE_TABLE
     )
 
 
+def audit_sources(wh: Warehouse, specs: Sequence[TableSpec], store: str = "source_rank") -> DataFrame:
+    """Per store its sessions and how many fail the audit, each store judged by its own rows only.
+
+    Stores number their rows independently, so ids count as pairs of store and id.
+    """
+    apart = {}
+    for spec in specs:
+        keys = {fk.column: F.when(F.col(fk.column).isNotNull(), F.struct(store, fk.column)) for fk in spec.foreign_keys}
+        apart[spec.name] = wh[spec.name].withColumns(keys | {"id": F.struct(store, "id")})
+    return audit(apart).groupBy(F.col(f"session_id.{store}").alias(store)).agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("status") != "OK").alias("failed"))
+
+
 def duplicate_session_loads(wh: Warehouse) -> DataFrame:
     """Sessions loaded more than once: same season, event, session name and date under different ids."""
     keys = ["season", "event_name", "session_name", "date"]

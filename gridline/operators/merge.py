@@ -284,14 +284,16 @@ def merge_stores(
     """Merge stores whose ids were given independently; ``store`` orders them within a season.
 
     As ``merge_warehouses``, on new ids. Also writes ``_store_ids/<table>``, which
-    maps each store's old ids to those of the merged rows.
+    maps each store's old ids to those of the merged rows; ``added`` marks rows that
+    joined no earlier one.
     """
     tables, maps = rekey_stores(wh, specs, store)
     report = merge_warehouses(tables, specs, out_root)
     for spec in specs:
-        ids = maps[spec.name]
+        ids = maps[spec.name].withColumn("added", F.lit(True))
         if spec.is_entity:
             survivors = ids.sparkSession.read.schema(MAP_SCHEMA).parquet(f"{out_root}/_id_maps/{spec.name}")
-            ids = ids.join(survivors, "id").select(store, "old_id", F.col("survivor_id").alias("id"))
+            ids = ids.join(survivors, "id").select(
+                store, "old_id", F.col("survivor_id").alias("id"), (F.col("id") == F.col("survivor_id")).alias("added"))
         ids.write.mode("overwrite").parquet(f"{out_root}/_store_ids/{spec.name}")
     return report

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from gridline.operators import audit, merge
 from gridline.operators.load import FeedLoader
 from gridline.schema import MARKER_SCHEMA, MARKER_TABLES, WAREHOUSE_SCHEMAS, WAREHOUSE_SPECS, WAREHOUSE_TABLES
 from gridline.session import new_work_dir
-from gridline.sources.warehouse import read_feeds, read_warehouse, resolve_layout, table_path
+from gridline.sources.versions import publish
+from gridline.sources.warehouse import find_sources, read_feeds, read_sources, read_warehouse, resolve_layout, table_path
 
 SPECS = {s.name: s for s in WAREHOUSE_SPECS}
 
@@ -162,8 +164,6 @@ def merged_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     return {t: spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{out_root}/{t}") for t in WAREHOUSE_TABLES}
 
 
-
-
 def merge_colliding_stores(spark: SparkSession, wh: Mapping[str, DataFrame], store: str, out_root: str | None = None) -> DataFrame:
     """Merge stores that number their rows independently, and show each result with what it refers to.
 
@@ -194,3 +194,26 @@ def merge_colliding_stores(spark: SparkSession, wh: Mapping[str, DataFrame], sto
         .select("season", "result_number", "driver", "team", "event_name", "session_name", "date", "circuit",
                 *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("laps", "samples")])
     )
+
+
+def combine_source_folders(spark: SparkSession, root: str, combined: str = "combined") -> DataFrame:
+    """Audit every store found in a folder under ``root`` and merge them all into the folder ``combined`` there.
+
+    A table that a store lacks is reported and counts as empty. The merged tables are
+    published as the next version of ``combined``, so a repeated run disturbs no reader.
+    One row per store: its absent tables, sessions, sessions that fail the audit, and the
+    circuits, teams and drivers that no earlier store had.
+    """
+    root = root.rstrip("/")
+    found = find_sources(spark, root, apart=(combined,))
+    absent = [(i, name, ", ".join(sorted(set(WAREHOUSE_TABLES) - set(held)))) for i, (name, held) in enumerate(found.items())]
+    out = spark.createDataFrame(absent, "source_rank int, source string, absent_tables string")
+    wh = read_sources(spark, [f"{root}/{name}" for name in found])
+    out = out.join(audit.audit_sources(wh, WAREHOUSE_SPECS), "source_rank", "left")
+    target = f"{root}/{combined}/_data/merge-{uuid.uuid4().hex}"
+    merge.merge_stores(wh, WAREHOUSE_SPECS, target)
+    publish(spark, f"{root}/{combined}", {}, base=0, written={t: f"{target}/{t}" for t in WAREHOUSE_TABLES})
+    for table in ("circuits", "teams", "drivers"):
+        ids = spark.read.parquet(f"{target}/_store_ids/{table}")
+        out = out.join(ids.groupBy("source_rank").agg(F.count_if("added").alias(f"new_{table}")), "source_rank", "left")
+    return out.drop("source_rank").fillna(0)

@@ -32,6 +32,14 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, ascending."""
+    fs, hpath = _fs(spark, path)
+    if fs is None:
+        raise RuntimeError("listing folders needs a session with a JVM gateway")
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
 def write(spark: SparkSession, path: str, text: str) -> bool:
     """Create the marker ``path`` holding ``text``; an existing marker is left as it is.
 

@@ -41,6 +41,7 @@ def publish(
     appended: Mapping[str, DataFrame] | None = None,
     base: int | None = None,
     on_written: Callable[[str], None] | None = None,
+    written: Mapping[str, str] | None = None,
 ) -> int:
     """Publish the next version and return its number.
 
@@ -48,10 +49,13 @@ def publish(
     ``base`` (by default the latest), whose other tables are taken over as they are. With
     ``base`` 0 the version holds nothing else. Fails if another run published meanwhile,
     as its rows would be lost. ``on_written`` is called after each table, for progress reporting.
+    ``written`` names the folders of tables that exist already; they join the version as they are.
     """
     newest = latest_version(spark, root)
     base = newest if base is None else base
     manifest = json.loads(markers.read(spark, _marker(root, base))) if base else {}
+    for name, path in (written or {}).items():
+        manifest[name] = {"paths": [path], "schema": spark.read.parquet(path).schema.json()}
     for name, df in [*tables.items(), *(appended or {}).items()]:
         path = f"{root.rstrip('/')}/_data/{name}/{uuid.uuid4().hex}"
         df.write.parquet(path)

@@ -109,26 +109,45 @@ def read_feeds(spark: SparkSession, root: str, layout: str | None = None) -> dic
     return {f: read_feed(spark, root, f, layout) for f in FEED_TABLES}
 
 
+def find_sources(spark: SparkSession, root: str, apart: Iterable[str] = ()) -> dict[str, list[str]]:
+    """Stores in the folders under ``root``, by ascending name, with the warehouse tables that each has.
+
+    Folders without a table, and those named in ``apart``, are no stores.
+    """
+    out = {}
+    for name in markers.folders(spark, root):
+        store = f"{root.rstrip('/')}/{name}"
+        held = [t for t in WAREHOUSE_TABLES if any(markers.exists(spark, table_path(store, t, x)) for x in (FILE_LAYOUT, DIRECTORY_LAYOUT))]
+        if held and name not in apart:
+            out[name] = held
+    return out
+
+
 def read_sources(
     spark: SparkSession,
     roots: Iterable[str],
     tables: Iterable[str] = WAREHOUSE_TABLES,
-    layout: str = FILE_LAYOUT,
+    layout: str | None = None,
 ) -> dict[str, DataFrame]:
     """Several stores read as one warehouse, each row tagged with ``source_rank``.
 
     The rank is the position of its root in sorted order, which sets merge
     priority between stores holding the same season; every table is one
     multi-path read, so Spark plans one scan per table, not one per store.
+    A table that a store lacks counts as empty there.
     """
     ordered = sorted(set(roots))
     out = {}
     for t in tables:
-        paths = [table_path(r, t, layout) for r in ordered]
-        df = spark.read.parquet(*paths)
+        paths = [table_path(r, t, resolve_layout(spark, r, t, layout)) for r in ordered]
+        held = [(i, p) for i, p in enumerate(paths) if markers.exists(spark, p)]
+        if not held:
+            out[t] = spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]).withColumn("source_rank", F.lit(None).cast("int"))
+            continue
+        df = spark.read.parquet(*[p for _, p in held])
         rank = F.lit(None).cast("int")
         file_path = F.col("_metadata.file_path")
-        for i, p in reversed(list(enumerate(paths))):
+        for i, p in reversed(held):
             q = markers.qualify(spark, p)
             rank = F.when((file_path == q) | file_path.startswith(q + "/"), F.lit(i)).otherwise(rank)
         out[t] = conform(df.withColumn("source_rank", rank), WAREHOUSE_SCHEMAS[t])
