@@ -109,6 +109,17 @@ def new_circuits(selected: DataFrame, circuits: DataFrame) -> DataFrame:
     return per_location.join(have, ["season", "name"], "left_anti")
 
 
+def new_markers(marker_feed: DataFrame, selected: DataFrame, created: DataFrame) -> DataFrame:
+    """Track markers of the circuits being created, with ``location``: those of the session that creates each.
+
+    Later sessions at the same circuit add none, even if the first had none.
+    """
+    first = selected.join(created.select("season", "first_seq"), ["season", "first_seq"], "left_semi")
+    rows = distinct_rows(marker_feed).join(first.select(*SESSION_KEY, "location"), list(SESSION_KEY))
+    values = [F.col(c).alias(c.lower()) for c in ("Kind", "X", "Y", "Number", "Letter", "Angle", "Distance")]
+    return rows.select(*SESSION_KEY, "seq", "location", *values)
+
+
 def new_drivers(results_sel: DataFrame, drivers: DataFrame) -> DataFrame:
     """Drivers to create: one per (season, car number) absent from the store, from its first row."""
     rows = results_sel.withColumn("driver_number", G.to_int("DriverNumber")).where(

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridline.operators import ingest
-from gridline.schema import WAREHOUSE_SCHEMAS
+from gridline.schema import MARKER_SCHEMA, MARKER_TABLES, WAREHOUSE_SCHEMAS
 from gridline.sources import markers
 
 #: Rejected rows are a step for each feed, so that ingests of single tables can share a folder.
@@ -40,19 +40,22 @@ ID_FEED = {
     "circuits": "result_feed", "drivers": "result_feed", "teams": "result_feed", "sessions": "result_feed",
     "results": "result_feed", "weather": "weather_feed", "laps": "lap_feed", "telemetry": "telemetry_feed",
 }
+#: Tables that are loaded as well where the feeds hold track markers.
+MARKER_FEED = {t: "marker_feed" for t in MARKER_TABLES}
+STORE_SCHEMAS = WAREHOUSE_SCHEMAS | {t: MARKER_SCHEMA for t in MARKER_TABLES}
 
 StepHook = Callable[[str, str], None]
 
 
-def id_bases(wh: Mapping[str, DataFrame], feeds: Mapping[str, DataFrame]) -> dict:
+def id_bases(wh: Mapping[str, DataFrame], feeds: Mapping[str, DataFrame], id_feed: Mapping[str, str] = ID_FEED) -> dict:
     """Per appended table: one past its largest id, and the smallest seq of the feed its ids derive from.
 
     All the small aggregates run as one job.
     """
     parts = [wh[t].agg(F.max("id").cast("bigint").alias("v")).select(F.lit(f"id:{t}").alias("k"), "v")
-             for t in ID_FEED]
+             for t in id_feed]
     parts += [feeds[f].agg(F.min("seq").cast("bigint").alias("v")).select(F.lit(f"seq:{f}").alias("k"), "v")
-              for f in sorted(set(ID_FEED.values()))]
+              for f in sorted(set(id_feed.values()))]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -60,7 +63,7 @@ def id_bases(wh: Mapping[str, DataFrame], feeds: Mapping[str, DataFrame]) -> dic
     return {
         t: {"base": (values[f"id:{t}"] + 1) if values[f"id:{t}"] is not None else 1,
             "min_seq": values[f"seq:{f}"] or 0}
-        for t, f in ID_FEED.items()
+        for t, f in id_feed.items()
     }
 
 
@@ -82,7 +85,8 @@ class FeedLoader:
     Loads into one ``out_root`` are numbered. An unfinished one is taken up
     again; after a finished one the next starts, with the sessions that are new.
     A load of some tables only stays open for the others until the feeds bring a
-    session that its plan lacks.
+    session that its plan lacks. With a ``marker_feed``, created circuits get their
+    track markers, and ``wh`` holds the marker tables too.
     """
 
     def __init__(
@@ -96,6 +100,8 @@ class FeedLoader:
         self.spark = spark
         self.feeds = feeds
         self.out_root = out_root.rstrip("/")
+        self.id_feed = ID_FEED | (MARKER_FEED if "marker_feed" in feeds else {})
+        self.steps = STEPS + tuple(t for t in self.id_feed if t not in STEPS)
         finished = []
         if run_key is None:
             while self._finished(str(len(finished))) or self._superseded(str(len(finished))):
@@ -106,8 +112,8 @@ class FeedLoader:
         self.wh = {t: df for t, df in wh.items()}
         self.earlier: DataFrame | None = None
         for key in finished:
-            for t in [t for t in ID_FEED if self._done(key, t)]:
-                rows = spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{self.out_root}/{t}/load={key}")
+            for t in [t for t in self.id_feed if self._done(key, t)]:
+                rows = spark.read.schema(STORE_SCHEMAS[t]).parquet(f"{self.out_root}/{t}/load={key}")
                 if t == "sessions":
                     self.earlier = rows if self.earlier is None else self.earlier.unionByName(rows)
                 self.wh[t] = self.wh[t].unionByName(rows.select(self.wh[t].columns))
@@ -118,12 +124,12 @@ class FeedLoader:
         return _exists(self.spark, f"{self.out_root}/_load_state/{key}/steps/{step}.done")
 
     def _finished(self, key: str) -> bool:
-        return all(self._done(key, s) for s in STEPS)
+        return all(self._done(key, s) for s in self.steps)
 
     def _superseded(self, key: str) -> bool:
         """True if all that load ``key`` was asked for is done, and the feeds hold a session it does not know."""
         state = f"{self.out_root}/_load_state/{key}"
-        asked = [s for s in STEPS if _exists(self.spark, f"{state}/steps/{s}.asked")]
+        asked = [s for s in self.steps if _exists(self.spark, f"{state}/steps/{s}.asked")]
         if not asked or not all(self._done(key, s) for s in asked):
             return False
         planned = self.spark.read.parquet(f"{state}/actions").select(*ingest.SESSION_KEY)
@@ -139,8 +145,11 @@ class FeedLoader:
         if not _exists(spark, done):
             actions = ingest.session_actions(self.feeds["result_feed"], self.wh["sessions"], self.earlier)
             actions.write.mode("overwrite").parquet(actions_path)
-            _mark(spark, done, id_bases(self.wh, self.feeds))
-        return spark.read.parquet(actions_path), _read_mark(spark, done)
+            _mark(spark, done, id_bases(self.wh, self.feeds, self.id_feed))
+        bases = _read_mark(spark, done)
+        # A load planned before its track markers came; their tables are as they were then.
+        late = {t: f for t, f in self.id_feed.items() if t not in bases}
+        return spark.read.parquet(actions_path), bases | (id_bases(self.wh, self.feeds, late) if late else {})
 
     def actions(self) -> DataFrame:
         """Per feed session: 'not_selected', 'skipped_existing' or 'loaded'."""
@@ -206,7 +215,7 @@ class FeedLoader:
 
         def shape(df: DataFrame, table: str, lineage: tuple[str, ...] = ()) -> DataFrame:
             """Warehouse columns of ``table`` in order, then the feed lineage columns."""
-            schema = WAREHOUSE_SCHEMAS[table]
+            schema = STORE_SCHEMAS[table]
             present = set(df.columns)
             return df.select(*[
                 (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -225,6 +234,12 @@ class FeedLoader:
             "telemetry": shape(telemetry, "telemetry", feed_row),
             **{step: st.rejected.where(F.col("feed") == feed) for step, feed in REJECTS.items()},
         }
+        if "marker_feed" in self.feeds:
+            places = circuits.select("season", F.col("name").alias("location"), F.col("id").alias("circuit_id"))
+            found = ingest.new_markers(self.feeds["marker_feed"], st.selected, st.circuits).join(places, ["season", "location"])
+            for kind in MARKER_TABLES:
+                rows = found.where(F.col("kind") == kind).withColumn("id", self._id(bases, kind, "seq"))
+                out[kind] = shape(rows, kind, feed_row)
         self._schemas = {name: df.schema for name, df in out.items()}
         return out
 
@@ -244,9 +259,10 @@ class FeedLoader:
         self.write(on_event=on_event)
         return self.report()
 
-    def write(self, steps: Sequence[str] = STEPS, on_event: StepHook | None = None) -> None:
-        """Append the tables of ``steps``, parents first."""
+    def write(self, steps: Sequence[str] | None = None, on_event: StepHook | None = None) -> None:
+        """Append the tables of ``steps``, by default all, parents first."""
         spark = self.spark
+        steps = self.steps if steps is None else steps
         tables = self.tables()
 
         def notify(event: str, step: str) -> None:

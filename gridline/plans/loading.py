@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridline.operators import ingest
-from gridline.operators.load import FeedLoader
+from gridline.operators.load import STORE_SCHEMAS, FeedLoader
 from gridline.schema import WAREHOUSE_TABLES
 from gridline.session import new_work_dir
-from gridline.sources.warehouse import read_feeds, read_warehouse
+from gridline.sources import markers
+from gridline.sources.sinks import init_season_stores
+from gridline.sources.warehouse import read_feed, read_feeds, read_warehouse
 
 
 def _iso_sql(c: str) -> str:
@@ -274,3 +278,33 @@ def load_landed_sessions(spark: SparkSession, root: str, out_root: str | None =
     target = out_root or new_work_dir(spark, "load")
     loader = FeedLoader(spark, read_feeds(spark, root), read_warehouse(spark, root, WAREHOUSE_TABLES), target)
     return loader.run()
+
+
+def season_stores(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All eleven tables of the season stores in the folder ``root``, told apart by ``season``."""
+    return {t: spark.read.schema(schema).parquet(f"{root}/{t}") for t, schema in STORE_SCHEMAS.items()}
+
+
+def build_season_stores(
+    spark: SparkSession, root: str, out_root: str | None = None, seasons: range = range(2018, 2026), reset: bool = False
+) -> DataFrame:
+    """Build season stores from nothing: create their eleven tables, then load the landed races with their track markers.
+
+    Existing stores are kept and take in only sessions that they lack. With ``reset`` new ones
+    begin in the next ``stores-<n>`` folder, and the earlier ones stay until their owner removes them.
+    Returns the rows of every season and table, 0 for empty ones.
+    """
+    target, n = (out_root or new_work_dir(spark, "season-stores")).rstrip("/"), 1
+    while markers.exists(spark, f"{target}/stores-{n + 1}"):
+        n += 1
+    if reset and markers.exists(spark, f"{target}/stores-{n}"):
+        n += 1
+    target = f"{target}/stores-{n}"
+    init_season_stores(spark, target, seasons, STORE_SCHEMAS)
+    feeds = read_feeds(spark, root) | {"marker_feed": read_feed(spark, root, "marker_feed")}
+    feeds = {f: df.where(F.col("season").isin(*seasons)) for f, df in feeds.items()}
+    FeedLoader(spark, feeds, {t: spark.createDataFrame([], schema) for t, schema in STORE_SCHEMAS.items()}, target).write()
+    counts = [df.groupBy("season").agg(F.count("*").alias("rows")).select("season", F.lit(t).alias("table_name"), "rows")
+              for t, df in season_stores(spark, target).items()]
+    every = spark.createDataFrame([(season, t) for season in seasons for t in STORE_SCHEMAS], "season int, table_name string")
+    return every.join(reduce(DataFrame.unionByName, counts), ["season", "table_name"], "left").fillna(0)

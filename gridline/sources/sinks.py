@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     ShortType,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
@@ -93,3 +96,18 @@ def init_warehouse(spark: SparkSession, root: str, reset: bool = False) -> dict[
         spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite" if reset else "ignore").parquet(path)
         paths[name] = path
     return paths
+
+
+def init_season_stores(spark: SparkSession, root: str, seasons: Iterable[int], schemas: Mapping[str, StructType]) -> None:
+    """Create the stores of ``seasons``: for every table one file without rows, in the season's partition.
+
+    A table that exists is kept. Loads add their own ``load=<run key>`` folders beside ``load=none``.
+    """
+
+    def create(season: int, table: str) -> None:
+        columns = StructType([f for f in schemas[table].fields if f.name != "season"])
+        path = f"{root.rstrip('/')}/{table}/load=none/season={season}"
+        spark.createDataFrame([], columns).coalesce(1).write.mode("ignore").parquet(path)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda x: create(*x), product(seasons, schemas)))

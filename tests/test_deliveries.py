@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from gridline.operators import ingest, rules
 from gridline.operators.load import FeedLoader
 from gridline.operators.merge import merge_warehouses
 from gridline.plans import loading, merging, streams
-from gridline.schema import WAREHOUSE_SCHEMAS
+from gridline.plans.loading import build_season_stores, season_stores
+from gridline.schema import MARKER_TABLES, WAREHOUSE_SCHEMAS
 from gridline.sources.sinks import init_warehouse
 from gridline.sources.warehouse import read_feeds, read_warehouse
 
@@ -130,3 +132,22 @@ def test_a_refresh_audits_stored_and_new_sessions(spark, sf0001, scratch):
         assert sum(r[count] for r in rows if not r["loaded"]) == known
         assert sum(r[count] for r in rows if r["loaded"]) > 0
     assert spark.read.parquet(f"{scratch}/merge_report").count() == 8
+
+
+def test_season_stores_built_from_nothing(spark, sf0001, scratch):
+    first = {(r["season"], r["table_name"]): r["rows"] for r in build_season_stores(spark, sf0001, scratch).collect()}
+    assert len(first) == 88
+    races = {}
+    feed = pd.read_parquet(f"{sf0001}/result_feed.parquet").drop_duplicates("seq").sort_values("seq")
+    for r in feed[(feed.session_num == 5) & (feed["round"] > 0)].itertuples():
+        races.setdefault((r.season, r.Location or "Unknown"), (r.season, r.round, r.session_num))
+    found = pd.read_parquet(f"{sf0001}/marker_feed.parquet").drop_duplicates("seq")
+    found = found[[key in set(races.values()) for key in zip(found.season, found["round"], found.session_num)]]
+    expected = found.groupby(["season", "Kind"]).size().to_dict()
+    assert expected and {k: n for k, n in first.items() if k[1] in MARKER_TABLES and n} == expected
+    stores = season_stores(spark, f"{scratch}/stores-1")
+    for kind in MARKER_TABLES:
+        assert stores[kind].where("number IS NULL OR x IS NULL").isEmpty()
+        assert stores[kind].join(stores["circuits"].withColumnRenamed("id", "circuit_id"), ["season", "circuit_id"], "left_anti").isEmpty()
+    again = build_season_stores(spark, sf0001, scratch)
+    assert first == {(r["season"], r["table_name"]): r["rows"] for r in again.collect()}
