@@ -15,7 +15,10 @@ from gridline.llm.common import mixed, saved, table, word_hashes
 _TREES, _DEPTH = 16, 8
 #: Two texts meet in a tree if their first so many of its hashes agree.
 _LEAST = 4
-_SAME = 0.12
+#: How much less often than linked sets do, on average, the marks of two sets may agree: over three standard errors.
+_SLACK = 0.09
+#: Null ids are numbered from here on by their text, after all real ones.
+_UNNAMED = 2**63 - 2**41
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -31,7 +34,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def _signature(shingles: np.ndarray) -> bytes:
-    """The least of each of 128 hash orders over the set, 16 bits of each."""
+    """The least of each of 128 hash orders over the set, 16 bits of each; then one more bit of each, 16 bytes of marks."""
     factors = np.random.default_rng(11).integers(1, 2**31, _TREES * _DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
     low, high = (shingles & np.uint64(0xFFFFFFFF)).astype(np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
@@ -40,7 +43,8 @@ def _signature(shingles: np.ndarray) -> bytes:
         orders ^= high[None, at : at + 4096]
         orders *= np.uint32(0x85EBCA6B)
         np.minimum(least, orders.min(axis=1), out=least)
-    return (mixed(least.astype(np.uint64)) >> np.uint64(48)).astype(">u2").tobytes()
+    least = mixed(least.astype(np.uint64))
+    return (least >> np.uint64(48)).astype(">u2").tobytes() + np.packbits((least & np.uint64(1)).astype(bool)).tobytes()
 
 
 def _sketches(words: int, signed: bool) -> callable:
@@ -57,22 +61,27 @@ def _sketches(words: int, signed: bool) -> callable:
 
 
 def _alike(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether signatures agree nearly as often as linked sets do (``_SAME`` leaves over three standard errors), and sizes allow it."""
-    return ((a == b).mean(axis=1) >= percent / 100 - _SAME) & (100 * np.minimum(sizes_a, sizes_b) >= percent * np.maximum(sizes_a, sizes_b))
+    """Whether marks agree nearly as often as those of linked sets do, and sizes allow a link."""
+    same = 1 - np.bitwise_count(a ^ b).sum(axis=1) / (_TREES * _DEPTH)
+    return (same >= (1 + percent / 100) / 2 - _SLACK) & (100 * np.minimum(sizes_a, sizes_b) >= percent * np.maximum(sizes_a, sizes_b))
+
+
+def _marks(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, _TREES * _DEPTH // 64)
 
 
 def _neighbours(reach: int, percent: int) -> callable:
-    """Pairs of rows at most ``reach`` apart in a tree's order, of different groups so far, with like first hashes and signatures."""
+    """Pairs of rows at most ``reach`` apart in a tree's order, of different groups so far, with like first hashes and marks."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: pa.RecordBatch | None = None
         for batch in batches:
             rows = pa.Table.from_batches([before, batch] if before else [batch]).combine_chunks()
             new = len(before) if before else 0
-            region, keys, groups = (rows[c].to_pylist() for c in ("region", "key", "group"))
+            region, keys, groups = (rows[c].to_pylist() for c in ("place", "key", "group"))
             groups = np.unique(np.array([x.hex() for x in groups]), return_inverse=True)[1]
-            region = np.unique(np.array([x.hex() for x in region]), return_inverse=True)[1] * _TREES + rows["tree"].to_numpy()
-            marks, sizes = np.frombuffer(b"".join(rows["data"].to_pylist()), np.uint16).reshape(-1, _TREES * _DEPTH), rows["n_shingles"].to_numpy()
+            region = np.unique(np.array([x[: 2 * _LEAST].hex() for x in region]), return_inverse=True)[1] * _TREES + rows["tree"].to_numpy()
+            marks, sizes = _marks(rows["marks"]), rows["n_shingles"].to_numpy()
             found = set()
             for step in range(1, min(reach, len(rows) - 1) + 1):
                 i = np.arange(max(0, new - step), len(rows) - step)
@@ -89,8 +98,7 @@ def _neighbours(reach: int, percent: int) -> callable:
 def _near_hub(percent: int) -> callable:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks, hub = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, _TREES * _DEPTH) for c in ("data", "hub_data"))
-            good = _alike(marks, hub, batch.column("n_shingles").to_numpy(), batch.column("hub_size").to_numpy(), percent)
+            good = _alike(_marks(batch.column("marks")), _marks(batch.column("hub_marks")), batch.column("n_shingles").to_numpy(), batch.column("hub_size").to_numpy(), percent)
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
     return keep
@@ -198,7 +206,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Texts are compared as sets of distinct runs of ``words`` words (A-Z as a-z);
     those with a Jaccard similarity of ``percent`` or more are linked.
     component_id is the smallest doc_id that links reach, and kept marks that
-    document. Texts without words, and null, stand alone.
+    document. Texts without words, and null, stand alone. A document without an id
+    links others as any does; component_id is null where links reach no id.
 
     Equal sets are joined first and count once. In each tree of the forest, sets
     sorted by signature meet those with the longest common prefix, however deep
@@ -207,33 +216,33 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     links that are then left between sets of the forest are found exactly, by the
     rarest shingles that like sets must share.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    unnamed = F.lit(_UNNAMED) + F.pmod(F.xxhash64("text"), F.lit(2**40))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id"), "text")
     sketches = saved(rows.mapInArrow(_sketches(words, True), "doc_id long, n_shingles long, key binary, data binary"), "sketches")
     sets = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     names = saved(sets, "distinct-sets")
-    trees = F.explode(F.sequence(F.lit(0), F.lit(_TREES - 1)))
-    region = F.expr(f"substring(data, tree * {2 * _DEPTH} + 1, {2 * _LEAST})")
-    distinct = sketches.join(names.withColumnRenamed("doc_id", "first"), "key").where("doc_id <=> first").dropDuplicates(["key"])
-    distinct = distinct.select("key", "doc_id", "copies", "n_shingles", "data")
-    spots = distinct.select("key", "data", trees.alias("tree")).select("key", "tree", region.alias("region"))
-    crowded = spots.groupBy("tree", "region").count().where("count > 1").drop("count")
-    busy = spots.join(crowded, ["tree", "region"])
-    busy = saved(busy.join(distinct, "key"), "forest")
-
-    hubs = busy.groupBy("tree", "region").agg(F.max(F.struct("copies", "key", "n_shingles", "data")).alias("hub"))
-    near_hub = busy.join(hubs, ["tree", "region"]).where("key <> hub.key").select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b"), "n_shingles", "data", F.col("hub.n_shingles").alias("hub_size"), F.col("hub.data").alias("hub_data")).dropDuplicates(["a", "b"])
-    pairs = saved(near_hub.mapInArrow(_near_hub(percent), "a binary, b binary"), "pairs")
+    distinct = sketches.join(names, ["key", "doc_id"]).dropDuplicates(["key"])
+    marks = F.expr(f"substring(data, {2 * _TREES * _DEPTH + 1})").alias("marks")
+    spots = distinct.select("key", "doc_id", "copies", "n_shingles", marks, "data", F.explode(F.sequence(F.lit(0), F.lit(_TREES - 1))).alias("tree"))
+    spots = spots.withColumn("place", F.expr(f"substring(data, tree * {2 * _DEPTH} + 1, {2 * _DEPTH})")).drop("data")
+    region = F.expr(f"substring(place, 1, {2 * _LEAST})").alias("region")
+    # Of each region the set with most copies; a region that holds one set has no neighbours.
+    hubs = spots.groupBy("tree", region).agg(F.max(F.struct("copies", "key", "n_shingles", "marks")).alias("hub"), F.count("*").alias("n"))
+    busy = saved(spots.withColumn("region", region).join(hubs.where("n > 1").drop("n"), ["tree", "region"]).drop("copies", "region"), "forest")
+
+    near_hub = busy.where("key <> hub.key").select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b"), "n_shingles", "marks", F.col("hub.n_shingles").alias("hub_size"), F.col("hub.marks").alias("hub_marks"))
+    pairs = saved(near_hub.mapInArrow(_near_hub(percent), "a binary, b binary").distinct(), "pairs")
 
     met = busy.select("doc_id").distinct()
     sets = rows.join(met, "doc_id", "left_semi").mapInArrow(_sketches(words, False), "doc_id long, n_shingles long, key binary, data binary")
-    sets = saved(sets.dropDuplicates(["key"]), "shingles")
+    sets = saved(sets.where("key IS NOT NULL").dropDuplicates(["key"]), "shingles")
     links = saved(_confirmed(pairs, sets, percent), "links")
     tops = groups(names, links)
-    ordered = busy.select("tree", "region", F.expr(f"substring(data, tree * {2 * _DEPTH} + 1, {2 * _DEPTH})").alias("place"), "key", "n_shingles", "data")
+    ordered = busy.select("tree", "place", "key", "n_shingles", "marks")
     reach, seen = 4, pairs
     while True:
         known = ordered.join(tops.select("key", F.col("top.key").alias("group")), "key", "left").withColumn("group", F.coalesce("group", "key"))
-        known = known.repartitionByRange("tree", "place", "key").sortWithinPartitions("tree", "place", "key").select("tree", "region", "key", "group", "n_shingles", "data")
+        known = known.repartitionByRange("tree", "place", "key").sortWithinPartitions("tree", "place", "key").select("tree", "place", "key", "group", "n_shingles", "marks")
         pairs = saved(known.mapInArrow(_neighbours(reach, percent), "a binary, b binary").distinct().join(seen, ["a", "b"], "left_anti"), "pairs")
         more = saved(_confirmed(pairs, sets, percent), "links")
         if more.isEmpty():
@@ -247,7 +256,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         tops = groups(names, links.union(more))
 
     tops = names.join(tops, "key", "left").select("key", F.coalesce("top.doc_id", "doc_id").alias("top"))
-    return sketches.drop("data").join(tops, "key", "left").select("doc_id", "n_shingles", F.coalesce("top", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    own, least = (F.when(c < _UNNAMED, c) for c in (F.col("doc_id"), F.coalesce("top", "doc_id")))
+    found = sketches.drop("data").join(tops, "key", "left").select(own.alias("doc_id"), "n_shingles", least.alias("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

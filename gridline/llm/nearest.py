@@ -13,6 +13,12 @@ from gridline.llm.common import saved, table
 
 _BLOCK = "dim int, ids binary, rows binary, vectors binary"
 _BINS = 4096
+_QUERIES, _VECTORS = 256, 1024
+
+
+def _unpacked(block: bytes, dim: int, n: int) -> np.ndarray:
+    """The ``n`` vectors of a block, which holds small numbers in two bytes each and others in eight."""
+    return np.frombuffer(block, np.int16 if len(block) == 2 * dim * n else np.float64).reshape(n, dim).astype(np.float64)
 
 
 def _packed(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -28,12 +34,14 @@ def _packed(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             out = []
             for dim in np.unique(lengths[lengths > 0]):
                 own = np.flatnonzero(lengths == dim)
-                values = np.floor(256 * flat[starts[own][:, None] + np.arange(dim)])
+                values = flat[starts[own][:, None] + np.arange(dim)]
                 whole = np.isfinite(values).all(axis=1)
-                own, values = own[whole], values[whole]
+                with np.errstate(over="ignore"):
+                    own, values = own[whole], np.clip(np.floor(256 * values[whole]), -1e150, 1e150)
                 for at in range(0, len(own), size):
-                    some = own[at : at + size]
-                    out.append((int(dim), ids[some].astype(np.int64).tobytes(), rows[some].astype(np.int64).tobytes(), values[at : at + size].tobytes()))
+                    some, block = own[at : at + size], values[at : at + size]
+                    block = block.astype(np.int16) if np.abs(block).max() < 2**15 else block
+                    out.append((int(dim), ids[some].astype(np.int64).tobytes(), rows[some].astype(np.int64).tobytes(), block.tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 3)], ["dim", "ids", "rows", "vectors"])
 
@@ -47,9 +55,9 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """
     for batch in batches:
         for r in batch.to_pylist():
-            queries, vectors = (np.frombuffer(r[k], np.float64).reshape(-1, r["dim"]) for k in ("q_vectors", "vectors"))
             of, rows = np.frombuffer(r["q_rows"], np.int64), np.frombuffer(r["rows"], np.int64)
-            scores = queries @ vectors.T
+            queries, vectors = _unpacked(r["q_vectors"], r["dim"], len(of)), _unpacked(r["vectors"], r["dim"], len(rows))
+            scores = np.clip(queries @ vectors.T, -(2.0**63), 2.0**63 - 1024)
             scores[of[:, None] == rows[None, :]] = -np.inf
             limits = {x["row"]: (x["low"], x["above"]) for x in r["limits"]}
             low, above = (np.array([limits[q][k] for q in of.tolist()], float) for k in range(2))
@@ -102,17 +110,25 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_
     that reach it. Rows with a null id, and vectors that are null, empty or hold
     null or non-finite components, take no part. Vectors of different lengths are
     not compared. A repeated row is a row of its own, and so a partner of its
-    copies. Scores are exact below 2**53.
+    copies. Scores are exact below 2**53; those beyond a long count as its limits.
+
+    Query blocks and vector blocks are dealt out over a grid of slices, so that no
+    task meets all of either, and vectors of one length are no hot key.
     """
     size = F.size(vector)
     rows = vectors.where(F.col(id).isNotNull() & (size > 0) & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == float("inf"))))
     rows = saved(rows.select(F.col(id).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")), "vectors")
-    blocks = saved(rows.select("id", "row", "vector").mapInArrow(_packed(1024), _BLOCK), "vector-blocks")
-    asking = rows.where("asks").select("id", "row", "vector").hint("rebalance").mapInArrow(_packed(256), _BLOCK)
+    blocks = saved(rows.select("id", "row", "vector").mapInArrow(_packed(_VECTORS), _BLOCK), "vector-blocks")
+    asking = rows.where("asks").select("id", "row", "vector").hint("rebalance").mapInArrow(_packed(_QUERIES), _BLOCK)
     asking = saved(asking.select("dim", *[F.col(c).alias(f"q_{c}") for c in ("ids", "rows", "vectors")], F.expr("uuid()").alias("q_block")), "query-blocks")
 
     most = rows.select(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + F.pow(F.abs(256 * x.cast("double")) + 1, F.lit(2))))).where("true").first()[0]
-    reach = min(int(most or 0) + 1, 2**62)
+    # Powers of two, so that bins have exact borders at any size of score.
+    reach = 1 << int(min(most or 0, 2.0**62)).bit_length()
+    n_queries, n_vectors = asking.count(), blocks.count()
+    # 256 blocks of queries a slice; as many slices of vectors as make the copies of both sides take the same room.
+    q_slices = -(-n_queries // 256) or 1
+    slices = max(1, min(n_vectors, q_slices * n_vectors * _VECTORS // (max(n_queries, 1) * _QUERIES)))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,10 +141,13 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_
 
     def crossed(state: DataFrame) -> DataFrame:
         limits = state.groupBy("q_block").agg(F.collect_list(F.struct("row", "low", "above")).alias("limits"))
-        queries = asking.join(limits, "q_block").drop("q_block").withColumnRenamed("dim", "q_dim")
-        return queries.crossJoin(blocks).where("dim = q_dim")
+        queries = asking.join(limits, "q_block").withColumn("q_slice", F.pmod(F.xxhash64("q_block"), F.lit(q_slices))).drop("q_block")
+        queries = queries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        vectors = blocks.withColumn("slice", F.pmod(F.xxhash64("rows"), F.lit(slices)).cast("int"))
+        vectors = vectors.withColumn("q_slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(q_slices - 1).cast("long"))))
+        return queries.hint("merge").join(vectors, ["dim", "slice", "q_slice"])
 
-    width = 2 * reach + 1
+    width = 2 * reach
     while width > 1:
         span, width = width, -(-width // _BINS)
         counts = crossed(state).mapInArrow(_histogram(width, span, k), "row long, bin int, n long").groupBy("row", "bin").agg(F.sum("n").alias("n"))

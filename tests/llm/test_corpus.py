@@ -87,6 +87,18 @@ def test_near_copies_are_found_among_texts_of_one_template(spark):
     assert got == {i: i // 2 * 2 if i < 300 else i for i in range(4000)}
 
 
+def test_near_copies_link_through_texts_without_id(spark):
+    # Made up for the test: each text differs from the next in one word at an end, so only neighbours are alike.
+    words = [f"w{k}" for k in range(44)]
+    chain = [" ".join(words[k : k + 40]) for k in range(0, 6, 2)]
+    rows = [(1, chain[0]), (None, chain[1]), (2, chain[2]), (2, "a text that stands alone under a known number"), (None, chain[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = collections.Counter((r.doc_id, r.component_id, r.kept) for r in near_copies.near_copy_groups(docs, 3, 85).collect())
+    assert got == collections.Counter([(1, 1, True), (None, 1, False), (2, 1, False), (2, 2, True), (None, 1, False)])
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert sorted(r.text in chain for r in kept.collect()) == [False, True]
+
+
 def test_repeats(docs, empty, texts):
     data = [(t or "").encode() for _, t in texts]
     seen = collections.Counter(d[p : p + 400] for d in data for p in range(len(d) - 399))
@@ -162,6 +174,12 @@ def test_nearest_vectors(spark):
     assert collections.Counter((r[0], r[1], r[2], r[3]) for r in got.collect()) == want
 
 
+def test_vectors_with_huge_components_take_part(spark):
+    vectors = [(0, [3e38, 1.0]), (1, [3e38, 0.0]), (2, [-3e38, 0.0]), (3, [0.0, 2.0]), (4, [1e308, 0.0]), (5, [float("inf"), 0.0])]
+    got = nearest.top_scores(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert [(r.vec_id, r.score) for r in got.orderBy("rank").collect()] == [(1, 2**63 - 1024), (4, 2**63 - 1024), (3, 2**17), (2, -(2**63))]
+
+
 def test_language_model(docs, empty, texts):
     scored = language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()
     assert len(scored) == len(texts)
