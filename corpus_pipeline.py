@@ -34,10 +34,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies: the one with the smallest doc_id, once. Null ids stay."""
-    grouped = near_copy_groups(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.join(grouped, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    """One document of each group of near-copies, whether ids are null, shared or repeated; a repeated row is a copy."""
+    # Halved, so that no number meets those that stand for null ids.
+    row = F.shiftright(F.xxhash64("doc_id", "text"), 1)
+    kept = near_copy_groups(docs.select(row.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").drop("_row").dropDuplicates(["doc_id", "text"])
 
 
 def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
