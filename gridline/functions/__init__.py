@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Clock durations as the timing feed renders them: '1 days 02:03:04.500000'.
 CLOCK_PATTERN = r"\A(\d+) days (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?\z"
+# Durations in the warehouse: 'P0DT1H2M3.5S'.
+ISO_PATTERN = r"\AP(\d+)DT(\d+)H(\d+)M(\d+(?:\.\d+)?)S\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -93,6 +95,13 @@ def clock_seconds(c: Column | str) -> Column:
     return F.when(c.rlike(CLOCK_PATTERN), total.cast("double"))
 
 
+def iso_seconds(c: Column | str) -> Column:
+    """Seconds of an ISO duration as :func:`clock_to_iso` writes it, 'P0DT0H51M47.9S'; other forms give NULL."""
+    c = _col(c)
+    days, hours, minutes, seconds = (F.regexp_extract(c, ISO_PATTERN, i).try_cast("decimal(24,9)") for i in range(1, 5))
+    return F.when(c.rlike(ISO_PATTERN), (days * 86400 + hours * 3600 + minutes * 60 + seconds).cast("double"))
+
+
 def clock_to_iso(c: Column | str) -> Column:
     """ISO duration text 'P{d}DT{h}H{m}M{s}S' of a clock duration.
 

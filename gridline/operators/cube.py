@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -179,6 +180,45 @@ def query(
     return out.limit(limit) if limit is not None else out
 
 
+def all_views(cube: Cube, wh: Warehouse) -> DataFrame:
+    """Total, average and largest value of every measure, by each dimension and by each two of them.
+
+    One row per view, group and measure. Values of dimensions are text; NULL is a
+    group of its own. A view by one dimension has the pivot 'None'.
+
+    Rows that agree in all dimensions are summed up once, and the views are made
+    from these sums. A fact with labels of its own is summed per join key first.
+    """
+    dims = list(cube.dimensions.values())
+
+    def summed(df: DataFrame, keys: list[str], values: Mapping[str, tuple[Column, Column, Column]]) -> DataFrame:
+        return df.groupBy(*keys).agg(*[
+            F.struct(F.sum(total).alias("total"), F.sum(n).alias("n"), F.max(largest).alias("largest")).alias(m)
+            for m, (total, n, largest) in values.items()])
+
+    raw = {m: (F.col(m).cast("double"), F.col(m).isNotNull().cast("long"), F.col(m).cast("double")) for m in cube.measures}
+    again = {m: (F.col(f"{m}.total"), F.col(f"{m}.n"), F.col(f"{m}.largest")) for m in cube.measures}
+    if cube.labels is None:
+        cells = summed(cube.fact(wh), dims, raw)
+    else:
+        per_key = summed(cube.fact(wh), [cube.join_key, *sorted(cube.fact_dimensions)], raw)
+        cells = summed(per_key.join(cube.labels(wh), cube.join_key), dims, again)
+
+    def view(axis: str, pivot: str | None) -> Column:
+        value = F.col(cube.column(pivot)) if pivot else F.lit(None)
+        return F.struct(F.lit(axis).alias("axis"), F.col(cube.column(axis)).cast("string").alias("axis_value"),
+                        F.lit(pivot or "None").alias("pivot"), value.cast("string").alias("pivot_value"))
+
+    views = [view(axis, None) for axis in cube.dimensions] + [view(*pair) for pair in combinations(cube.dimensions, 2)]
+    key = ["axis", "axis_value", "pivot", "pivot_value"]
+    groups = summed(cells.select(F.inline(F.array(*views)), *cube.measures), key, again)
+    measures = F.array(*[
+        F.struct(F.lit(m).alias("measure"), *[F.col(f"{m}.{x}").alias(x) for x in ("total", "n", "largest")])
+        for m in cube.measures])
+    return groups.select(F.lit(cube.name).alias("cube"), *key, F.inline(measures)).select(
+        "cube", *key, "measure", "total", F.try_divide("total", "n").alias("average"), "largest")
+
+
 def podiums(
     wh: Warehouse,
     by: str,

@@ -7,10 +7,13 @@ tables registered under their own names; the tests compare both.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridline.operators import cube, star
+from gridline.plans.views import _clock_seconds_sql
 from gridline.sources.warehouse import read_warehouse
 
 RESULTS_TABLES = ("results", "sessions", "drivers", "teams", "circuits")
@@ -209,3 +212,40 @@ def driver_season_standings(spark: SparkSession, root: str) -> DataFrame:
     # A year holds one row per driver, so each window partition stays small.
     w = Window.partitionBy("year").orderBy(F.col("points").desc())
     return per_driver.select("year", "driver", "points", "wins", "podiums", F.rank().over(w).cast("int").alias("rank"))
+
+
+def _all_views_sql(name: str, star: str, dims: dict[str, str], measures: dict[str, str]) -> str:
+    stats = ", ".join(
+        f"{{'measure': '{m}', 'total': CAST(sum({x}) AS DOUBLE), 'average': CAST(avg({x}) AS DOUBLE), 'largest': CAST(max({x}) AS DOUBLE)}}"
+        for m, x in measures.items())
+    views = [(a, "None") for a in dims] + list(combinations(dims, 2))
+    selects = " UNION ALL ".join(
+        f"SELECT '{a}' AS axis, CAST({dims[a]} AS VARCHAR) AS axis_value, '{p}' AS \"pivot\", "
+        f"CAST({dims.get(p, 'NULL')} AS VARCHAR) AS pivot_value, unnest([{stats}]) AS m FROM star GROUP BY {', '.join([dims[x] for x in (a, p) if x in dims])}"
+        for a, p in views)
+    return f"SELECT '{name}' AS cube, axis, axis_value, \"pivot\", pivot_value, m.measure, m.total, m.average, m.largest FROM ({star} {selects})"
+
+
+BUILD_DASHBOARD_CUBES_SQL = " UNION ALL ".join((
+    _all_views_sql(
+        "results", _RESULTS_STAR_SQL,
+        {"Driver": "driver", "Team": "team", "Session": "session", "Event": "event", "Circuit": "circuit", "Year": "year"},
+        {"points_scored": "points", "position_gain": "grid_position - position", "laps_completed": "laps"}),
+    _all_views_sql(
+        "laps", _LAPS_STAR_SQL,
+        {"Driver": "driver", "Session": "session", "Compound": "compound", "Is Fresh Tyre": "fresh_tyre",
+         "Lap Number": "lap_number", "Year": "year"},
+        {"tyre_life": "tyre_life", "lap_time_sec": "lap_time_sec"} | {
+            f"s{i}_time": _clock_seconds_sql(f"sector{i}_time") for i in (1, 2, 3)}),
+    _all_views_sql(
+        "telemetry", _TELEMETRY_STAR_SQL,
+        {"Driver": "driver", "Session": "session_name", "DRS Status": "drs", "Year": "year"},
+        {"speed": "speed", "rpm": "rpm", "throttle_pct": "throttle"}),
+))
+
+
+def build_dashboard_cubes(spark: SparkSession, root: str) -> DataFrame:
+    """Every view of the three cubes: each measure by each dimension, and by each two."""
+    wh = read_warehouse(spark, root, sorted({*RESULTS_TABLES, *LAPS_TABLES, *TELEMETRY_TABLES}))
+    parts = [cube.all_views(c, wh) for c in cube.CUBES.values()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

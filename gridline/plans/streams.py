@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridline.plans.strategy import saved_model
 from gridline.session import new_work_dir
 from gridline.sources.warehouse import read_feeds, read_warehouse
+from gridline.streaming import live
 from gridline.streaming.feeds import LapStreamLoader, LiveAdvisor, TelemetryStreamLoader, read_feed_stream, run_stream
 
 
@@ -46,3 +47,19 @@ def live_pit_advice(spark: SparkSession, root: str, out_root: str | None = None)
     advisor = LiveAdvisor(read_feeds(spark, root), read_warehouse(spark, root, ("sessions", "drivers")), model, target)
     run_stream(_feed_stream(spark, root, "lap_feed"), advisor.write_batch, f"{target}/_checkpoint")
     return advisor.result(spark)
+
+
+LIVE_DRIVER_MINUTES_SQL = f"""
+SELECT season, round, session_num, Driver AS driver, date_trunc('minute', SentAt) AS minute, count(DISTINCT seq) AS samples,
+       max(Speed) FILTER (NOT isnan(Speed)) AS top_speed,
+       min(DistanceToDriverAhead) FILTER (NOT isnan(DistanceToDriverAhead)) AS closest_gap
+FROM live_feed WHERE ArrivedAt <= SentAt + INTERVAL {live.PATIENCE_MINUTES} MINUTE GROUP BY ALL
+"""
+
+
+def live_driver_minutes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Follow each driver minute by minute as samples are relayed: top speed and closest gap to the car ahead."""
+    target = out_root or new_work_dir(spark, "driver-minutes")
+    for query in live.follow(_feed_stream(spark, root, "live_feed"), target):
+        query.awaitTermination()
+    return live.minutes_so_far(spark, target)

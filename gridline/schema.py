@@ -93,6 +93,10 @@ FEED_SCHEMAS: dict[str, StructType] = {
         ("Time", S), ("Date", T), ("RPM", D), ("Speed", D), ("nGear", I), ("Throttle", D), ("Brake", B),
         ("DRS", I), ("Distance", D), ("RelativeDistance", D), ("Status", S), ("X", D), ("Y", D), ("Z", D),
     ),
+    "live_feed": _struct(
+        *_FEED_KEYS, ("SentAt", T), ("ArrivedAt", T), ("Driver", S), ("LapNumber", I), ("Speed", D),
+        ("DriverAhead", S), ("DistanceToDriverAhead", D),
+    ),
     "marker_feed": _struct(
         *_FEED_KEYS, ("Kind", S), ("X", D), ("Y", D), ("Number", I), ("Letter", S), ("Angle", D), ("Distance", D),
     ),

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "circuits", "drivers", "teams", "sessions", "results", "weather", "laps", "telemetry",
-    "result_feed", "weather_feed", "lap_feed", "telemetry_feed", "track_markers",
+    "result_feed", "weather_feed", "lap_feed", "telemetry_feed", "track_markers", "live_feed",
 )
 
 
@@ -39,16 +39,18 @@ def _key(row) -> tuple:
 
 
 def rows_equal(spark_rows, duck_rows, rel: float = 1e-9) -> tuple[bool, str]:
-    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
-    b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
+    def ordered(rows):
+        return sorted((tuple(r) for r in rows), key=lambda r: _key(tuple(_norm(v) for v in r)))
+
+    a, b = ordered(spark_rows), ordered(duck_rows)
     if len(a) != len(b):
         return False, f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
         for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, (int, float)):
+            if isinstance(u, float) and isinstance(v, (int, float)) and not (math.isnan(u) or math.isnan(v)):
                 if not math.isclose(u, v, rel_tol=rel, abs_tol=1e-6):
                     return False, f"{x} != {y}"
-            elif u != v:
+            elif _norm(u) != _norm(v):
                 return False, f"{x} != {y}"
     return True, ""
 
