@@ -200,6 +200,19 @@ def groups(names: DataFrame, links: DataFrame) -> DataFrame:
             return tops
 
 
+def joined_groups(names: DataFrame, tops: DataFrame, links: DataFrame) -> DataFrame:
+    """``tops`` once ``links`` have joined more of its groups.
+
+    Each group so far counts as one key, so few links take few rounds, whatever was linked before.
+    """
+    now, ends = tops.select("key", F.col("top.key").alias("now")), links.select("a", "b")
+    for end in ("a", "b"):
+        ends = ends.join(now.withColumnRenamed("key", end), end, "left").withColumn(end, F.coalesce("now", end)).drop("now")
+    new = groups(names, saved(ends.where("a <> b").distinct(), "links")).select(F.col("key").alias("was"), F.col("top").alias("new"))
+    moved = tops.join(new, F.col("top.key") == F.col("was"), "full_outer")
+    return saved(moved.select(F.coalesce("key", "was").alias("key"), F.coalesce("new", "top").alias("top")), "groups")
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by like texts: doc_id, n_shingles, component_id and kept.
 
@@ -212,8 +225,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Equal sets are joined first and count once. In each tree of the forest, sets
     sorted by signature meet those with the longest common prefix, however deep
     that is in their region, and the set with most copies in the region. While a
-    round finds new links between groups, the next one looks twice as far. The
-    links that are then left between sets of the forest are found exactly, by the
+    round finds new links for more than one set in a hundred, the next one looks
+    twice as far. The links that are then left between sets of the forest are found exactly, by the
     rarest shingles that like sets must share.
     """
     unnamed = F.lit(_UNNAMED) + F.pmod(F.xxhash64("text"), F.lit(2**40))
@@ -236,24 +249,24 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     met = busy.select("doc_id").distinct()
     sets = rows.join(met, "doc_id", "left_semi").mapInArrow(_sketches(words, False), "doc_id long, n_shingles long, key binary, data binary")
     sets = saved(sets.where("key IS NOT NULL").dropDuplicates(["key"]), "shingles")
-    links = saved(_confirmed(pairs, sets, percent), "links")
-    tops = groups(names, links)
+    tops = groups(names, saved(_confirmed(pairs, sets, percent), "links"))
     ordered = busy.select("tree", "place", "key", "n_shingles", "marks")
-    reach, seen = 4, pairs
+    reach, seen, few = 4, pairs, sets.count() // 100
     while True:
         known = ordered.join(tops.select("key", F.col("top.key").alias("group")), "key", "left").withColumn("group", F.coalesce("group", "key"))
         known = known.repartitionByRange("tree", "place", "key").sortWithinPartitions("tree", "place", "key").select("tree", "place", "key", "group", "n_shingles", "marks")
         pairs = saved(known.mapInArrow(_neighbours(reach, percent), "a binary, b binary").distinct().join(seen, ["a", "b"], "left_anti"), "pairs")
         more = saved(_confirmed(pairs, sets, percent), "links")
-        if more.isEmpty():
+        found = more.count()
+        if found:
+            tops = joined_groups(names, tops, more)
+        if found <= few:
             break
-        links, seen, reach = links.union(more), seen.union(pairs), 2 * reach
-        tops = groups(names, links)
+        seen, reach = seen.union(pairs), 2 * reach
 
-    pairs = _all_pairs(sets, tops, percent)
-    more = saved(_confirmed(pairs, sets, percent), "links")
+    more = saved(_confirmed(_all_pairs(sets, tops, percent), sets, percent), "links")
     if not more.isEmpty():
-        tops = groups(names, links.union(more))
+        tops = joined_groups(names, tops, more)
 
     tops = names.join(tops, "key", "left").select("key", F.coalesce("top.doc_id", "doc_id").alias("top"))
     own, least = (F.when(c < _UNNAMED, c) for c in (F.col("doc_id"), F.coalesce("top", "doc_id")))

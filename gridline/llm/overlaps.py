@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridline.llm.common import mixed, saved, table, text_bytes
-from gridline.llm.near_copies import groups, shingle_sets
+from gridline.llm.near_copies import groups, joined_groups, shingle_sets
 
 FRAGMENTS = 8
 _SLOTS, _BLOCK = 1 << 20, 1 << 16
@@ -191,7 +191,7 @@ def overlap_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     met = spots.alias("x").join(others.alias("y"), meet & _possible(percent)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     more = _linked(met, heads, sets, fragment, percent)
     if not more.isEmpty():
-        tops = groups(names, links.union(more))
+        tops = joined_groups(names, tops, more)
 
     tops = names.join(tops, "key", "left").select(F.col("key").alias("id"), F.coalesce("top.doc_id", "doc_id").alias("top"))
     tops = heads.select("key", "id").join(tops, "id").drop("id")
