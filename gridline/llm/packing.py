@@ -42,7 +42,7 @@ def _tokens(path: str, end: int, column: int) -> callable:
                         known[w] = np.array(found.ids, last.dtype).tobytes()
                     ids.append(b"".join([*map(known.__getitem__, words), last.tobytes()]))
                     took += len(ids[-1])
-                    if took > 1 << 24:
+                    if took > 1 << 22:
                         break
                 rows = batch.slice(at, len(ids)).drop_columns([batch.schema.names[column]])
                 at += len(ids)
