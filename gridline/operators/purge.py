@@ -44,8 +44,10 @@ def purge(
             df = df.join(gone[spec.name], "id", "left_anti").select(df.columns)
         path = f"{out_root}/{spec.name}"
         df.write.mode("overwrite").partitionBy("season").parquet(path)
-        kept = spark.read.schema(df.schema).parquet(path).agg(F.count("*").alias("rows_kept"))
-        before = wh[spec.name].agg(F.count("*").alias("_before"))
-        report.append(kept.join(before).select(
-            F.lit(spec.name).alias("table_name"), "rows_kept", (F.col("_before") - F.col("rows_kept")).alias("rows_removed")))
+        n = F.count("*")
+        kept = spark.read.schema(df.schema).parquet(path).agg(n.alias("rows_kept"), (-n).alias("rows_removed"))
+        before = wh[spec.name].agg(F.lit(0).cast("long").alias("rows_kept"), n.alias("rows_removed"))
+        report.append(kept.unionByName(before).agg(
+            F.sum("rows_kept").alias("rows_kept"), F.sum("rows_removed").alias("rows_removed"),
+        ).select(F.lit(spec.name).alias("table_name"), "rows_kept", "rows_removed"))
     return reduce(DataFrame.unionByName, report)
