@@ -6,6 +6,7 @@ import collections
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +201,14 @@ def test_language_model_learns_what_follows_rare_words(spark):
     assert scored[200].score > scored[201].score + 50
 
 
+def test_language_model_reads_texts_in_small_blocks():
+    # Made up for the test: ten texts of 1 MB. A task holds the answers for all pairs of words of a block at once.
+    texts = pa.RecordBatch.from_arrays([pa.array(range(10)), pa.array([False] * 10), pa.array(["word " * 200_000] * 10)], ["doc_id", "held", "text"])
+    blocks = [block.to_pylist()[0] for block in language_model._blocks([texts])]
+    assert [i for block in blocks for i in block["doc_ids"]] == list(range(10))
+    assert max(len(block["doc_ids"]) for block in blocks) <= 5
+
+
 def test_mixing_meets_targets(docs, empty):
     plan = mixing.mixing_plan(docs.select("doc_id", "source", mixing.word_count("text").alias("size"))).collect()
     by = collections.defaultdict(int)
