@@ -8,6 +8,10 @@ rain) and each lap meets those counts, and identical feature rows are then
 collapsed with their weight multiplied by the count. The weighted likelihood
 and the weighted AUC are unchanged; only the forest's bootstrap sees
 collapsed rows.
+
+A forest tells at most 64 values of a feature apart. Features with more values
+are cut into as many bins before the fan-out, and the saved model cuts what it
+scores at the same places, so rows that no tree can tell apart are one row.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,8 @@ from gridline.session import shared_dir
 from gridline.sources import markers
 
 Warehouse = Mapping[str, DataFrame]
+# For each feature with more values than bins: where its second and later bins begin.
+Cuts = Mapping[str, Sequence[float]]
 
 FEATURES = (
     "lap_number", "tyre_life", "track_temp", "rainfall", "is_soft", "is_medium", "is_hard", "position_delta",
@@ -97,33 +103,73 @@ def training_set(wh: Warehouse) -> DataFrame:
     )
 
 
-def compact_training_set(wh: Warehouse, *by: str) -> DataFrame:
-    """Training rows collapsed to distinct (``by``, features, label, weight) with their row count ``rows``."""
-    laps = _finisher_laps(wh)
-    counts = _sample_counts(wh)
-    joined = laps.join(counts, "session_id", "inner")
-    weight, _, _ = _weights(joined)
-    return joined.select(*by, *FEATURES, "pitted", weight.alias("weight"), "samples").groupBy(
-        *by, *FEATURES, "pitted", "weight"
-    ).agg(F.sum("samples").cast("bigint").alias("rows"))
+def find_cuts(wh: Warehouse) -> Cuts:
+    """Cuts at equal shares of laps or weather samples, for features with more values than a forest has bins."""
+    shares = [i / MAX_BINS for i in range(1, MAX_BINS)]
+    cuts = {}
+    temps = wh["weather"].select(G.nan_to_null("track_temp").alias("track_temp"))
+    for rows, names in ((_finisher_laps(wh), ("lap_number", "tyre_life", "position_delta")), (temps, ("track_temp",))):
+        counts = rows.agg(*(F.count_distinct(c).alias(c) for c in names)).first()
+        wide = [c for c in names if counts[c] > MAX_BINS]
+        if wide:
+            found = rows.agg(*(F.percentile(c, shares).alias(c) for c in wide)).first()
+            cuts |= {c: sorted(set(found[c])) for c in wide}
+    return cuts
+
 
+def _binned(name: str, cuts: Cuts) -> Column:
+    """One value for all values of a bin: where it begins, or for the first bin a value below the first cut."""
+    if name not in cuts:
+        return F.col(name)
+    value, starts = F.col(name).cast("double"), [cuts[name][0] - 1, *cuts[name]]
+    start = F.array_max(F.filter(F.array(*map(F.lit, starts)), lambda x: x <= value))
+    return F.when(F.isnan(value), value).when(value.isNotNull(), F.coalesce(start, F.lit(starts[0]))).alias(name)
 
-def pipeline(features: Sequence[str] = FEATURES) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+
+def compact_training_set(wh: Warehouse, *by: str, cuts: Cuts | None = None) -> DataFrame:
+    """Training rows collapsed to distinct (``by``, features, label, weight) with their row count ``rows``.
+
+    Features in ``cuts`` have one value per bin.
+    """
+    cuts = cuts or {}
+    laps, counts = _finisher_laps(wh), _sample_counts(wh)
+    weight, _, _ = _weights(laps.join(counts.select("session_id").distinct(), "session_id", "left_semi"))
+    counts = counts.groupBy("session_id", _binned("track_temp", cuts), "rainfall").agg(F.sum("samples").alias("samples"))
+    binned = {c: _binned(c, cuts) for c in cuts if c != "track_temp"}
+    return laps.withColumns(binned).join(counts, "session_id", "inner").select(
+        *by, *FEATURES, "pitted", weight.alias("weight"), "samples"
+    ).groupBy(*by, *FEATURES, "pitted", "weight").agg(F.sum("samples").cast("bigint").alias("rows"))
+
+
+def pipeline(features: Sequence[str] = FEATURES, cuts: Cuts | None = None) -> Pipeline:
+    """The untrained model; it cuts the features in ``cuts`` into bins itself."""
+    wide = [c for c in features if c in (cuts or {})]
+    bins = [Bucketizer(
+        splitsArray=[[-float("inf"), *cuts[c], float("inf")] for c in wide], inputCols=wide,
+        outputCols=[f"{c}_bin" for c in wide], handleInvalid="keep",
+    )] if wide else []
+    assembler = VectorAssembler(
+        inputCols=[f"{c}_bin" if c in wide else c for c in features], outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="fit_weight", numTrees=TREES, seed=SEED,
         maxDepth=MAX_DEPTH, maxBins=MAX_BINS, maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True,
     )
-    return Pipeline(stages=[assembler, forest])
+    return Pipeline(stages=[*bins, assembler, forest])
+
+
+def cuts_of(model: PipelineModel) -> Cuts:
+    """Where a fitted model cuts its features into bins."""
+    return {name: splits[1:-1] for stage in model.stages if isinstance(stage, Bucketizer)
+            for name, splits in zip(stage.getInputCols(), stage.getSplitsArray())}
 
 
 def fit_rows(compact: DataFrame) -> DataFrame:
-    """Complete rows ready for fitting: label as double, weight times row count."""
-    complete = compact.na.drop(subset=[*FEATURES, "weight"])
-    return complete.select(
-        *FEATURES, F.col("pitted").cast("double").alias("label"),
-        (F.col("weight") * F.col("rows")).alias("fit_weight"), "rows", "pitted",
-    )
+    """Complete rows ready for fitting, one per distinct features and label: label as double, weight over all its rows."""
+    # As decimals the weights add up to the same sum in any order, and the same rows give the same forest.
+    weight = F.sum((F.col("weight") * F.col("rows")).cast("decimal(28,12)")).cast("double")
+    complete = compact.na.drop(subset=[*FEATURES, "weight"]).groupBy(*FEATURES, "pitted").agg(
+        weight.alias("fit_weight"), F.sum("rows").alias("rows"))
+    return complete.select(*FEATURES, F.col("pitted").cast("double").alias("label"), "fit_weight", "rows", "pitted")
 
 
 def check_trainable(compact: DataFrame) -> tuple[int, int]:
@@ -138,21 +184,31 @@ def check_trainable(compact: DataFrame) -> tuple[int, int]:
     return int(total), int(positives)
 
 
-def fit(compact: DataFrame) -> PipelineModel:
+def fit(compact: DataFrame, cuts: Cuts | None = None) -> PipelineModel:
+    """The model of collapsed training rows, whose features were binned at ``cuts``."""
+    compact = compact.persist()
     check_trainable(compact)
-    return pipeline().fit(fit_rows(compact))
+    model = pipeline(cuts=cuts).fit(fit_rows(compact).persist())
+    compact.unpersist()
+    return model
+
+
+def fit_warehouse(wh: Warehouse) -> PipelineModel:
+    """The model of all training rows of a warehouse."""
+    cuts = find_cuts(wh)
+    return fit(compact_training_set(wh, cuts=cuts), cuts)
 
 
 def load_or_fit(
-    spark: SparkSession, path: str, compact: Callable[[], DataFrame], refit: bool = False
+    spark: SparkSession, path: str, wh: Callable[[], Warehouse], refit: bool = False
 ) -> tuple[PipelineModel, bool]:
     """The model saved at ``path``, or, if there is none, a new fit saved there. Returns (model, fitted_now).
 
-    Training rows are only built for a fit. A saved model that can't be read raises an error and stays as it is.
+    The warehouse is only read for a fit. A saved model that can't be read raises an error and stays as it is.
     """
     if not refit and markers.exists(spark, path):
         return PipelineModel.load(path), False
-    model = fit(compact())
+    model = fit_warehouse(wh())
     model.write().overwrite().save(path)
     return PipelineModel.load(path), True
 
@@ -223,7 +279,7 @@ def evaluate_holdout(wh: Warehouse) -> DataFrame:
 
 def summary(model: PipelineModel, compact: DataFrame) -> DataFrame:
     """One row: training rows, positive rows, trees, feature names and weighted training AUC."""
-    rows = fit_rows(compact)
+    rows = fit_rows(compact).persist()
     auc = weighted_auc(model, rows)
     return rows.agg(
         F.sum("rows").cast("bigint").alias("training_rows"),

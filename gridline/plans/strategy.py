@@ -50,9 +50,9 @@ def pit_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_pit_model(spark: SparkSession, root: str, refit: bool = False, path: str | None = None) -> DataFrame:
     """Fit and save the weighted pit model, or reuse the saved one; one summary row."""
-    compact = strategy.compact_training_set(read_warehouse(spark, root, PIT_TABLES)).cache()
-    model, _ = strategy.load_or_fit(spark, path or model_path(spark, root), lambda: compact, refit=refit)
-    return strategy.summary(model, compact)
+    wh = read_warehouse(spark, root, PIT_TABLES)
+    model, _ = strategy.load_or_fit(spark, path or model_path(spark, root), lambda: wh, refit=refit)
+    return strategy.summary(model, strategy.compact_training_set(wh, cuts=strategy.cuts_of(model)))
 
 
 def pit_model_holdout(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +64,7 @@ def saved_model(spark: SparkSession, root: str, path: str | None = None) -> Pipe
     """The saved pit model for ``root``; fitted and saved once if none exists yet."""
     model, _ = strategy.load_or_fit(
         spark, path or model_path(spark, root),
-        lambda: strategy.compact_training_set(read_warehouse(spark, root, PIT_TABLES)),
+        lambda: read_warehouse(spark, root, PIT_TABLES),
     )
     return model
 

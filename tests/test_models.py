@@ -125,3 +125,23 @@ def test_sessions_of_one_date_stay_together(spark, sf001):
     assert fitted > 0 and held > 0 and fitted + held == total
     one_day = dict(wh, sessions=wh["sessions"].withColumn("date", F.lit("2020-01-01").cast("timestamp_ntz")))
     assert strategy.split_by_date(one_day)[0].isEmpty()
+
+
+def test_values_no_tree_tells_apart_share_a_row(spark, sf001):
+    from gridline.sources.warehouse import read_warehouse
+
+    wh = read_warehouse(spark, sf001, pit_jobs.PIT_TABLES)
+    # Made up for the test: every sample comes with 100 track temperatures, more than a forest has bins.
+    more = wh["weather"].drop("track_temp").crossJoin(spark.range(100).selectExpr("20 + id / 10 AS track_temp"))
+    wh = dict(wh, weather=more)
+    cuts = strategy.find_cuts(wh)
+    assert set(cuts) == {"track_temp"}
+    every, binned = (strategy.fit_rows(strategy.compact_training_set(wh, cuts=c)).cache() for c in (None, cuts))
+    sums = [rows.agg(F.sum("rows"), F.sum("label"), F.sum("fit_weight"), F.count("*")).first() for rows in (every, binned)]
+    assert sums[0][0] == sums[1][0] and sums[0][2] == pytest.approx(sums[1][2])
+    assert sums[1][3] < sums[0][3] and binned.select("track_temp").distinct().count() <= strategy.MAX_BINS
+    # The model puts each temperature and the value that stands for it into the same bin.
+    temps = more.select("track_temp").distinct().select("track_temp", strategy._binned("track_temp", cuts).alias("start"))
+    bins = strategy.pipeline(cuts=cuts).getStages()[0]
+    seen = bins.transform(temps).select("start", F.col("track_temp_bin").alias("bin")).withColumnRenamed("start", "track_temp")
+    assert bins.transform(seen).where("bin <> track_temp_bin").isEmpty()
