@@ -44,6 +44,9 @@ MAX_DEPTH = 12
 MAX_BINS = 64
 # Memory for node statistics per pass: more nodes split per pass over the data.
 NODE_MEMORY_MB = 1024
+# The forest keeps some 1.5 KB a row, as each tree has its own count and place of it; a task reads this many rows.
+ROWS_PER_TASK = 200_000
+MIN_TASKS = 16
 MIN_POSITIVES = 5
 GAIN_CLIP = 10
 FINISHED = "Finished"
@@ -172,6 +175,12 @@ def fit_rows(compact: DataFrame) -> DataFrame:
     return complete.select(*FEATURES, F.col("pitted").cast("double").alias("label"), "fit_weight", "rows", "pitted")
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """Rows to fit, dealt out in a fixed order over as many tasks as their number asks for."""
+    tasks = max(MIN_TASKS, -(-rows.count() // ROWS_PER_TASK))
+    return rows.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES, "label")
+
+
 def check_trainable(compact: DataFrame) -> tuple[int, int]:
     """(all rows, positive rows) of the training table; refuses an empty set or fewer than 5 positives."""
     total, positives = compact.agg(
@@ -188,7 +197,7 @@ def fit(compact: DataFrame, cuts: Cuts | None = None) -> PipelineModel:
     """The model of collapsed training rows, whose features were binned at ``cuts``."""
     compact = compact.persist()
     check_trainable(compact)
-    model = pipeline(cuts=cuts).fit(fit_rows(compact).persist())
+    model = pipeline(cuts=cuts).fit(dealt(fit_rows(compact)))
     compact.unpersist()
     return model
 

@@ -145,3 +145,10 @@ def test_values_no_tree_tells_apart_share_a_row(spark, sf001):
     bins = strategy.pipeline(cuts=cuts).getStages()[0]
     seen = bins.transform(temps).select("start", F.col("track_temp_bin").alias("bin")).withColumnRenamed("start", "track_temp")
     assert bins.transform(seen).where("bin <> track_temp_bin").isEmpty()
+
+
+def test_tasks_of_a_fit_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(strategy, "ROWS_PER_TASK", 50)
+    rows = spark.range(4000).select(*(F.col("id").alias(c) for c in strategy.FEATURES), F.lit(1.0).alias("label"))
+    sizes = strategy.dealt(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == 80 and sum(sizes) == 4000 and max(sizes) < 150
