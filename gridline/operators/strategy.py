@@ -129,15 +129,17 @@ def _binned(name: str, cuts: Cuts) -> Column:
     return F.when(F.isnan(value), value).when(value.isNotNull(), F.coalesce(start, F.lit(starts[0]))).alias(name)
 
 
-def compact_training_set(wh: Warehouse, *by: str, cuts: Cuts | None = None) -> DataFrame:
+def compact_training_set(wh: Warehouse, *by: str, cuts: Cuts | None = None, sessions: DataFrame | None = None) -> DataFrame:
     """Training rows collapsed to distinct (``by``, features, label, weight) with their row count ``rows``.
 
-    Features in ``cuts`` have one value per bin.
+    Features in ``cuts`` have one value per bin. ``sessions`` gives further columns for ``by``, by session_id.
     """
     cuts = cuts or {}
     laps, counts = _finisher_laps(wh), _sample_counts(wh)
     weight, _, _ = _weights(laps.join(counts.select("session_id").distinct(), "session_id", "left_semi"))
     counts = counts.groupBy("session_id", _binned("track_temp", cuts), "rainfall").agg(F.sum("samples").alias("samples"))
+    if sessions is not None:
+        counts = counts.join(sessions, "session_id", "left")
     binned = {c: _binned(c, cuts) for c in cuts if c != "track_temp"}
     return laps.withColumns(binned).join(counts, "session_id", "inner").select(
         *by, *FEATURES, "pitted", weight.alias("weight"), "samples"
@@ -233,29 +235,29 @@ def weighted_auc(model: PipelineModel, rows: DataFrame) -> float:
     ).evaluate(model.transform(rows).select("label", "fit_weight", "probability"))
 
 
-def split_by_date(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+def _late_sessions(wh: Warehouse) -> DataFrame:
+    """Sessions on the latest quarter, rounded up, of the dates that have complete training rows."""
+    laps = _finisher_laps(wh).na.drop(subset=["lap_number", "position_delta", "total_race_gain"])
+    samples = _sample_counts(wh).na.drop(subset=["track_temp", "rainfall"])
+    dates = wh["sessions"].groupBy(F.col("id").alias("session_id")).agg(F.max("date").alias("date"))
+    known = dates.where(F.col("date").isNotNull()).join(laps, "session_id", "left_semi").join(
+        samples, "session_id", "left_semi").select("date").distinct()
+    held = -(-known.count() // 4)
+    first = known.orderBy(F.desc("date")).offset(held - 1).first() if held else None
+    return dates.where(F.lit(False) if first is None else F.col("date") >= F.lit(first["date"])).select("session_id")
+
+
+def split_by_date(wh: Warehouse, cuts: Cuts | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows to fit on, and rows held out: those of the latest quarter of the session dates, rounded up.
 
     Whole dates move together, so copies of a session never lie on both sides.
     Rows of sessions without a date are fitted.
     """
-    dates = wh["sessions"].groupBy(F.col("id").alias("session_id")).agg(F.max("date").alias("date"))
+    late = _late_sessions(wh).withColumn("late", F.lit(True))
+    shared_dir(late.sparkSession)
     # Written once: both sides and both models read it, and the same rows must give the same forest.
-    rows = compact_training_set(wh, "session_id").na.drop(subset=[*FEATURES, "weight"])
-    shared_dir(rows.sparkSession)
-    rows = rows.join(dates, "session_id", "left").groupBy("date", *FEATURES, "pitted", "weight").agg(
-        F.sum("rows").alias("rows")
-    ).checkpoint()
-    known = rows.where(F.col("date").isNotNull()).select("date").distinct()
-    held = -(-known.count() // 4)
-    first = known.orderBy(F.desc("date")).offset(held - 1).first() if held else None
-    late = F.lit(False) if first is None else F.coalesce(F.col("date") >= F.lit(first["date"]), F.lit(False))
-
-    def side(condition: Column) -> DataFrame:
-        merged = rows.where(condition).groupBy(*FEATURES, "pitted", "weight").agg(F.sum("rows").cast("bigint").alias("rows"))
-        return merged.repartition("lap_number", "track_temp").sortWithinPartitions(*merged.columns)
-
-    return side(~late), side(late)
+    rows = compact_training_set(wh, "late", cuts=cuts, sessions=late).na.drop(subset=[*FEATURES, "weight"]).checkpoint()
+    return rows.where(F.col("late").isNull()).drop("late"), rows.where("late").drop("late")
 
 
 def evaluate_holdout(wh: Warehouse) -> DataFrame:
@@ -266,16 +268,18 @@ def evaluate_holdout(wh: Warehouse) -> DataFrame:
     rows and pitted rows on both sides, and the weighted AUC of each side (NULL
     where a side holds one label only). Saved models are left alone.
     """
-    fitted, held = split_by_date(wh)
+    late = _late_sessions(wh)
+    cuts = find_cuts({**wh, **{t: wh[t].join(late, "session_id", "left_anti") for t in ("laps", "weather")}})
+    fitted, held = split_by_date(wh, cuts)
     check_trainable(fitted)
-    sides = [fit_rows(side).persist() for side in (fitted, held)]
+    sides = [dealt(fit_rows(side)).persist() for side in (fitted, held)]
     counts = []
     for side in sides:
         total, pitted = side.agg(F.sum("rows"), F.sum(F.when(F.col("pitted") == 1, F.col("rows")))).first()
         counts += [int(total or 0), int(pitted or 0)]
     report = []
     for name, features in (("all_features", FEATURES), ("no_final_position", FEATURES[:-1])):
-        model = pipeline(features).fit(sides[0])
+        model = pipeline(features, cuts).fit(sides[0])
         areas = [weighted_auc(model, side) if 0 < pitted < total else None
                  for side, total, pitted in zip(sides, counts[::2], counts[1::2])]
         report.append((name, *counts, *areas))
