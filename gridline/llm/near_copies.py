@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.llm.common import mixed, saved, table, word_hashes
+from gridline.llm.common import mixed, saved, sought, table, word_hashes
 
 _TREES, _DEPTH = 16, 8
 #: Two texts meet in a tree if their first so many of its hashes agree.
@@ -95,6 +95,17 @@ def _neighbours(reach: int, percent: int) -> callable:
     return pair
 
 
+def _crowded(sets: DataFrame) -> DataFrame:
+    """The trees in which a document's set may have neighbours, as ``trees``: most regions hold one set.
+
+    Regions go by a hash here, so that little is shuffled of the many sets that stand alone.
+    """
+    region = F.xxhash64("tree", F.expr(f"substring(data, tree * {2 * _DEPTH} + 1, {2 * _LEAST})")).alias("region")
+    spots = sets.select("doc_id", "data", F.explode(F.sequence(F.lit(0), F.lit(_TREES - 1))).alias("tree")).select("doc_id", "tree", region)
+    shared = spots.groupBy("region").count().where("count > 1")
+    return spots.join(shared, "region", "left_semi").groupBy("doc_id").agg(F.collect_set("tree").alias("trees"))
+
+
 def _near_hub(percent: int) -> callable:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,11 +243,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     unnamed = F.lit(_UNNAMED) + F.pmod(F.xxhash64("text"), F.lit(2**40))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id"), "text")
     sketches = saved(rows.mapInArrow(_sketches(words, True), "doc_id long, n_shingles long, key binary, data binary"), "sketches")
-    sets = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sets = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("data").alias("data"))
     names = saved(sets, "distinct-sets")
-    distinct = sketches.join(names, ["key", "doc_id"]).dropDuplicates(["key"])
     marks = F.expr(f"substring(data, {2 * _TREES * _DEPTH + 1})").alias("marks")
-    spots = distinct.select("key", "doc_id", "copies", "n_shingles", marks, "data", F.explode(F.sequence(F.lit(0), F.lit(_TREES - 1))).alias("tree"))
+    spots = names.join(_crowded(names), "doc_id").select("key", "doc_id", "copies", "n_shingles", marks, "data", F.explode("trees").alias("tree"))
     spots = spots.withColumn("place", F.expr(f"substring(data, tree * {2 * _DEPTH} + 1, {2 * _DEPTH})")).drop("data")
     region = F.expr(f"substring(place, 1, {2 * _LEAST})").alias("region")
     # Of each region the set with most copies; a region that holds one set has no neighbours.
@@ -246,8 +256,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     near_hub = busy.where("key <> hub.key").select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b"), "n_shingles", "marks", F.col("hub.n_shingles").alias("hub_size"), F.col("hub.marks").alias("hub_marks"))
     pairs = saved(near_hub.mapInArrow(_near_hub(percent), "a binary, b binary").distinct(), "pairs")
 
-    met = busy.select("doc_id").distinct()
-    sets = rows.join(met, "doc_id", "left_semi").mapInArrow(_sketches(words, False), "doc_id long, n_shingles long, key binary, data binary")
+    met = saved(busy.select("doc_id").distinct(), "met")
+    sets = rows.join(sought(met), "doc_id", "left_semi").mapInArrow(_sketches(words, False), "doc_id long, n_shingles long, key binary, data binary")
     sets = saved(sets.where("key IS NOT NULL").dropDuplicates(["key"]), "shingles")
     tops = groups(names, saved(_confirmed(pairs, sets, percent), "links"))
     ordered = busy.select("tree", "place", "key", "n_shingles", "marks")

@@ -16,13 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.llm.common import mixed, saved, table, text_bytes
+from gridline.llm.common import mixed, saved, sought, table, text_bytes
 from gridline.llm.near_copies import groups, joined_groups, shingle_sets
 
 FRAGMENTS = 8
 _SLOTS, _BLOCK = 1 << 20, 1 << 16
-#: So many keys, of 24 bytes each, are broadcast at most.
-_BROADCAST = 2_000_000
 #: Stands for a null doc_id, after all others.
 _UNKNOWN = 2**63 - 1
 
@@ -139,10 +137,8 @@ def _linked(pairs: DataFrame, heads: DataFrame, sets: DataFrame, fragment: np.nd
     both = both.join(parity.alias("x"), F.col("a") == F.col("x.id")).join(parity.alias("y"), F.col("b") == F.col("y.id"))
     apart = " + ".join(f"bit_count(x.p{k} ^ y.p{k})" for k in range(4))
     both = saved(both.where(f"{100 + percent} * ({apart}) <= {100 - percent} * (x.size + y.size)").select("a", "b", (F.col("x.size") + F.col("y.size")).alias("sizes")), "pairs")
-    # Sets are much larger than the keys sought, so keys of a known, small number go to the sets, not the other way round.
     named = saved(both.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(heads.select("id", "key"), "id"), "paired")
-    named = F.broadcast(named) if named.count() <= _BROADCAST else named
-    parts = saved(sets.join(named, "key").select("id", "data").mapInArrow(_fragments(fragment), "id long, fragment int, runs array<long>").dropDuplicates(["id", "fragment"]), "fragments")
+    parts = saved(sets.join(sought(named), "key").select("id", "data").mapInArrow(_fragments(fragment), "id long, fragment int, runs array<long>").dropDuplicates(["id", "fragment"]), "fragments")
     left, right = (parts.select(F.col("id").alias(c), "fragment", F.col("runs").alias(f"{c}_runs")) for c in "ab")
     shared = both.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "sizes", F.size(F.array_intersect("a_runs", "b_runs")).alias("shared"))
     shared = shared.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))

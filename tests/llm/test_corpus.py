@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gridline.llm import credentials, language_model, mixing, near_copies, nearest, packing, quality, repeats, toxicity, urls
+from gridline.llm import common, credentials, language_model, mixing, near_copies, nearest, packing, quality, repeats, toxicity, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, ids string"
@@ -79,6 +80,25 @@ def test_near_copies(docs, empty, texts):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_saved_tables_leave_no_shuffles_behind(spark):
+    shuffles = lambda: set(re.findall(r"shuffle_\d+_", spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")))
+    setting, before = spark.conf.get(common._CLEAN_UP), shuffles()
+    table = common.saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test")
+    end = time.time() + 20
+    while shuffles() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before and table.count() == 7 and spark.conf.get(common._CLEAN_UP) == setting
+
+
+def test_only_sets_with_neighbours_are_carried_into_the_trees(spark):
+    # Made up for the test: signatures of 16 trees with 16 bytes each; the first two agree in tree 3.
+    signature = lambda k: b"".join(bytes([k, tree]) * 8 for tree in range(16))
+    a, b, c = map(signature, (1, 2, 3))
+    b = b[:48] + a[48:56] + b[56:]
+    got = near_copies._crowded(spark.createDataFrame([(1, bytearray(a)), (2, bytearray(b)), (3, bytearray(c))], "doc_id long, data binary"))
+    assert {r.doc_id: r.trees for r in got.collect()} == {1: [3], 2: [3]}
+
+
 def test_near_copies_are_found_among_texts_of_one_template(spark):
     # Made up for the test: all texts share 200 words; 150 pairs share eight more, which makes them near-copies.
     template = " ".join(f"t{k}" for k in range(200))
