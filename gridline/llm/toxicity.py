@@ -18,7 +18,8 @@ _SLOTS = 1 << 20
 _STOPS = ".!?\n\x85\u2028\u2029\u3002\uff01\uff1f\uff0e\uff61\u0964\u0965\u061f\u06d4\u0589\u1362\u1367\u104b\u17d4\u2026\u203c\u2047\u2048\u2049"
 #: From here on, code points are mostly syllables and ideographs.
 _DENSE = 0x2E80
-_PIECE_CHARS = 1 << 20
+#: A worker holds some hundred bytes for each character of a piece.
+_PIECE_CHARS = 1 << 18
 
 
 @cache
@@ -32,7 +33,7 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """The texts in runs of about a million characters, each with the place of its first text. Null is empty."""
+    """The texts in runs of about a quarter of a million characters, each with the place of its first text. Null is empty."""
     part, size, at = [], 0, 0
     for text in texts:
         part.append(text.as_py() or "")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -267,6 +268,17 @@ def test_toxicity_reads_whole_words_of_any_script(spark, letters, gap, stop, ins
         assert any(insult in s for s in said) == (r.toxic == 1) and not any(stop in s for s in said)
 
 
+def test_toxicity_reads_texts_in_little_memory():
+    texts = pa.array(["some words of a text. " * 150] * 1500)
+    toxicity.sentences(["a"])
+    tracemalloc.start()
+    for _, part in toxicity.pieces(texts):
+        toxicity.sentences(part)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40e6
+
+
 def test_toxic_limit_meets_recall_and_spares_clean_texts(spark):
     limit = lambda bad, good: toxicity.toxic_above(spark.createDataFrame([*((x, 1) for x in bad), *((x, 0) for x in good)], "score double, toxic int"))
     bad, good = [0.1 + k / 200 for k in range(100)], [k / 10_000 for k in range(1000)]
