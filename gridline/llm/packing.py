@@ -6,47 +6,115 @@ import os
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.llm.common import running_total, saved, table
+from gridline.llm.common import running_total, saved, table, text_bytes
 
 _CACHED = 400_000
+#: Words of so much text are looked up at once.
+_PIECE_BYTES = 1 << 21
+
+
+def _pieces(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut after every text that fills up a piece."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    full = np.cumsum(sizes) // _PIECE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(full, prepend=0)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
+def _parted(model) -> bool:
+    """Whether ``model`` encodes letters and the marks after them apart, and capitals as small letters."""
+    cut, fold = model.pre_tokenizer, model.normalizer
+    ids = lambda text: model.encode(text, add_special_tokens=False).ids
+    if cut is None or fold is None or any(t.content[:1].isalpha() for t in model.get_added_tokens_decoder().values()):
+        return False
+    whole = [(ascii_lowercase, (0, 26))]
+    if any(cut.pre_tokenize_str(fold.normalize_str(x)) != whole for x in (ascii_lowercase, ascii_uppercase)):
+        return False
+    return all(len(cut.pre_tokenize_str("a" + m)) == 2 and ids("a" + m) == ids("a") + ids(m) for m in punctuation)
+
+
+def _parts(words: pa.Array) -> pa.Array:
+    """First the small letters of all words that are ASCII letters with marks after them, or the whole word; then all words' marks."""
+    letters = pc.ascii_rtrim(words, characters=punctuation)
+    plain = pc.ascii_is_alpha(letters)
+    marks = pc.ascii_ltrim(words, characters=ascii_letters)
+    return pa.concat_arrays([pc.if_else(plain, pc.ascii_lower(letters), words), pc.if_else(plain, marks, "")])
+
+
+def _encoded(model, gap: int, plain: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all these words, and how many each has. ``plain`` ones are all small letters, ready for the model itself.
+
+    The others are encoded many in a call, parted by line feeds, whose token is ``gap``.
+    """
+    merge = model.model.tokenize
+    runs = [[t.id for t in merge(w)] for w in plain]
+    calls = ("\n".join([*others[at : at + 1000], ""]) for at in range(0, len(others), 1000))
+    found = np.concatenate([np.zeros(0, "<u4"), *(np.array(model.encode_batch_fast([x], add_special_tokens=False)[0].ids, "<u4") for x in calls)])
+    sizes = np.diff(np.flatnonzero(found == gap), prepend=-1) - 1
+    return np.append(np.fromiter(chain.from_iterable(runs), "<u4"), found[found != gap]), np.append(np.fromiter(map(len, runs), np.int64), sizes)
+
+
+def _joined(values: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values``, of these sizes, in the given order, and where each of them ends."""
+    took = sizes[order]
+    ends = np.cumsum(took)
+    return values[np.repeat((np.cumsum(sizes) - sizes)[order] - ends + took, took) + np.arange(took.sum())], ends
 
 
 def _tokens(path: str, end: int, column: int) -> callable:
     """Adds each text's token ids as 16 or 32-bit little-endian integers, ending with ``end``, and their number.
 
-    Tokens never cross white space, so words are encoded once and then looked up.
+    Tokens never cross white space, so words, or their letters and marks where the
+    tokenizer parts these, are encoded once and then looked up.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
+        # A task has one core; the tokenizer's threads would compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         model = Tokenizer.from_file(path)
-        known: dict[bytes, bytes] = {}
-        last = np.array([end], "<u2" if model.get_vocab_size() <= 1 << 16 else "<u4")
+        kind = "<u2" if model.get_vocab_size() <= 1 << 16 else "<u4"
+        parted = _parted(model)
+        # No word holds a line feed, so as a token of its own it parts words that are encoded in one call.
+        model.add_tokens([AddedToken("\n", normalized=False)])
+        gap = model.token_to_id("\n")
+        numbers: dict[str, int] = {}
+        sizes, tokens = np.zeros(0, np.int64), np.zeros(0, kind)
         for batch in batches:
-            at = 0
-            while at < len(batch):
-                ids, took = [], 0
-                for text in batch.column(column)[at:]:
-                    words = (text.as_py() or "").encode().split()
-                    new = [w for w in dict.fromkeys(words) if w not in known]
-                    if len(known) + len(new) > _CACHED:
-                        known, new = {}, list(dict.fromkeys(words))
-                    for w, found in zip(new, model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                        known[w] = np.array(found.ids, last.dtype).tobytes()
-                    ids.append(b"".join([*map(known.__getitem__, words), last.tobytes()]))
-                    took += len(ids[-1])
-                    if took > 1 << 22:
-                        break
-                rows = batch.slice(at, len(ids)).drop_columns([batch.schema.names[column]])
-                at += len(ids)
-                yield rows.append_column("ids", pa.array(ids, pa.binary())).append_column("tokens", pa.array([len(x) // last.itemsize for x in ids], pa.int64()))
+            for rows in _pieces(batch, column):
+                texts = pc.ascii_split_whitespace(pc.fill_null(rows.column(column), ""))
+                words = texts.flatten().dictionary_encode()
+                parts = (_parts(words.dictionary) if parted else words.dictionary).dictionary_encode()
+                names = parts.dictionary.to_pylist()
+                new = [w for w in names if w not in numbers]
+                if len(numbers) + len(new) > _CACHED:
+                    numbers, new, sizes, tokens = {}, names, sizes[:0], tokens[:0]
+                plain, others = [], []
+                for w in new:
+                    (plain if parted and w.isascii() and w.isalpha() and w.islower() else others).append(w)
+                numbers.update(zip(chain(plain, others), range(len(numbers), len(numbers) + len(new))))
+                more, took = _encoded(model, gap, plain, others)
+                tokens, sizes = np.append(tokens, more.astype(kind)), np.append(sizes, took)
+                of_words = np.fromiter(map(numbers.__getitem__, names), np.int64, len(names))[parts.indices.to_numpy()]
+                of_words = of_words.reshape(2 if parted else 1, -1).T
+                own, _ = _joined(tokens, sizes, of_words.ravel())
+                # The end of a text counts as one more word.
+                last = np.cumsum(pc.list_value_length(texts).to_numpy())
+                order = np.insert(words.indices.to_numpy(), last, len(words.dictionary))
+                ids, ends = _joined(np.append(own, np.array([end], kind)), np.append(sizes[of_words].sum(axis=1), 1), order)
+                bounds = np.concatenate([[0], ends[last + np.arange(len(last))]])
+                ids = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer((bounds * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)])
+                yield rows.drop_columns([batch.schema.names[column]]).append_column("ids", ids).append_column("tokens", pa.array(np.diff(bounds)))
 
     return encode
 
@@ -169,22 +237,17 @@ def packed(docs: DataFrame, tokenizer: str, end: int, capacity: int = 4096) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         for batch in batches:
-            for doc_id, ids, tokens, parts in zip(*(batch.column(c) for c in ("doc_id", "ids", "tokens", "parts"))):
-                ids, tokens, parts = ids.as_py(), tokens.as_py(), sorted(parts.as_py(), key=lambda p: p["start"])
-                ids = np.frombuffer(ids, f"<u{len(ids) // tokens}").astype("<u4")
-                columns = [[doc_id.as_py()] * len(parts), *([p[c] for p in parts] for c in ("start", "length")), [ids[p["start"] : p["start"] + p["length"]].tobytes() for p in parts], [tokens] * len(parts), *([p[c] for p in parts] for c in ("sequence_id", "offset"))]
-                buffered.append(columns)
-                if len(buffered) == 500:
-                    yield flushed(names)
-            if buffered:
-                yield flushed(names)
-
-    buffered: list = []
-
-    def flushed(names: list[str]) -> pa.RecordBatch:
-        columns = [sum(x, []) for x in zip(*buffered)]
-        buffered.clear()
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if n == "ids" else pa.int64()) for n, x in zip(names, columns)], names)
+            for part in _pieces(batch, batch.schema.names.index("ids")):
+                data, bounds = text_bytes(part["ids"])
+                owner, tokens = pc.list_parent_indices(part["parts"]), part["tokens"]
+                start, length, sequence, offset = part["parts"].flatten().flatten()
+                width = int(bounds[1]) // tokens[0].as_py()
+                sizes = length.to_numpy()
+                ends = np.cumsum(sizes)
+                first = bounds[owner.to_numpy()] // width + start.to_numpy()
+                ids = data.view(f"<u{width}")[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])].astype("<u4")
+                ids = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(owner), start, length, ids, tokens.take(owner), sequence, offset], names)
 
     return rows.join(placed, "row").mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 

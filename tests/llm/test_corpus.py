@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 import re
 import time
 import tracemalloc
@@ -10,6 +11,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -183,6 +185,22 @@ def test_packing_fills_windows():
     assert sum(sum(n for _, n in v) < 4096 for v in ends.values()) <= 1
 
 
+def test_tokens_are_the_tokenizers_own_and_take_no_threads(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    monkeypatch.setattr(packing, "_CACHED", 1500)
+    odd = [None, "", " \n", "It's so... SO,so_", "<|endoftext|> a<|endoftext|>", "\u0130x J\u030c. \u00c9t\u00e9!\x00 a\u00a0b\x85", "x" * 300 + "&&&"]
+    texts = odd + [" ".join(f"Word{chr(97 + i % 26)}{'ab' * (i % 7)}{i + k}!?" for i in range(900)) for k in (0, 500, 0)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    threads = len(os.listdir("/proc/self/task"))
+    found = pa.Table.from_batches(packing._tokens(path, 2, 1)(iter([batch.slice(0, 8), batch.slice(8)])))
+    assert len(os.listdir("/proc/self/task")) == threads
+    model = tokenizers.Tokenizer.from_file(path)
+    wanted = [model.encode(x or "", add_special_tokens=False).ids + [2] for x in texts]
+    assert [np.frombuffer(x, "<u2").tolist() for x in found["ids"].to_pylist()] == wanted
+    assert found["tokens"].to_pylist() == [len(x) for x in wanted]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = [(int(i), [float(x) for x in rng.integers(-3, 4, 4) / 8]) for i in range(120)] + [(50, [0.25] * 4), (None, [0.5] * 4), (7, None), (8, [1.0, float("nan"), 0.0, 0.0]), (9, [None] * 4)]
