@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from gridline.llm.near_copies import groups, joined_groups, shingle_sets
 
 FRAGMENTS = 8
 _SLOTS, _BLOCK = 1 << 20, 1 << 16
+#: Classes of word runs in a set's parities: at least one for each of its runs, between these bounds.
+_FEWEST, _MOST = 1 << 8, 1 << 15
 #: Stands for a null doc_id, after all others.
 _UNKNOWN = 2**63 - 1
 
@@ -89,7 +92,7 @@ def _lists(values: np.ndarray, owners: np.ndarray, n: int) -> pa.Array:
 
 
 def _heads(rank: np.ndarray, percent: int) -> Callable:
-    """Of each set the runs that come first in the order, one of which any like set must share, and the parity of its hashes in 256 classes."""
+    """Of each set the runs that come first in the order, one of which any like set must share, and whether the number of its runs in each class is odd."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -98,10 +101,13 @@ def _heads(rank: np.ndarray, percent: int) -> Callable:
             sizes = np.bincount(owners, minlength=len(batch))
             places = np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             first = places < np.repeat(sizes - -(-percent * sizes // 100) + 1, sizes)
-            odd = np.bincount(owners * 256 + (runs & np.uint64(255)).astype(np.int64), minlength=256 * len(batch)) & 1
-            odd = np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, 4)
-            columns = [batch.column("key"), pa.array(sizes), _lists(runs[order][first], owners[first], len(batch)), *(pa.array(np.ascontiguousarray(x)) for x in odd.T)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "runs", "p0", "p1", "p2", "p3"])
+            classes = np.clip(1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), _FEWEST, _MOST)
+            ends = np.cumsum(classes)
+            own = (runs & (classes[owners] - 1).astype(np.uint64)).astype(np.int64)
+            odd = np.packbits((np.bincount((ends - classes)[owners] + own, minlength=ends[-1]) & 1).astype(bool))
+            odd = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(np.append(0, ends // 8).astype(np.int32)), pa.py_buffer(odd)])
+            columns = [batch.column("key"), pa.array(sizes), _lists(runs[order][first], owners[first], len(batch)), odd]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "runs", "odd"])
 
     return pick
 
@@ -127,16 +133,41 @@ def _possible(percent: int) -> Column:
                   f" AND {100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)")
 
 
+def _apart(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """In how many classes the parities of two sets differ, row by row. Of two sets with more and fewer classes, the former's are joined."""
+    widths = np.stack([pc.binary_length(x).to_numpy() for x in (a, b)], axis=1)
+    apart = np.zeros(len(a), np.int64)
+    for width in np.unique(widths, axis=0):
+        rows = np.flatnonzero((widths == width).all(axis=1))
+        x, y = sorted((np.frombuffer(b"".join(c.take(pa.array(rows)).to_pylist()), np.uint64).reshape(len(rows), -1) for c in (a, b)), key=np.size)
+        while y.shape[1] > x.shape[1]:
+            y = np.bitwise_xor(*np.hsplit(y, 2))
+        apart[rows] = np.bitwise_count(x ^ y).sum(axis=1)
+    return apart
+
+
+def _near(percent: int) -> Callable:
+    """Pairs of sets whose parities differ in no more classes than the runs of linked sets do."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            good = (100 + percent) * _apart(batch.column("a_odd"), batch.column("b_odd")) <= (100 - percent) * batch.column("sizes").to_numpy()
+            yield batch.select(["a", "b", "sizes"]).filter(pa.array(good))
+
+    return keep
+
+
 def _linked(pairs: DataFrame, heads: DataFrame, sets: DataFrame, fragment: np.ndarray, percent: int) -> DataFrame:
     """The pairs (a, b) that share enough: overlaps are counted in each fragment and summed.
 
-    Sets differ in at least as many runs as their parities differ in classes, which rules out most pairs before.
+    Sets differ in at least as many runs as their parities differ in classes, which rules out most pairs before,
+    of long documents too, as these have more classes.
     """
-    parity = heads.select("id", "size", "p0", "p1", "p2", "p3")
+    parity = heads.select("id", "size", "odd")
     both = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     both = both.join(parity.alias("x"), F.col("a") == F.col("x.id")).join(parity.alias("y"), F.col("b") == F.col("y.id"))
-    apart = " + ".join(f"bit_count(x.p{k} ^ y.p{k})" for k in range(4))
-    both = saved(both.where(f"{100 + percent} * ({apart}) <= {100 - percent} * (x.size + y.size)").select("a", "b", (F.col("x.size") + F.col("y.size")).alias("sizes")), "pairs")
+    both = both.select("a", "b", (F.col("x.size") + F.col("y.size")).alias("sizes"), F.col("x.odd").alias("a_odd"), F.col("y.odd").alias("b_odd"))
+    both = saved(both.mapInArrow(_near(percent), "a long, b long, sizes long"), "pairs")
     named = saved(both.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(heads.select("id", "key"), "id"), "paired")
     parts = saved(sets.join(sought(named), "key").select("id", "data").mapInArrow(_fragments(fragment), "id long, fragment int, runs array<long>").dropDuplicates(["id", "fragment"]), "fragments")
     left, right = (parts.select(F.col("id").alias(c), "fragment", F.col("runs").alias(f"{c}_runs")) for c in "ab")
@@ -165,7 +196,7 @@ def overlap_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     known = saved(sets.drop("data"), "set-keys")
     rank, fragment = global_order(sets)
     names = known.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    schema = "key binary, size long, runs array<long>, p0 long, p1 long, p2 long, p3 long"
+    schema = "key binary, size long, runs array<long>, odd binary"
     heads = sets.where("key IS NOT NULL").select("key", "data").mapInArrow(_heads(rank, percent), schema).dropDuplicates(["key"])
     heads = saved(heads.join(names, "key").withColumn("id", F.monotonically_increasing_id()), "heads")
     names = heads.select(F.col("id").alias("key"), "doc_id")

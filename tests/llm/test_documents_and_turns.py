@@ -7,6 +7,7 @@ import itertools
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,22 @@ def test_overlap_groups_lose_no_link(docs, texts, words, percent):
     assert collections.Counter(tuple(r) for r in overlaps.overlap_groups(docs, words, percent).collect()) == want
 
 
+def test_long_texts_that_share_half_are_ruled_out_early():
+    rng = np.random.default_rng(1)
+    new = lambda n: rng.integers(0, 2**64, n, np.uint64)
+    base = new(4000)
+    sets = [np.unique(x) for x in (base, np.append(base[:3900], new(250)), np.append(base[:2000], new(2000)), new(60_000), new(61_000))]
+    data = pa.RecordBatch.from_arrays([pa.array([b"k"] * 5), pa.array([x.tobytes() for x in sets])], ["key", "data"])
+    odd = next(overlaps._heads(np.zeros(1 << 20, np.int32), 90)(iter([data]))).column("odd")
+    pairs = list(itertools.combinations(range(5), 2))
+    a, b = (pa.array(x) for x in zip(*pairs))
+    assert all(n <= len(np.setxor1d(sets[i], sets[j])) for n, (i, j) in zip(overlaps._apart(odd.take(a), odd.take(b)), pairs))
+    sizes = pa.array([len(sets[i]) + len(sets[j]) for i, j in pairs])
+    batch = pa.RecordBatch.from_arrays([a, b, sizes, odd.take(a), odd.take(b)], ["a", "b", "sizes", "a_odd", "b_odd"])
+    kept = next(overlaps._near(90)(iter([batch]))).to_pydict()
+    assert (0, 1) in zip(kept["a"], kept["b"]) and not {(0, 2), (1, 2), (3, 4)} & {*zip(kept["a"], kept["b"])}
+
+
 def test_infilling_moves_the_middle_and_gives_texts_back(docs, texts):
     rows = infill.with_infill(docs, percent=100, suffix_first=50).select("text", "infill.*", infill.restored(F.col("infill.output"), F.col("infill.form")).alias("back")).collect()
     assert {r.form for r in rows} == {"plain", "psm", "spm"}
