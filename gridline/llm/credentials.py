@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.llm.common import table, text_bytes
+from gridline.llm.common import table, text_bytes, tidy
 
 
 @dataclass(frozen=True)
@@ -145,6 +145,7 @@ def with_secrets(docs: DataFrame, rules: list[Rule], text: str = "text") -> Data
     kind = "array<struct<kind:string,start:long,end:long>>"
 
     @F.arrow_udf(kind)
+    @tidy
     def find(texts: pa.Array) -> pa.Array:
         index, found = postings(texts, trigrams), {}
         for k, rule in enumerate(rules):
@@ -164,6 +165,7 @@ def without_secrets(docs: DataFrame, rules: list[Rule] | None = None, text: str
     rules = rules or BASE_RULES + MORE_RULES
 
     @F.arrow_udf("string")
+    @tidy
     def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
         out = texts.to_pylist()
         for i in np.flatnonzero(secrets.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist():

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from gridline.llm.common import SPACES, running_total, saved, table, text_bytes
+from gridline.llm.common import SPACES, running_total, saved, table, text_bytes, tidy
 
 
 @F.arrow_udf(LongType())
+@tidy
 def word_count(texts: pa.Array) -> pa.Array:
     """Number of runs of anything but ASCII white space; 0 for null."""
     data, bounds = text_bytes(texts)

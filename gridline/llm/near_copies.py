@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.llm.common import mixed, saved, sought, table, word_hashes
+from gridline.llm.common import mixed, saved, sought, table, tidy, word_hashes
 
 _TREES, _DEPTH = 16, 8
 #: Two texts meet in a tree if their first so many of its hashes agree.
@@ -48,6 +48,7 @@ def _signature(shingles: np.ndarray) -> bytes:
 
 
 def _sketches(words: int, signed: bool) -> callable:
+    @tidy
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
@@ -73,6 +74,7 @@ def _marks(column: pa.Array) -> np.ndarray:
 def _neighbours(reach: int, percent: int) -> callable:
     """Pairs of rows at most ``reach`` apart in a tree's order, of different groups so far, with like first hashes and marks."""
 
+    @tidy
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: pa.RecordBatch | None = None
         for batch in batches:
@@ -107,6 +109,7 @@ def _crowded(sets: DataFrame) -> DataFrame:
 
 
 def _near_hub(percent: int) -> callable:
+    @tidy
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = _alike(_marks(batch.column("marks")), _marks(batch.column("hub_marks")), batch.column("n_shingles").to_numpy(), batch.column("hub_size").to_numpy(), percent)
@@ -118,6 +121,7 @@ def _near_hub(percent: int) -> callable:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share enough."""
 
+    @tidy
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -138,6 +142,7 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 def _frequencies(sets: DataFrame) -> np.ndarray:
     """About how many sets hold a shingle, by a slot of its hash: a fixed number of counts at any size."""
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 20, np.int64)
         for batch in batches:
@@ -158,6 +163,7 @@ def _rarest(frequencies: np.ndarray, percent: int) -> callable:
     ``short`` marks those that suffice where the set is the smaller of the two.
     """
 
+    @tidy
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, rows, places, short = [], [], [], []

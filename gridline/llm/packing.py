@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.llm.common import running_total, saved, table, text_bytes
+from gridline.llm.common import running_total, saved, table, text_bytes, tidy
 
 _CACHED = 400_000
 #: Words of so much text are looked up at once.
@@ -77,6 +77,7 @@ def _tokens(path: str, end: int, column: int) -> callable:
     tokenizer parts these, are encoded once and then looked up.
     """
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import AddedToken, Tokenizer
 
@@ -234,6 +235,7 @@ def packed(docs: DataFrame, tokenizer: str, end: int, capacity: int = 4096) -> D
     pieces = running_total(pieces, ["length"], ["row", "start"], F.lit(1), "number")
     placed = pieces.select("row", F.explode(place("start", "length", "number")).alias("part")).groupBy("row").agg(F.collect_list("part").alias("parts"))
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         for batch in batches:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.llm.common import mixed, powers, table
+from gridline.llm.common import mixed, powers, table, tidy
 
 _SLOTS = 1 << 20
 _STOPS = ".!?\n\x85\u2028\u2029\u3002\uff01\uff1f\uff0e\uff61\u0964\u0965\u061f\u06d4\u0589\u1362\u1367\u104b\u17d4\u2026\u203c\u2047\u2048\u2049"
@@ -135,6 +135,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learns: Column, most: int =
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
 
+    @tidy
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int8)
@@ -143,6 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learns: Column, most: int =
                 own = toxic[at : at + len(part)]
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (slots, first, text, own)], ["slots", "first", "text", "toxic"])
 
+    @tidy
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, words_before, texts_before = [], 0, 0
         for batch in batches:
@@ -169,6 +171,7 @@ def with_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text") -> D
     weights = weights.astype(np.float32)
 
     @F.arrow_udf("struct<score:double,spans:array<struct<start:long,end:long>>>")
+    @tidy
     def judge(texts: pa.Array) -> pa.Array:
         score, spans = np.zeros(len(texts)), [[] for _ in range(len(texts))]
         for at, part in pieces(texts):

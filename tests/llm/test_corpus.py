@@ -7,6 +7,7 @@ import os
 import re
 import time
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,19 @@ def test_saved_tables_leave_no_shuffles_behind(spark):
     assert not shuffles() - before and table.count() == 7 and spark.conf.get(common._CLEAN_UP) == setting
 
 
+def test_workers_hand_back_the_memory_that_sketches_took():
+    held = lambda: int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+    rng = np.random.default_rng(2)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 10**6, 600))) for _ in range(5000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5000)), texts], ["doc_id", "text"])
+    sketch = near_copies._sketches(3, False)
+    next(sketch(iter([batch.slice(0, 10)])))
+    common.give_back()
+    before = held()
+    assert sum(map(len, sketch(iter([batch])))) == 5000
+    assert held() - before < 15
+
+
 def test_only_sets_with_neighbours_are_carried_into_the_trees(spark):
     # Made up for the test: signatures of 16 trees with 16 bytes each; the first two agree in tree 3.
     signature = lambda k: b"".join(bytes([k, tree]) * 8 for tree in range(16))
